@@ -62,9 +62,9 @@ def page_summaries(pages: DataFrame) -> DataFrame:
     """Per attempt: keys, page_limit, gate reason, good flag, record count and announced total."""
     g = with_gate(pages)
     arr = data_array(F.col("__env"))
+    request_info = [c for c in ("symbol", "date_from", "date_to") if c in pages.columns]
     return g.select(
-        "page_id", "request_id", "page_offset", "page_limit", "attempt", "status", "symbol",
-        "date_from", "date_to", "reason",
+        "page_id", "request_id", "page_offset", "page_limit", "attempt", "status", *request_info, "reason",
         F.col("reason").isNull().alias("good"),
         F.when(F.col("reason").isNull(), F.size(arr).cast("bigint")).alias("n_records"),
         declared_total(F.col("__env")).alias("declared_total"),
