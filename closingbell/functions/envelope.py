@@ -39,27 +39,28 @@ def declared_total(env: Column) -> Column:
     return F.try_variant_get(env, "$.pagination.total", "bigint")
 
 
-def _field(rec: Column, name: str) -> Column:
-    return F.try_variant_get(rec, f"$.{name}", "variant")
+_CHECKED = "struct<" + ", ".join(f"{f}: variant" for f in (*PRICE_FIELDS, "date")) + ">"
 
 
-def _null_or(v: Column, ok: Column) -> Column:
-    return v.isNull() | F.is_variant_null(v) | ok
+def checked_fields(rec: Column) -> Column:
+    """The record's checked fields as a struct of VARIANT values (one cast per record)."""
+    return F.try_variant_get(rec, "$", _CHECKED)
 
 
-def record_is_well_typed(rec: Column) -> Column:
-    """Numbers or NULL in the price and volume fields, accepted ISO text or NULL in date."""
-    checks = [
-        _null_or(_field(rec, f), F.coalesce(F.schema_of_variant(_field(rec, f)).rlike(_NUMERIC_TYPES), F.lit(False)))
-        for f in PRICE_FIELDS
-    ]
-    d = _field(rec, "date")
-    date_ok = (F.schema_of_variant(d) == "STRING") & try_parse_instant(F.try_variant_get(d, "$", "string")).isNotNull()
-    checks.append(_null_or(d, F.coalesce(date_ok, F.lit(False))))
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    return ok
+def fields_are_well_typed(fields: Column) -> Column:
+    """Numbers or NULL in the price and volume fields, accepted ISO text or NULL in date.
+
+    ``fields`` is the struct made by ``checked_fields``; each field's JSON
+    type is read from its small VARIANT value.
+    """
+    ok = F.lit(True)
+    for f in PRICE_FIELDS:
+        t = F.schema_of_variant(fields[f])
+        ok = ok & F.coalesce((t == "VOID") | t.rlike(_NUMERIC_TYPES), F.lit(True))
+    d = fields["date"]
+    dt = F.schema_of_variant(d)
+    text_ok = (dt == "STRING") & try_parse_instant(F.try_variant_get(d, "$", "string")).isNotNull()
+    return ok & F.coalesce((dt == "VOID") | text_ok, F.lit(True))
 
 
 def gate_reason(status: Column, body: Column, env: Column) -> Column:
@@ -73,7 +74,7 @@ def gate_reason(status: Column, body: Column, env: Column) -> Column:
         F.when(status != 200, F.lit("status"))
         .when(~is_json_object(body, env), F.lit("not_json"))
         .when(arr.isNull(), F.lit("no_data"))
-        .when(F.exists(arr, lambda r: ~record_is_well_typed(r)), F.lit("bad_record"))
+        .when(F.exists(F.transform(arr, checked_fields), lambda f: ~fields_are_well_typed(f)), F.lit("bad_record"))
     )
 
 
@@ -82,6 +83,28 @@ def has_data_array(status: Column, body: Column, env: Column) -> Column:
     return (status == 200) & is_json_object(body, env) & data_array(env).isNotNull()
 
 
+# The declared record schema: date and symbol as written, prices and volume as doubles.
+RECORD_DDL = (
+    "struct<date: string, symbol: string, open: double, high: double, low: double, "
+    "close: double, volume: double, adj_close: double>"
+)
+RECORD_FIELDS = ("date", "symbol", "open", "high", "low", "close", "volume", "adj_close")
+
+
+def typed_records(body: Column, env: Column) -> Column:
+    """The data array as typed record structs under RECORD_DDL.
+
+    ``from_json`` parses the body straight into the declared types (absent
+    keys and JSON null become NULL, extra keys are skipped, integers widen,
+    a field holding anything but a number becomes NULL).  Only when the array
+    holds something other than objects does it give up, and the records are
+    then read from the VARIANT instead.
+    """
+    declared = F.from_json(body, f"struct<data: array<{RECORD_DDL}>>")["data"]
+    fallback = F.transform(data_array(env), lambda r: F.struct(*record_fields(r)))
+    return F.coalesce(declared, fallback)
+
+
 def record_fields(rec: Column) -> list[Column]:
     """date and symbol as written (text), prices and volume as doubles; absent or null fields NULL."""
     return [

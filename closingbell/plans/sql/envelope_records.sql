@@ -4,9 +4,9 @@ WITH recs AS (
   FROM (SELECT *, json_extract(jb, '$.data[*]') AS l FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS jb FROM api_pages) WHERE (status = 200 AND json_valid(body) AND json_type(jb) = 'OBJECT' AND coalesce(json_type(jb, '$.data') = 'ARRAY', false))) s),
 typed AS (
   SELECT page_id, request_id, page_offset, attempt, position::INTEGER AS position, rec ->> '$.date' AS date, rec ->> '$.symbol' AS symbol,
-         TRY_CAST(rec ->> '$.open' AS DOUBLE) AS open, TRY_CAST(rec ->> '$.high' AS DOUBLE) AS high,
-         TRY_CAST(rec ->> '$.low' AS DOUBLE) AS low, TRY_CAST(rec ->> '$.close' AS DOUBLE) AS close,
-         TRY_CAST(rec ->> '$.volume' AS DOUBLE) AS volume, TRY_CAST(rec ->> '$.adj_close' AS DOUBLE) AS adj_close,
+         CASE WHEN json_type(rec, '$.open') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(rec ->> '$.open' AS DOUBLE) END AS open, CASE WHEN json_type(rec, '$.high') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(rec ->> '$.high' AS DOUBLE) END AS high,
+         CASE WHEN json_type(rec, '$.low') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(rec ->> '$.low' AS DOUBLE) END AS low, CASE WHEN json_type(rec, '$.close') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(rec ->> '$.close' AS DOUBLE) END AS close,
+         CASE WHEN json_type(rec, '$.volume') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(rec ->> '$.volume' AS DOUBLE) END AS volume, CASE WHEN json_type(rec, '$.adj_close') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(rec ->> '$.adj_close' AS DOUBLE) END AS adj_close,
          (coalesce(json_type(rec, '$.open'), 'NULL') IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE')
           AND coalesce(json_type(rec, '$.high'), 'NULL') IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE')
           AND coalesce(json_type(rec, '$.low'), 'NULL') IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE')

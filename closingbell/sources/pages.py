@@ -20,7 +20,8 @@ from closingbell.functions.envelope import (
     has_data_array,
     json_value_type,
     parse_body,
-    record_fields,
+    RECORD_FIELDS,
+    typed_records,
 )
 
 PAGE = ("request_id", "page_offset")
@@ -39,9 +40,22 @@ def counted_attempts(pages: DataFrame, lowest_good: bool = False) -> DataFrame:
     return pages.join(ids.select("page_id"), on="page_id", how="left_semi")
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over the cluster's cores before decoding when the scan yields fewer partitions.
+
+    Decoding is CPU-heavy per byte and a small table of large bodies may sit
+    in one Parquet row group, hence one task.  A round-robin repartition then
+    costs one small shuffle; a scan that is already wide is left alone.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def _parsed(pages: DataFrame) -> DataFrame:
     """Pages with the body parsed once into ``__env`` (a VARIANT column)."""
-    return pages.withColumn("__env", parse_body(F.col("body")))
+    return spread(pages).withColumn("__env", parse_body(F.col("body")))
 
 
 def with_gate(pages: DataFrame) -> DataFrame:
@@ -85,14 +99,15 @@ def records_of(pages: DataFrame, keep: tuple[str, ...] = ("page_id",), good_only
     Attempts count when they have status 200 and a JSON object body with a
     data array; ``good_only`` also requires every record to be well typed.
     """
-    env = F.col("__env")
     if good_only:
-        ok = gate_reason(F.col("status"), F.col("body"), env).isNull()
+        parsed = with_gate(pages).where(F.col("reason").isNull())
+        ok = F.lit(True)
     else:
-        ok = has_data_array(F.col("status"), F.col("body"), env)
-    arrays = _parsed(pages).select(*keep, F.when(ok, data_array(env)).alias("__arr"))
+        parsed = _parsed(pages)
+        ok = has_data_array(F.col("status"), F.col("body"), F.col("__env"))
+    arrays = parsed.select(*keep, F.when(ok, typed_records(F.col("body"), F.col("__env"))).alias("__arr"))
     exploded = arrays.select(*keep, F.posexplode("__arr").alias("position", "__rec"))
-    return exploded.select(*keep, F.col("position").cast("int").alias("position"), *record_fields(F.col("__rec")))
+    return exploded.select(*keep, F.col("position").cast("int").alias("position"), *[F.col(f"__rec.{f}").alias(f) for f in RECORD_FIELDS])
 
 
 def record_key_profile(pages: DataFrame) -> DataFrame:
