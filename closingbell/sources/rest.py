@@ -93,30 +93,36 @@ class RecordedTransport:
     """Replays responses recorded in a Parquet table of pages (api_pages layout).
 
     For a request it serves, per offset, the recorded attempt with the
-    greatest attempt number; an offset never recorded answers 404.
+    greatest attempt number; an offset never recorded answers 404.  A task
+    loads the recordings of all its requests with one filtered read.
     """
 
     def __init__(self, path: str):
         self.path = path
         self._pages: dict[int, dict[int, tuple[int, str]]] = {}
 
-    def _load(self, req: Request) -> dict[int, tuple[int, str]]:
-        if req.request_id not in self._pages:
-            import pyarrow.dataset as ds
-
-            table = ds.dataset(self.path, format="parquet").to_table(
-                columns=["page_offset", "attempt", "status", "body"],
-                filter=ds.field("request_id") == req.request_id,
-            )
-            best: dict[int, tuple[int, int, str]] = {}
-            for off, att, status, body in zip(*(table.column(c).to_pylist() for c in ("page_offset", "attempt", "status", "body"))):
-                if off not in best or att > best[off][0]:
-                    best[off] = (att, status, body or "")
-            self._pages[req.request_id] = {o: (s, b) for o, (_, s, b) in best.items()}
-        return self._pages[req.request_id]
+    def preload(self, requests: list[Request]) -> None:
+        import pyarrow.dataset as ds
+
+        ids = [r.request_id for r in requests]
+        table = ds.dataset(self.path, format="parquet").to_table(
+            columns=["request_id", "page_offset", "attempt", "status", "body"],
+            filter=ds.field("request_id").isin(ids),
+        )
+        best: dict[tuple[int, int], tuple[int, int, str]] = {}
+        cols = (table.column(c).to_pylist() for c in ("request_id", "page_offset", "attempt", "status", "body"))
+        for rid, off, att, status, body in zip(*cols):
+            key = (rid, off)
+            if key not in best or att > best[key][0]:
+                best[key] = (att, status, body or "")
+        self._pages = {rid: {} for rid in ids}
+        for (rid, off), (_, status, body) in best.items():
+            self._pages[rid][off] = (status, body)
 
     def get(self, req: Request, offset: int) -> tuple[int, str]:
-        return self._load(req).get(offset, (404, ""))
+        if req.request_id not in self._pages:
+            self.preload([req])
+        return self._pages[req.request_id].get(offset, (404, ""))
 
 
 def _records_in(body: str) -> int | None:
@@ -160,6 +166,8 @@ class EodRestReader(DataSourceReader):
 
     def read(self, partition: RequestPartition):
         transport = self._transport()
+        if hasattr(transport, "preload"):
+            transport.preload(partition.requests)
         for req in partition.requests:
             offset = 0
             while True:
