@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -66,9 +67,10 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
 
 def read_epochs(spark: SparkSession, out_dir: str, schema_ddl: str) -> DataFrame:
     """All committed micro-batch outputs of ``out_dir`` (an empty frame before the first batch)."""
-    if os.path.exists(out_dir) and any(n.startswith("epoch=") for n in os.listdir(out_dir)):
-        return spark.read.parquet(out_dir)
-    return spark.createDataFrame([], f"{schema_ddl}, epoch bigint")
+    try:
+        return spark.read.schema(f"{schema_ddl}, epoch bigint").parquet(out_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], f"{schema_ddl}, epoch bigint")
 
 
 def latest_by_epoch(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
