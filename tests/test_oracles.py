@@ -65,3 +65,20 @@ JOBS = [
 def test_matches_duckdb(spark, sf001, job, ordered):
     sql = (SQL_DIR / f"{job.__name__}.sql").read_text()
     assert_same(job(spark, sf001), sql, sf001, ordered=ordered)
+
+
+# The odd tables hold NULLs, repeated rows and keys, and pages with NULL bodies.
+ODD_FAILING = {fetches.pages_ingest}
+
+
+@pytest.mark.parametrize("job,ordered", [j for j in JOBS if j[0] not in ODD_FAILING], ids=[j.__name__ for j, _ in JOBS if j not in ODD_FAILING])
+def test_matches_duckdb_on_odd_rows(spark, odd, job, ordered):
+    sql = (SQL_DIR / f"{job.__name__}.sql").read_text()
+    assert_same(job(spark, odd), sql, odd, ordered=ordered)
+
+
+def test_ingest_refuses_pages_without_body(spark, odd):
+    from closingbell.plans.ingest import IngestError
+
+    with pytest.raises(IngestError, match="status 200"):
+        fetches.pages_ingest(spark, odd)
