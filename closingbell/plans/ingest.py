@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,15 +57,28 @@ def gate_pages(pages: DataFrame) -> IngestStats:
     return IngestStats(int(row["pages"]), int(row["records"]))
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """The normalized EOD rows of the counted attempts, unsorted; records repeated across requests stay."""
-    return normalize_eod(records_of(counted_attempts(pages), keep=(), good_only=True))
+def page_records(pages: DataFrame, gated: bool = False) -> DataFrame:
+    """The normalized EOD rows of the counted attempts, unsorted; records repeated across requests stay.
+
+    Pages that fail the gate contribute nothing; with ``gated`` the caller has
+    already checked that every counted page is good, and the check is skipped.
+    """
+    return normalize_eod(records_of(counted_attempts(pages), keep=(), good_only=not gated))
 
 
 def ingest_pages(pages: DataFrame, target: str) -> IngestStats:
-    """Gate, decode, normalize and sort the counted pages, then write them as Parquet at ``target``."""
+    """Gate, decode, normalize and sort the counted pages, then write them as Parquet at ``target``.
+
+    The decoded rows are persisted while they are sorted and written: the
+    range partitioning of a global sort samples its input first, and the
+    bodies are then decoded once instead of twice.
+    """
     stats = gate_pages(pages)
-    write_parquet(sort_date_symbol(page_records(pages)), target)
+    rows = page_records(pages, gated=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_parquet(sort_date_symbol(rows), target)
+    finally:
+        rows.unpersist()
     return stats
 
 

@@ -41,20 +41,25 @@ def write_epoch(df: DataFrame, out_dir: str, epoch_id: int) -> None:
     )
 
 
-def epoch_sink(outputs: Callable[[DataFrame], dict[str, DataFrame]], base_dir: str):
+def epoch_sink(
+    outputs: Callable[[DataFrame], dict[str, DataFrame]],
+    base_dir: str,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+):
     """A foreachBatch function that writes every DataFrame ``outputs(batch)`` names under ``base_dir``.
 
-    The micro-batch is persisted while its outputs are written, so the input
-    is read once per batch.
+    ``prepare`` (for example a gate) runs once per micro-batch and its result
+    is persisted while the outputs derived from it are written.
     """
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
+        base = prepare(batch) if prepare else batch
+        base.persist()
         try:
-            for name, out in outputs(batch).items():
+            for name, out in outputs(base).items():
                 write_epoch(out, os.path.join(base_dir, name), epoch_id)
         finally:
-            batch.unpersist()
+            base.unpersist()
 
     return sink
 
