@@ -98,15 +98,23 @@ def records_of(pages: DataFrame, keep: tuple[str, ...] = ("page_id",), good_only
 
     Attempts count when they have status 200 and a JSON object body with a
     data array; ``good_only`` also requires every record to be well typed.
+
+    Attempts that do not count get a NULL array instead of being filtered,
+    and rows without a position are dropped after the explode: a filter there
+    refers to the generator's output and stays put, whereas a filter on the
+    gate (or the non-empty-array filter Spark infers from a plain explode)
+    would be pushed below the spreading repartition into the scan's tasks.
     """
     if good_only:
-        parsed = with_gate(pages).where(F.col("reason").isNull())
-        ok = F.lit(True)
+        parsed = with_gate(pages)
+        ok = F.col("reason").isNull()
     else:
         parsed = _parsed(pages)
         ok = has_data_array(F.col("status"), F.col("body"), F.col("__env"))
     arrays = parsed.select(*keep, F.when(ok, typed_records(F.col("body"), F.col("__env"))).alias("__arr"))
-    exploded = arrays.select(*keep, F.posexplode("__arr").alias("position", "__rec"))
+    exploded = arrays.select(*keep, F.posexplode_outer("__arr").alias("position", "__rec")).where(
+        F.col("position").isNotNull()
+    )
     return exploded.select(*keep, F.col("position").cast("int").alias("position"), *[F.col(f"__rec.{f}").alias(f) for f in RECORD_FIELDS])
 
 

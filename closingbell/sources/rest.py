@@ -234,8 +234,11 @@ def recorded_rest_scan(spark: SparkSession, base_dir: str) -> DataFrame:
         .distinct()
         .collect()
     )
+    # A replay has no rate limit to respect: one partition per core spreads the
+    # requests without paying a Python task (and a recording read) per few requests.
     pages = read_pages(
-        spark, transport="recorded", recorded_path=path, requests=json.dumps([r.asDict() for r in reqs]), max_retries="0"
+        spark, transport="recorded", recorded_path=path, requests=json.dumps([r.asDict() for r in reqs]), max_retries="0",
+        max_partitions=spark.sparkContext.defaultParallelism,
     ).withColumn("page_id", F.col("request_id") * 1_000_000 + F.col("page_offset"))
     recs = records_of(pages, keep=("request_id", "page_offset"), good_only=True)
     return recs.select(
