@@ -6,10 +6,11 @@ after the gate is computed) and group by request or run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import parse_instant
+from closingbell.session import checkpoint_root
 from closingbell.sources.pages import counted_attempts, page_summaries, records_of
 
 
@@ -17,22 +18,39 @@ def chain_positions(pages: DataFrame) -> DataFrame:
     """Counted pages of each request, marked ``reached`` when a paging client would fetch them.
 
     A client starts at offset 0 and steps by page_limit while the page it
-    gets is good and full.  The page at offset k * limit is reached exactly
-    when the k aligned pages before it are all present, good and full; a
-    running count over the request's pages in offset order tests that.  The
-    window holds page summaries only (no bodies), sorted per request and
-    spilled if large.
+    gets is good and full.  Call offset k * page_limit slot k: the page in
+    slot k is reached exactly when slots 0..k-1 all hold good, full pages,
+    that is when k is at most the request's first slot that does not.  That
+    first slot is the smallest of 0 and every (full slot + 1) that is not a
+    full slot itself: an anti-join on (request_id, slot), then a grouped min
+    that combines map-side.  No step gathers one request's pages in one
+    task, so a request with a very long chain is no hot spot; the final join
+    with one row per request is broadcast when AQE measures it small and
+    has its skewed partitions split otherwise.
+
+    The summaries (narrow: no bodies) are read by four branches of the plan,
+    so they are checkpointed once to the shared checkpoint folder instead of
+    gating every body four times; the checkpoint also cuts the lineage back
+    to the bodies if an executor is lost later.
     """
-    s = page_summaries(counted_attempts(pages))
-    aligned = (F.col("page_offset") % F.col("page_limit")) == 0
+    checkpoint_root(pages.sparkSession)
+    s = page_summaries(counted_attempts(pages)).checkpoint(eager=True)
+    aligned = ((F.col("page_offset") % F.col("page_limit")) == 0) & (F.col("page_offset") >= 0)
+    slot = F.floor(F.col("page_offset") / F.col("page_limit")).cast("bigint")
     full = F.col("good") & (F.col("n_records") == F.col("page_limit"))
-    w = Window.partitionBy("request_id").orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum(F.when(aligned & full, 1).otherwise(0)).over(w), F.lit(0))
-    k = F.floor(F.col("page_offset") / F.col("page_limit"))
-    return s.select(
-        "*",
-        full.alias("full"),
-        (aligned & (F.col("page_offset") >= 0) & (before == k)).alias("reached"),
+    full_slots = s.where(aligned & full).select("request_id", slot.alias("slot"))
+    candidates = full_slots.select("request_id", (F.col("slot") + 1).alias("slot")).unionByName(
+        s.select("request_id", F.lit(0).cast("bigint").alias("slot"))
+    )
+    first_gap = (
+        candidates.join(full_slots, on=["request_id", "slot"], how="left_anti")
+        .groupBy("request_id")
+        .agg(F.min("slot").alias("__gap"))
+    )
+    return (
+        s.join(first_gap, on="request_id", how="left")
+        .select("*", full.alias("full"), (aligned & (slot <= F.col("__gap"))).alias("reached"))
+        .drop("__gap")
     )
 
 
