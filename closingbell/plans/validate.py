@@ -96,6 +96,19 @@ def daily_batch_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return validate(df, eod_suite(), by={"batch_date": "date"})
 
 
+def symbol_batch_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 18 EOD checks per symbol of eod_bars; rows without a symbol form one batch.
+
+    A companion to the daily batches: which tickers carry the faults.  The
+    checks of all batches run as one grouped aggregation, so a symbol
+    holding most of the rows is combined map-side like any other; within a
+    batch, compound_unique finds dates repeated for that symbol.
+    """
+    ensure_utc(spark)
+    df = read_table(spark, base_dir, "eod_bars")
+    return validate(df, eod_suite(), by={"batch_symbol": "symbol"})
+
+
 def _row_checks(df: DataFrame, checks) -> DataFrame:
     return validate(df, checks).select(*ROW_RESULT_FIELDS)
 

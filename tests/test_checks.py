@@ -158,3 +158,22 @@ def test_daily_batches(spark, sf001):
     assert res.where((F.col("check_id") == 17) & ~F.col("success")).count() == 0
     total = res.where(F.col("check_id") == 2).agg(F.sum("element_count")).first()[0]
     assert total == bars.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_symbol_batches_match_one_run_per_symbol(spark, request, folder):
+    """Each symbol batch equals a separate suite run over that symbol's rows alone."""
+    from closingbell.operators.suite import RESULT_FIELDS, eod_suite, validate
+    from closingbell.plans.validate import symbol_batch_validation
+
+    base = request.getfixturevalue(folder)
+    res = symbol_batch_validation(spark, base)
+    bars = spark.read.parquet(os.path.join(base, "eod_bars.parquet"))
+    symbols = [r["symbol"] for r in bars.select("symbol").distinct().collect()]
+    assert res.count() == 18 * len(symbols)
+    for sym in symbols:
+        rows = bars.where(F.col("symbol").isNull() if sym is None else F.col("symbol") == sym)
+        expected = {r["check_id"]: r.asDict() for r in validate(rows, eod_suite()).select(*RESULT_FIELDS).collect()}
+        batch = res.where(F.col("batch_symbol").isNull() if sym is None else F.col("batch_symbol") == sym)
+        got = {r["check_id"]: r.asDict() for r in batch.select(*RESULT_FIELDS).collect()}
+        assert got == expected, sym
