@@ -120,8 +120,8 @@ def test_identical_checks_count_once(edge):
     assert [x["check_id"] for x in r] == [1, 2]
 
 
-def test_reference_fixture_fails_two_type_checks(spark):
-    # The two-row validation table of the reference tests, stored without normalizing.
+def test_unnormalized_table_fails_only_the_two_type_checks(spark):
+    # Two made-up bars with date as text and integer volume, as an unnormalized export holds them.
     rows = [("2023-01-01", "AAPL", 150.0, 155.0, 149.0, 154.0, 1000000, 154.0), ("2023-01-02", "GOOGL", 2800.0, 2850.0, 2790.0, 2840.0, 1500000, 2840.0)]
     df = spark.createDataFrame(rows, "date string, symbol string, open double, high double, low double, close double, volume bigint, adj_close double")
     r = results(df)
