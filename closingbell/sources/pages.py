@@ -10,7 +10,7 @@ otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.envelope import (
@@ -27,6 +27,20 @@ from closingbell.functions.envelope import (
 PAGE = ("request_id", "page_offset")
 
 
+def explode_elements(df: DataFrame, keep, collection: Column, names: tuple[str, ...]) -> DataFrame:
+    """One row per element of an array (or entry of a map), with its 0-based position first.
+
+    NULL and empty collections give no rows, as with ``posexplode``, but the
+    rows are produced by ``posexplode_outer`` and the outer row dropped by its
+    NULL position.  That filter refers to the generator's output, so it stays
+    above it; a plain explode makes Spark infer a non-empty filter on the
+    collection and push it below, which evaluates the whole decoding
+    expression twice (and, above a spreading repartition, in the scan's tasks).
+    """
+    out = df.select(*keep, F.posexplode_outer(collection).alias(*names))
+    return out.where(F.col(names[0]).isNotNull())
+
+
 def counted_attempts(pages: DataFrame, lowest_good: bool = False) -> DataFrame:
     """The attempt that counts for each page: the greatest attempt number.
 
@@ -99,10 +113,8 @@ def records_of(pages: DataFrame, keep: tuple[str, ...] = ("page_id",), good_only
     Attempts count when they have status 200 and a JSON object body with a
     data array; ``good_only`` also requires every record to be well typed.
 
-    Attempts that do not count get a NULL array instead of being filtered,
-    and rows without a position are dropped after the explode: a filter there
-    refers to the generator's output and stays put, whereas a filter on the
-    gate (or the non-empty-array filter Spark infers from a plain explode)
+    Attempts that do not count get a NULL array instead of being filtered
+    (``explode_elements`` then gives them no rows): a filter on the gate
     would be pushed below the spreading repartition into the scan's tasks.
     """
     if good_only:
@@ -112,9 +124,7 @@ def records_of(pages: DataFrame, keep: tuple[str, ...] = ("page_id",), good_only
         parsed = _parsed(pages)
         ok = has_data_array(F.col("status"), F.col("body"), F.col("__env"))
     arrays = parsed.select(*keep, F.when(ok, typed_records(F.col("body"), F.col("__env"))).alias("__arr"))
-    exploded = arrays.select(*keep, F.posexplode_outer("__arr").alias("position", "__rec")).where(
-        F.col("position").isNotNull()
-    )
+    exploded = explode_elements(arrays, keep, F.col("__arr"), ("position", "__rec"))
     return exploded.select(*keep, F.col("position").cast("int").alias("position"), *[F.col(f"__rec.{f}").alias(f) for f in RECORD_FIELDS])
 
 
@@ -131,10 +141,10 @@ def record_key_profile(pages: DataFrame) -> DataFrame:
     raw = F.from_json(F.col("body"), "struct<data: array<map<string, string>>>")["data"]
     arrays = _parsed(pages).select(F.when(ok, data_array(env)).alias("__arr"), F.when(ok, raw).alias("__raw"))
     pairs = F.transform("__arr", lambda r, i: F.struct(r.alias("v"), F.col("__raw")[i].alias("t")))
-    recs = arrays.select(F.explode(pairs).alias("__r"))
-    kv = recs.select(
-        F.explode(F.try_variant_get(F.col("__r.v"), "$", "map<string, variant>")).alias("key_name", "value"),
-        F.col("__r.t").alias("__t"),
+    recs = explode_elements(arrays, (), pairs, ("__i", "__r"))
+    kv = explode_elements(
+        recs, (F.col("__r.t").alias("__t"),), F.try_variant_get(F.col("__r.v"), "$", "map<string, variant>"),
+        ("__k", "key_name", "value"),
     )
     is_null = F.is_variant_null(F.col("value"))
     vtype = F.when(~is_null, json_value_type(F.col("value"), F.col("__t")[F.col("key_name")]))
@@ -166,7 +176,7 @@ def records_to_table(pages: DataFrame) -> DataFrame:
     """
     env = F.col("__env")
     ok = has_data_array(F.col("status"), F.col("body"), env)
-    recs = _parsed(pages).select(F.explode(F.when(ok, data_array(env))).alias("__rec"))
+    recs = explode_elements(_parsed(pages), (), F.when(ok, data_array(env)), ("__i", "__rec")).select("__rec")
     merged = recs.agg(F.schema_of_variant_agg("__rec")).first()[0]
     if merged is None or not merged.startswith("OBJECT<") or merged == "OBJECT<>":
         return recs.select(F.to_json("__rec").alias("record"))
