@@ -70,6 +70,23 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def run_together_until_caught_up(runs: Sequence[tuple[DataStreamWriter, str]]) -> None:
+    """Start several streaming queries on what is available now, each with its checkpoint, and wait for all.
+
+    The queries run side by side and share the cluster's cores; if one fails
+    the others are stopped (their checkpoints keep what they committed) and
+    the error is raised.
+    """
+    queries = [w.option("checkpointLocation", c).trigger(availableNow=True).start() for w, c in runs]
+    try:
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+
+
 def read_epochs(spark: SparkSession, out_dir: str, schema_ddl: str) -> DataFrame:
     """All committed micro-batch outputs of ``out_dir`` (an empty frame before the first batch)."""
     try:

@@ -11,7 +11,7 @@ from closingbell.operators.landing import KEY, LANDING_ORDER, landed_rows, rejec
 from closingbell.schema import EOD_COLUMNS, PRICE_FIELDS
 from closingbell.session import ensure_utc, run_dir
 from closingbell.sources.tables import table_path
-from closingbell.streaming.runner import read_epochs, read_stream, run_until_caught_up, write_epoch
+from closingbell.streaming.runner import read_epochs, read_stream, run_together_until_caught_up, write_epoch
 
 STATE_COLUMNS = (*EOD_COLUMNS, "landed_at", "batch_id")
 STATE_DDL = (
@@ -51,19 +51,21 @@ def current_table(changes: DataFrame) -> DataFrame:
 def run_upsert(spark: SparkSession, raw_path: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume) the streaming upsert of raw records at ``raw_path``; return the current table.
 
-    Two queries share the source: the stateful one appends each micro-batch's
-    updated keys to ``upserts/`` (idempotent per epoch), the stateless one
-    appends unusable rows with reasons to ``quarantine/`` through Spark's
-    exactly-once file sink.
+    Two queries share the source and run side by side: the stateful one
+    appends each micro-batch's updated keys to ``upserts/`` (idempotent per
+    epoch), the stateless one appends unusable rows with reasons to
+    ``quarantine/`` through Spark's exactly-once file sink.
     """
     ensure_utc(spark)
     upserts = os.path.join(work, "upserts")
     raw = read_stream(spark, raw_path, max_files_per_trigger)
     state = latest_state(landed_rows(raw)).select(*STATE_COLUMNS)
     writer = state.writeStream.outputMode("update").foreachBatch(lambda df, e: write_epoch(df, upserts, e))
-    run_until_caught_up(writer, os.path.join(work, "checkpoint_state"))
     quarantine = rejected_rows(raw).writeStream.format("parquet").option("path", os.path.join(work, "quarantine"))
-    run_until_caught_up(quarantine.outputMode("append"), os.path.join(work, "checkpoint_quarantine"))
+    run_together_until_caught_up([
+        (writer, os.path.join(work, "checkpoint_state")),
+        (quarantine.outputMode("append"), os.path.join(work, "checkpoint_quarantine")),
+    ])
     return current_table(read_epochs(spark, upserts, STATE_DDL)).select(*STATE_COLUMNS)
 
 
