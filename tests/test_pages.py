@@ -108,6 +108,56 @@ def test_paged_replay_follows_chains(spark):
     }
 
 
+def _client_reached(attempts, limit):
+    """A paging client by hand: from offset 0, step by limit while the counted page is good and full."""
+    counted = {}
+    for offset, attempt, good, n in attempts:
+        if offset not in counted or attempt > counted[offset][0]:
+            counted[offset] = (attempt, good, n)
+    reached, offset = set(), 0
+    while offset in counted:
+        reached.add(offset)
+        _, good, n = counted[offset]
+        if not (good and n == limit):
+            break
+        offset += limit
+    return reached
+
+
+def test_reached_pages_match_a_paging_client(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows, expected, page_id = [], {}, 0
+    for request_id in range(1, 41):
+        limit = rnd.choice([2, 3])
+        # One long request among short ones.
+        slots = 60 if request_id == 1 else rnd.randint(0, 6)
+        attempts = []
+        for slot in range(slots):
+            if rnd.random() < 0.1:
+                continue
+            for attempt in range(1, rnd.choice([1, 1, 2]) + 1):
+                good = rnd.random() < 0.85
+                n = limit if rnd.random() < 0.85 else rnd.randint(0, limit - 1)
+                attempts.append((slot * limit, attempt, good, n))
+        if rnd.random() < 0.2:
+            attempts.append((1, 1, True, limit))  # an offset off the page grid is never reached
+        for offset, attempt, good, n in attempts:
+            page_id += 1
+            text = body([record("2025-01-02")] * n, limit=limit, offset=offset)
+            rows.append(page(page_id, request_id, offset, limit, text, status=200 if good else 500, attempt=attempt))
+        if attempts:
+            expected[request_id] = _client_reached(attempts, limit)
+    got = {}
+    for r in fetch.chain_positions(pages_df(spark, rows)).collect():
+        got.setdefault(r["request_id"], set())
+        if r["reached"]:
+            got[r["request_id"]].add(r["page_offset"])
+    assert got == expected
+    assert len(expected[1]) > 1
+
+
 def test_completeness(spark):
     rows = [page(1, 1, 0, 2, body([record("2025-01-02")] * 2, total=3)), page(2, 1, 2, 2, body([record("2025-01-03")], total=3)),
             page(3, 2, 0, 2, body([record("2025-01-02")] * 2, total=5))]
