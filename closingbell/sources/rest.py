@@ -7,6 +7,10 @@ one row per page with its HTTP status and raw body.  Gating, decoding and
 normalizing then run as ordinary DataFrame expressions
 (``closingbell.sources.pages``), so the source itself stays a thin fetcher.
 
+When the requests are themselves a table (say, the windows an earlier run
+left unfinished), ``fetch_requests`` runs the same client over that
+DataFrame's partitions, so the request list never goes through the driver.
+
 Task retries repeat requests and all tasks share the API's rate limit, so
 ``max_partitions`` caps the number of windows fetched in parallel.  The API
 key is read from the environment of the worker (option ``api_key_env``) and
@@ -164,11 +168,11 @@ class EodRestReader(DataSourceReader):
             return RecordedTransport(o["recorded_path"])
         return HttpTransport(o.get("base_url", "https://api.marketdata.invalid/v2/eod"), o.get("api_key_env", "EOD_API_KEY"), float(o.get("timeout_seconds", "30")))
 
-    def read(self, partition: RequestPartition):
-        transport = self._transport()
+    def follow(self, transport, requests: list[Request]):
+        """The paging client: each request from offset 0, retrying 429/5xx, until a page is short or bad."""
         if hasattr(transport, "preload"):
-            transport.preload(partition.requests)
-        for req in partition.requests:
+            transport.preload(requests)
+        for req in requests:
             offset = 0
             while True:
                 for attempt in range(1, self.max_retries + 2):
@@ -183,6 +187,9 @@ class EodRestReader(DataSourceReader):
                     break
                 offset += n
 
+    def read(self, partition: RequestPartition):
+        yield from self.follow(self._transport(), partition.requests)
+
 
 class EodRestDataSource(DataSource):
     """``spark.read.format("eod_rest")``: pages of the EOD endpoint for symbols and a date range."""
@@ -214,11 +221,68 @@ def read_pages(spark: SparkSession, **options: str) -> DataFrame:
     return spark.read.format("eod_rest").options(**{k: str(v) for k, v in options.items()}).load()
 
 
+_PAGE_FIELDS = (
+    ("request_id", "int64"), ("symbol", "string"), ("date_from", "date32"), ("date_to", "date32"),
+    ("page_offset", "int64"), ("page_limit", "int32"), ("attempt", "int32"), ("status", "int32"), ("body", "string"),
+)
+# Pages handed to Arrow at a time: bounds a task's memory however long a request's chain is.
+_PAGES_PER_BATCH = 256
+
+
+def fetch_requests(requests: DataFrame, **options) -> DataFrame:
+    """Fetch the pages of every row of a request table on the executors, one row per page as ``read_pages``.
+
+    ``requests`` holds request_id, symbol, date_from, date_to (dates or ISO
+    text) and limit.  Its rows are hash-partitioned on request_id into
+    ``max_partitions`` tasks (default: the cluster's cores; lower it to stay
+    under the API's rate limit), and each task pages through its requests
+    with the same client as the data source.  The request list never passes
+    through the driver, and a task holds one small batch of pages at a time;
+    a request's pages are fetched in order because each offset depends on the
+    page before, so keep date windows short enough that no request is huge.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    opts = {k: str(v) for k, v in options.items()}
+    n = int(opts.get("max_partitions", requests.sparkSession.sparkContext.defaultParallelism))
+    reqs = requests.select(
+        F.col("request_id").cast("bigint"), F.col("symbol").cast("string"), F.col("date_from").cast("string"),
+        F.col("date_to").cast("string"), F.col("limit").cast("int"),
+    ).repartition(n, "request_id")
+
+    def fetch(batches):
+        import pyarrow as pa
+
+        schema = pa.schema([(name, getattr(pa, kind)()) for name, kind in _PAGE_FIELDS])
+        reader = EodRestReader(opts, None)
+        transport = reader._transport()
+
+        def to_batch(rows):
+            return pa.RecordBatch.from_arrays([pa.array(col, type=f.type) for col, f in zip(zip(*rows), schema)], schema=schema)
+
+        for batch in batches:
+            todo = [Request(r["request_id"], r["symbol"], r["date_from"], r["date_to"], r["limit"]) for r in batch.to_pylist()]
+            chunk = []
+            for row in reader.follow(transport, todo):
+                chunk.append(row)
+                if len(chunk) >= _PAGES_PER_BATCH:
+                    yield to_batch(chunk)
+                    chunk = []
+            if chunk:
+                yield to_batch(chunk)
+
+    return reqs.mapInArrow(fetch, PAGE_SCHEMA)
+
+
 def recorded_rest_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The REST source replaying the recorded responses of api_pages: each request fetched as a client would.
+    """The REST client replaying the recorded responses of api_pages: each request fetched as a client would.
 
-    The requests (symbol, window, page size) come from api_pages itself; the
-    bars are the normalized records of the good pages the client reached.
+    The requests (symbol, window, page size) come from api_pages itself and
+    stay a DataFrame; the bars are the normalized records of the good pages
+    the client reached.
     """
     from closingbell.functions.dates import parse_instant
     from closingbell.session import ensure_utc
@@ -229,17 +293,11 @@ def recorded_rest_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     path = table_path(base_dir, "api_pages")
     reqs = (
         spark.read.parquet(path)
-        .select("request_id", "symbol", F.col("date_from").cast("string").alias("date_from"),
-                F.col("date_to").cast("string").alias("date_to"), F.col("page_limit").alias("limit"))
-        .distinct()
-        .collect()
+        .groupBy("request_id")
+        .agg(F.first("symbol").alias("symbol"), F.first("date_from").alias("date_from"),
+             F.first("date_to").alias("date_to"), F.first("page_limit").alias("limit"))
     )
-    # A replay has no rate limit to respect: one partition per core spreads the
-    # requests without paying a Python task (and a recording read) per few requests.
-    pages = read_pages(
-        spark, transport="recorded", recorded_path=path, requests=json.dumps([r.asDict() for r in reqs]), max_retries="0",
-        max_partitions=spark.sparkContext.defaultParallelism,
-    ).withColumn("page_id", F.col("request_id") * 1_000_000 + F.col("page_offset"))
+    pages = fetch_requests(reqs, transport="recorded", recorded_path=path, max_retries="0")
     recs = records_of(pages, keep=("request_id", "page_offset"), good_only=True)
     return recs.select(
         "request_id", "page_offset", "position", parse_instant(F.col("date")).alias("date"),

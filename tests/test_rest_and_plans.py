@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from closingbell.operators import transforms
 from closingbell.operators.suite import eod_suite, validate
 from closingbell.schema import EOD_SCHEMA
-from closingbell.sources.rest import read_pages, split_windows
+from closingbell.sources.rest import fetch_requests, read_pages, split_windows
 from tests.pages_util import body, page, pages_df, record
 
 
@@ -41,6 +41,26 @@ def test_recorded_rest_source_pages_until_short(spark, tmp_path):
     assert fetched == [(7, 0, 200), (7, 2, 200), (7, 4, 200), (8, 0, 200)]
 
 
+def test_request_table_fetch_matches_the_source(spark, tmp_path):
+    full = [record(f"2025-01-0{i}") for i in (2, 3)]
+    rows = [
+        page(1, 7, 0, 2, body(full)), page(2, 7, 2, 2, body(full)), page(3, 7, 4, 2, body(full[:1])),
+        page(4, 8, 0, 2, "", status=503, attempt=1), page(5, 8, 0, 2, body(full[:1]), attempt=2),
+        page(6, 9, 0, 2, body(full)), page(7, 9, 4, 2, body(full)),
+    ]
+    path = str(tmp_path / "pages.parquet")
+    pages_df(spark, rows).coalesce(1).write.parquet(path)
+    reqs = [{"request_id": r, "symbol": "AAPL", "date_from": "2025-01-01", "date_to": "2025-01-10", "limit": 2} for r in (7, 8, 9)]
+    table = spark.createDataFrame(reqs, "request_id bigint, symbol string, date_from string, date_to string, limit int")
+    got = fetch_requests(table, transport="recorded", recorded_path=path, max_retries="0", max_partitions=2).collect()
+    source = read_pages(spark, transport="recorded", recorded_path=path, requests=json.dumps(reqs), max_retries="0").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, source))
+    # Request 9 stops at its missing offset 2, which the recording answers 404.
+    assert sorted((r["request_id"], r["page_offset"], r["status"]) for r in got) == [
+        (7, 0, 200), (7, 2, 200), (7, 4, 200), (8, 0, 200), (9, 0, 200), (9, 2, 404),
+    ]
+
+
 def test_sort_puts_nulls_last_and_upper_case_first(spark):
     rows = [(None, "A"), (datetime(2025, 1, 2), "b"), (datetime(2025, 1, 2), "B"), (datetime(2025, 1, 2), None), (datetime(2025, 1, 1), "Z")]
     df = spark.createDataFrame([(d, s, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0) for d, s in rows], EOD_SCHEMA)
