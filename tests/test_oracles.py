@@ -42,6 +42,8 @@ JOBS = [
     (validate.raw_key_unique, False),
     (validate.listing_asset_types, False),
     (validate.eod_validation, True),
+    (validate.daily_batch_validation, False),
+    (validate.symbol_batch_validation, False),
     (validate.notebook_validation, True),
     (validate.eod_validation_summary, False),
     (validate.eod_failed_checks, False),
