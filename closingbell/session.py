@@ -15,25 +15,32 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def _local_path(uri: str) -> str:
+    """A ``file:`` URI as a plain path; other URIs and plain paths unchanged."""
+    return "/" + uri[len("file:"):].lstrip("/") if uri.startswith("file:") else uri
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name shared storage.  Only a local-mode
     session without the setting gets a fresh folder of its own, which is then
-    recorded in the session so every later job uses the same one.
+    set as the Spark context's checkpoint folder so every later job uses it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint() writes to the context's folder, which a
+        # context built before the setting existed does not have yet.
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
-        return root
+        return _local_path(root)
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    root = tempfile.mkdtemp(prefix="closingbell-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="closingbell-"))
+    return _local_path(spark.sparkContext.getCheckpointDir())
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
