@@ -22,55 +22,60 @@ def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "api_pages")
 
 
+def _decoded_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """api_pages for jobs that decode bodies: a narrow scan is spread over the cores first."""
+    return P.spread(_pages(spark, base_dir))
+
+
 def pages_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest api_pages into the sorted EOD table, write it, and read it back in order."""
     target = os.path.join(run_dir(spark, "eod_ingest"), "eod")
-    ingest_pages(_pages(spark, base_dir), target)
+    ingest_pages(_decoded_pages(spark, base_dir), target)
     return transforms.sort_date_symbol(scan_parquet(spark, target))
 
 
 def pages_ingest_validated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest api_pages, then run the 18-check EOD suite on the stored result."""
     target = os.path.join(run_dir(spark, "ingest_then_validate"), "eod")
-    ingest_pages(_pages(spark, base_dir), target)
+    ingest_pages(_decoded_pages(spark, base_dir), target)
     return validate(scan_parquet(spark, target), eod_suite())
 
 
 def gate_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every api_pages attempt that fails the gate, with the reason."""
-    return P.gate_failures(_pages(spark, base_dir))
+    return P.gate_failures(_decoded_pages(spark, base_dir))
 
 
 def envelope_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of every good attempt, one row each, under the declared record schema."""
-    return P.records_of(_pages(spark, base_dir), keep=("page_id",), good_only=False)
+    return P.records_of(_decoded_pages(spark, base_dir), keep=("page_id",), good_only=False)
 
 
 def inferred_record_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records as a table with the union of their keys as columns and inferred types."""
-    return P.records_to_table(_pages(spark, base_dir))
+    return P.records_to_table(_decoded_pages(spark, base_dir))
 
 
 def record_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Date text of every record and its UTC instant; other text fails the job."""
-    r = P.records_of(_pages(spark, base_dir), keep=("page_id",))
+    r = P.records_of(_decoded_pages(spark, base_dir), keep=("page_id",))
     return r.select("page_id", "position", F.col("date").alias("date_text"), parse_instant(F.col("date")).alias("date"))
 
 
 def record_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Date text of every record and the calendar date written in it."""
-    r = P.records_of(_pages(spark, base_dir), keep=("page_id",))
+    r = P.records_of(_decoded_pages(spark, base_dir), keep=("page_id",))
     return r.select("page_id", "position", F.col("date").alias("date_text"), calendar_day(F.col("date")).alias("day"))
 
 
 def attempt_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records each attempt delivered."""
-    return P.record_counts(_pages(spark, base_dir))
+    return P.record_counts(_decoded_pages(spark, base_dir))
 
 
 def record_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys found in records, with counts and JSON value types."""
-    return P.record_key_profile(_pages(spark, base_dir))
+    return P.record_key_profile(_decoded_pages(spark, base_dir))
 
 
 def status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,7 +85,7 @@ def status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def request_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Announced against received record totals per request."""
-    return fetch.fetch_completeness(_pages(spark, base_dir))
+    return fetch.fetch_completeness(_decoded_pages(spark, base_dir))
 
 
 def request_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,9 +95,9 @@ def request_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def replayed_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records a paging client reaches by following each request from offset 0."""
-    return fetch.paged_replay(_pages(spark, base_dir))
+    return fetch.paged_replay(_decoded_pages(spark, base_dir))
 
 
 def resume_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each unfinished request, the offset from which fetching must resume."""
-    return fetch.resume_points(_pages(spark, base_dir))
+    return fetch.resume_points(_decoded_pages(spark, base_dir))

@@ -55,21 +55,25 @@ def counted_attempts(pages: DataFrame, lowest_good: bool = False) -> DataFrame:
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Spread pages over the cluster's cores before decoding when the scan yields fewer partitions.
-
-    Decoding is CPU-heavy per byte and a small table of large bodies may sit
-    in one Parquet row group, hence one task.  A round-robin repartition then
-    costs one small shuffle; a scan that is already wide is left alone.
+    """Spread a narrow scan of pages over the cluster's cores before decoding.
+
+    Decoding is CPU-heavy per byte, and a small table of large bodies may sit
+    in one Parquet row group, hence one task.  When the scan would leave more
+    than half the cores idle, a round-robin repartition costs one small
+    shuffle; a wider scan is left alone, since shuffling the bodies would
+    cost more than the idle cores.  Apply it to the scan itself (a table as
+    read, or a micro-batch): the partition count of a plain scan is known
+    without running anything, whereas asking a plan with a shuffle runs it.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
+    if pages.rdd.getNumPartitions() * 2 <= cores:
         return pages.repartition(cores)
     return pages
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
     """Pages with the body parsed once into ``__env`` (a VARIANT column)."""
-    return spread(pages).withColumn("__env", parse_body(F.col("body")))
+    return pages.withColumn("__env", parse_body(F.col("body")))
 
 
 def with_gate(pages: DataFrame) -> DataFrame:
