@@ -114,42 +114,45 @@ def fetch_status_summary(pages: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_windows(pages: DataFrame, bucket_days: int = 64) -> DataFrame:
+def overlapping_windows(pages: DataFrame, bucket_days: int = 16) -> DataFrame:
     """Pairs of requests of one run and symbol whose inclusive date windows overlap.
 
-    A range join by binning: each request is listed once per ``bucket_days``
-    bucket its window touches, requests meet only within a shared bucket of
-    the same (run, symbol), and each overlapping pair is kept only in the
-    bucket holding the start of its overlap, so it appears once.  Requests of
-    a hot symbol compare only with requests near them in time, never with all
-    requests of the symbol.
+    Two windows overlap exactly when the later one starts inside the earlier
+    one, so this is a point-in-interval join: each request is listed once per
+    ``bucket_days`` bucket its window touches (the interval side) and once in
+    the bucket of its start (the point side), and they meet on (run, symbol,
+    bucket).  A point sits in one bucket only, so every pair is compared once,
+    and the only candidates that fail the exact test are starts in an
+    interval's first or last bucket: the work follows the number of
+    overlapping pairs, not the number of requests per symbol.  Windows that
+    start on the same day are found from both sides; the lower request_id
+    keeps the pair.
     """
     req = pages.select("request_id", "run_id", "symbol", "date_from", "date_to").distinct()
+    req = req.where(F.col("date_from") <= F.col("date_to"))
     epoch = F.lit("1970-01-01").cast("date")
-    b_from = F.floor(F.datediff("date_from", epoch) / bucket_days)
-    b_to = F.floor(F.datediff("date_to", epoch) / bucket_days)
-    binned = req.where(F.col("date_from") <= F.col("date_to")).select(
-        "*", F.explode(F.sequence(b_from.cast("bigint"), b_to.cast("bigint"))).alias("bucket")
-    )
-    a = binned.alias("a")
-    b = binned.alias("b")
+
+    def bucket(day: str):
+        return F.floor(F.datediff(day, epoch) / bucket_days).cast("bigint")
+
+    a = req.select("*", F.explode(F.sequence(bucket("date_from"), bucket("date_to"))).alias("bucket")).alias("a")
+    b = req.select("*", bucket("date_from").alias("bucket")).alias("b")
+    a_from, b_from = F.col("a.date_from"), F.col("b.date_from")
     joined = a.join(
         b,
         on=[
             F.col("a.run_id") == F.col("b.run_id"),
             F.col("a.symbol") == F.col("b.symbol"),
             F.col("a.bucket") == F.col("b.bucket"),
-            F.col("a.request_id") < F.col("b.request_id"),
+            b_from.between(a_from, F.col("a.date_to")),
+            (a_from < b_from) | ((a_from == b_from) & (F.col("a.request_id") < F.col("b.request_id"))),
         ],
     )
-    o_from = F.greatest(F.col("a.date_from"), F.col("b.date_from"))
-    o_to = F.least(F.col("a.date_to"), F.col("b.date_to"))
-    o_bucket = F.floor(F.datediff(o_from, epoch) / bucket_days)
-    return joined.where((o_from <= o_to) & (F.col("a.bucket") == o_bucket)).select(
+    return joined.select(
         F.col("a.run_id").alias("run_id"),
         F.col("a.symbol").alias("symbol"),
-        F.col("a.request_id").alias("request_id_a"),
-        F.col("b.request_id").alias("request_id_b"),
-        o_from.alias("overlap_from"),
-        o_to.alias("overlap_to"),
+        F.least(F.col("a.request_id"), F.col("b.request_id")).alias("request_id_a"),
+        F.greatest(F.col("a.request_id"), F.col("b.request_id")).alias("request_id_b"),
+        b_from.alias("overlap_from"),
+        F.least(F.col("a.date_to"), F.col("b.date_to")).alias("overlap_to"),
     )

@@ -197,3 +197,34 @@ def test_record_key_profile_types(spark):
         "a": (2, 0, "float,integer"), "b": (2, 0, "float"), "c": (1, 0, "string"), "d": (1, 1, ""),
         "e": (1, 0, "boolean"), "f": (1, 0, "object"), "h": (1, 0, "array"),
     }
+
+
+@pytest.mark.parametrize("bucket_days", [1, 3, 16, 400])
+def test_overlapping_windows_match_all_pairs(spark, bucket_days):
+    import random
+    from datetime import date, timedelta
+
+    rnd = random.Random(11)
+    reqs = []
+    for request_id in range(1, 61):
+        start = date(2025, 1, 1) + timedelta(days=rnd.randint(0, 60))
+        # Some windows share a start day, some only touch, one in ten is reversed (empty).
+        length = rnd.choice([0, 0, 1, 5, 20, 45]) if rnd.random() > 0.1 else -3
+        reqs.append((request_id, rnd.choice([1, 2]), rnd.choice(["AAPL", "MSFT"]), start, start + timedelta(days=length)))
+    rows = [
+        (i, run, rid, sym, lo, hi, 0, 10, 1, 200, datetime(2025, 3, 1), "{}")
+        for i, (rid, run, sym, lo, hi) in enumerate(reqs)
+    ]
+    pages = spark.createDataFrame(rows, "page_id bigint, run_id bigint, request_id bigint, symbol string, date_from date, "
+                                  "date_to date, page_offset bigint, page_limit int, attempt int, status int, "
+                                  "fetched_at timestamp, body string")
+    expected = set()
+    for x in reqs:
+        for y in reqs:
+            if x[0] < y[0] and x[1] == y[1] and x[2] == y[2] and x[3] <= x[4] and y[3] <= y[4]:
+                lo, hi = max(x[3], y[3]), min(x[4], y[4])
+                if lo <= hi:
+                    expected.add((x[1], x[2], x[0], y[0], lo, hi))
+    got = [tuple(r) for r in fetch.overlapping_windows(pages, bucket_days=bucket_days).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == expected and expected
