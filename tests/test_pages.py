@@ -22,6 +22,18 @@ def test_extra_fields_are_dropped_and_numbers_widen(spark):
     assert rows[0]["date"] == rows[1]["date"] == datetime(2025, 1, 3)
 
 
+def test_null_and_empty_arrays_give_no_rows_but_null_elements_stay(spark):
+    rows = [
+        page(1, 1, 0, 10, '{"data": [null, {"date": "2025-01-02", "symbol": "AAPL", "close": 1}]}'),
+        page(2, 2, 0, 10, '{"data": []}'),
+        page(3, 3, 0, 10, '{"data": null}'),
+    ]
+    got = sorted(
+        (r["page_id"], r["position"], r["symbol"]) for r in P.records_of(pages_df(spark, rows), keep=("page_id",)).collect()
+    )
+    assert got == [(1, 0, None), (1, 1, "AAPL")]
+
+
 def test_gate_reasons(spark):
     rows = [
         page(1, 10, 0, 100, body([record("2025-01-03")]), status=429),
