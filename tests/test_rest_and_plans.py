@@ -7,7 +7,6 @@ import os
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from closingbell.operators import transforms
 from closingbell.operators.suite import eod_suite, validate
