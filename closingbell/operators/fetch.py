@@ -55,11 +55,16 @@ def chain_positions(pages: DataFrame) -> DataFrame:
 
 
 def paged_replay(pages: DataFrame) -> DataFrame:
-    """Records a paging client reaches: all of each reached good page (the last one may be short)."""
-    chain = chain_positions(pages)
-    taken = chain.where(F.col("reached") & F.col("good")).select("page_id", "request_id", "page_offset")
-    recs = records_of(pages, keep=("page_id",), good_only=True)
-    return recs.join(taken, on="page_id", how="inner").select(
+    """Records a paging client reaches: all of each reached good page (the last one may be short).
+
+    The chain already judged every page, so the bodies are first cut down to
+    the reached good pages by a semi-join on page_id and only those are
+    decoded; the gate is not evaluated a second time.
+    """
+    taken = chain_positions(pages).where(F.col("reached") & F.col("good")).select("page_id")
+    bodies = pages.join(taken, on="page_id", how="left_semi")
+    recs = records_of(bodies, keep=("request_id", "page_offset"), good_only=False)
+    return recs.select(
         "request_id", "page_offset", "position", parse_instant(F.col("date")).alias("date"),
         "symbol", "open", "high", "low", "close", "volume", "adj_close",
     )
