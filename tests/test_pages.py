@@ -240,3 +240,11 @@ def test_overlapping_windows_match_all_pairs(spark, bucket_days):
     got = [tuple(r) for r in fetch.overlapping_windows(pages, bucket_days=bucket_days).collect()]
     assert len(got) == len(set(got))
     assert set(got) == expected and expected
+
+
+def test_spread_widens_only_a_narrow_scan(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 100, numPartitions=1)
+    assert P.spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(0, 100, numPartitions=max(1, cores // 2 + 1))
+    assert P.spread(wide) is wide
