@@ -7,13 +7,23 @@ from pyspark.sql import functions as F
 
 from closingbell.session import run_dir
 
-from . import mixing, packing, sketch, wavelet
+from . import bagminhash, mixing, packing, quality, sketch, wavelet
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score of each document, learnt from two thirds of the labelled ones."""
+    documents = _table(spark, base_dir, "documents").select("doc_id", "text", "n_chars")
+    model = quality.fit_quality(documents, _table(spark, base_dir, "labels"))
+    score = F.col("quality_score")
+    return quality.with_quality(documents, model).select(
+        "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, one row a piece."""
     pieces = packing.pack(_table(spark, base_dir, "documents"))
@@ -39,3 +49,8 @@ def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of each document and of its text with a replaced last quarter."""
     return sketch.fingerprints(sketch.edited_neighbours(_table(spark, base_dir, "documents")))
+
+
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return bagminhash.near_duplicates(_table(spark, base_dir, "documents"))

@@ -74,11 +74,23 @@ class Words:
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of each run of ``size`` words inside one text."""
+        if not len(self.hash):
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         last = np.repeat(self.bounds[1:], self.counts)
         at = np.flatnonzero(np.arange(len(self.hash)) + size <= last)
         return at, run_hashes(self.hash, at, at + size)
 
 
+def shingle_counts(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, hash and number of each distinct shingle; a text of fewer words is one shingle."""
+    at, hashes = words.shingles(size)
+    short = np.flatnonzero((words.counts > 0) & (words.counts < size))
+    whole = run_hashes(words.hash, words.bounds[short], words.bounds[short + 1]) if len(short) else np.zeros(0, np.uint64)
+    row = np.concatenate((words.row[at], short)).astype(np.uint64)
+    keys, counts = np.unique(row << np.uint64(40) | np.concatenate((hashes, whole)) >> np.uint64(24), return_counts=True)
+    return (keys >> np.uint64(40)).astype(np.int64), keys & np.uint64((1 << 40) - 1), counts
+
+
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes and offsets of a string array; null texts are empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -112,10 +124,10 @@ def runs(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> tuple[np.
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
-def word_slices(texts: pa.Array) -> Iterator[Words]:
+def word_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[Words]:
     """The words of a batch of texts, in slices of bounded size."""
     everything, offsets = text_buffers(texts)
-    for a, b in slices(offsets):
+    for a, b in slices(offsets, most):
         data, own = everything[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
         start, end = runs(data, own, _SEPARATOR)
         yield Words(a, data, own, start, end, run_hashes(_BYTE[data], start, end), np.searchsorted(start, own))
