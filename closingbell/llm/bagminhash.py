@@ -18,16 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .classes import components
-from .storage import saved
+from .storage import rows_of, saved
 from .texts import mixed, shingle_counts, word_slices
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 20, 5
+#: Of 128 components each band takes 8: texts that are 0.8 alike share a band with a
+#: probability over 0.99, those 0.3 alike with one below 0.01.
+COMPONENTS, BANDS, BAND_ROWS = 128, 48, 8
+_BAND_COMPONENTS = np.stack([np.random.default_rng(b).permutation(COMPONENTS)[:BAND_ROWS] for b in range(BANDS)])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts: int, size: int = BANDS * BAND_ROWS) -> np.ndarray:
+def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts: int, size: int = COMPONENTS) -> np.ndarray:
     """Earliest point time of each component for each text; infinite where a text has no shingle."""
     times = np.full(texts * size, np.inf)
     levels = np.ceil(np.log2(count)).astype(np.int64) + 1
@@ -58,9 +61,9 @@ def band_keys(documents: DataFrame) -> DataFrame:
         factors = mixed(np.arange(1, BAND_ROWS + 1, dtype=np.uint64))
         for batch in batches:
             out = []
-            for words in word_slices(batch["text"], 1 << 22):
+            for words in word_slices(batch["text"], 1 << 21):
                 text, shingle, count = shingle_counts(words, SHINGLE)
-                times = signatures(text, shingle, count, words.rows).view(np.uint64).reshape(-1, BANDS, BAND_ROWS)
+                times = signatures(text, shingle, count, words.rows).view(np.uint64)[:, _BAND_COMPONENTS]
                 bands = mixed((times * factors).sum(2) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
                 out += [b if n else [] for b, n in zip(bands, words.counts)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["digest"], pa.array(out, pa.list_(pa.int64()))], ["doc_id", "digest", "keys"])
@@ -88,7 +91,7 @@ def overlaps(a: pa.Array, b: pa.Array) -> np.ndarray:
 def similar(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
     """The pairs ``a, b`` of document ids whose texts are at least ``least`` alike."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = saved(documents.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi"), "texts")
+    texts = rows_of(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), ids, "doc_id")
     first, second = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,30 +101,46 @@ def similar(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
                 alike = pa.array(overlaps(some["text_a"], some["text_b"]) >= least)
                 yield some.select(["a", "b"]).filter(alike)
 
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
+    return saved(pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"), "similar")
 
 
 def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id`` for every row: documents linked by a chain of near copies share their smallest id.
 
-    Equal texts are one class from the start, and only their first document is compared.  In
-    a band, all documents are compared with the first one; those unlike it are then compared
-    with all the others, so no link is lost and a large group of copies costs one comparison
-    each.  Null texts count as empty; empty texts are equal.  Rows without an id have no class.
+    Equal texts are one class from the start, and only their first document is compared.
+    Documents of a band are compared with its first one, then those still apart with one
+    drawn by hash (another in each band), and at last all that are still in different classes
+    with each other: a large group of copies costs a few comparisons each, and no link that
+    would join two classes is lost.  Null texts count as empty; empty texts are equal.  Rows
+    without an id have no class.
     """
     keyed = saved(band_keys(documents.where("doc_id is not null")), "bands")
     firsts = keyed.groupBy("digest").agg(F.min(F.struct("doc_id", "keys")).alias("first")).select("digest", "first.*")
-    members = saved(firsts.select("doc_id", F.explode("keys").alias("key")), "members")
-    heads = members.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    shared = saved(members.join(heads, "key"), "shared")
-    pairs = shared.where("doc_id > head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    linked = saved(similar(pairs, documents, least), "similar")
-    unlike = shared.where("n > 2 and doc_id > head").join(linked.toDF("head", "doc_id"), ["head", "doc_id"], "left_anti")
-    others = shared.where("n > 2 and doc_id > head").select("key", F.col("doc_id").alias("other"))
-    rest = unlike.join(others, "key").where("doc_id != other")
-    rest = saved(rest.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct(), "pairs")
-    links = linked.union(similar(rest, documents, least))
+    keys = firsts.select("doc_id", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
+    members = saved(keys.join(shared, "key").select("key", "doc_id", "head"), "members")
+    pairs = members.where("doc_id > head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
+    links = similar(saved(pairs, "pairs"), documents, least)
+    for compare in (_with_drawn, _all_apart):
+        classes = components(links)
+        now = members.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        now = now.select("key", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+        mixed_keys = now.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
+        apart = saved(now.join(mixed_keys.select("key"), "key"), "apart")
+        pairs = compare(apart).select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+        links = links.union(similar(saved(pairs, "pairs"), documents, least))
     classes = components(links).withColumnRenamed("id", "_first")
     of_text = firsts.select("digest", F.col("doc_id").alias("_first")).join(classes, "_first", "left")
     of_text = of_text.select("digest", F.coalesce("class_id", "_first").alias("class_id"))
     return keyed.select("doc_id", "digest").join(of_text, "digest").select("doc_id", "class_id")
+
+
+def _with_drawn(apart: DataFrame) -> DataFrame:
+    """Each document with one of its band in another class, drawn by hash."""
+    drawn = apart.groupBy("key").agg(F.min_by(F.struct(F.col("doc_id").alias("other"), F.col("class_id").alias("of")), F.xxhash64("doc_id", "key")).alias("head"))
+    return apart.join(drawn.select("key", "head.*"), "key").where("class_id != of")
+
+
+def _all_apart(apart: DataFrame) -> DataFrame:
+    """Every two documents of a band that are in different classes."""
+    return apart.join(apart.toDF("key", "other", "of"), "key").where("class_id < of")

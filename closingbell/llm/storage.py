@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +26,33 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+FILTER_BITS = 1 << 26
+
+
+def rows_of(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` (a long) is in ``ids``, written once; ``ids`` has the column ``key``.
+
+    A bit filter of fixed size (8 MB) drops most other rows before anything is shuffled; the
+    exact join follows, so the filter only ever saves work.
+    """
+    places = F.explode(F.transform(F.lit([1, 2, 3]), lambda seed: F.shiftrightunsigned(F.xxhash64(key, seed), 38)))
+    words = ids.select(places.alias("at")).groupBy(F.shiftright("at", 6).alias("word"))
+    set_bits = words.agg(F.bit_or(F.expr("shiftleft(1L, int(at & 63))")).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[set_bits["word"].to_numpy()] = set_bits["bits"].to_numpy()
+    shared, names = df.sparkSession.sparkContext.broadcast(bits), df.columns
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.stack([batch[f"_at{i}"].to_numpy() for i in (1, 2, 3)])
+            found = (shared.value[at >> 6] >> (at & 63) & 1).all(0)
+            if found.any():
+                yield batch.select(names).filter(pc.fill_null(pa.array(found), False))
+
+    hashed = df.where(F.col(key).isNotNull()).select("*", *[F.shiftrightunsigned(F.xxhash64(key, F.lit(i)), 38).alias(f"_at{i}") for i in (1, 2, 3)])
+    return saved(hashed.mapInArrow(likely, df.schema).join(ids.distinct(), key, "left_semi"), "rows")
+
+
 def with_running_total(df: DataFrame, part: str, amount: str, total: str) -> DataFrame:
     """Add the sum of ``amount`` over all rows of smaller ``part``.
 
