@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .classes import components
-from .storage import rows_of, saved
+from .storage import saved, with_texts
 from .texts import mixed, shingle_counts, word_slices
 
 SHINGLE = 5
@@ -90,9 +90,6 @@ def overlaps(a: pa.Array, b: pa.Array) -> np.ndarray:
 
 def similar(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
     """The pairs ``a, b`` of document ids whose texts are at least ``least`` alike."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = rows_of(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), ids, "doc_id")
-    first, second = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +98,7 @@ def similar(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
                 alike = pa.array(overlaps(some["text_a"], some["text_b"]) >= least)
                 yield some.select(["a", "b"]).filter(alike)
 
-    return saved(pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"), "similar")
+    return saved(with_texts(pairs, documents).select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"), "similar")
 
 
 def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:

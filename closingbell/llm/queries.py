@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closingbell.session import run_dir
 
-from . import bagminhash, mixing, packing, quality, sketch, wavelet
+from . import bagminhash, mixing, packing, quality, repeats, sketch, suffixes, wavelet
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,14 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return bagminhash.near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document without the 50-word windows that an earlier document has."""
+    kept = repeats.without_repeats(_table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def passages_in_common(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 or more words that documents share."""
+    return suffixes.shared_passages(_table(spark, base_dir, "documents"))

@@ -53,6 +53,13 @@ def rows_of(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return saved(hashed.mapInArrow(likely, df.schema).join(ids.distinct(), key, "left_semi"), "rows")
 
 
+def with_texts(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add ``text_a`` and ``text_b``, the texts of the documents ``a`` and ``b``, to ``pairs``."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = rows_of(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), ids, "doc_id")
+    return pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+
+
 def with_running_total(df: DataFrame, part: str, amount: str, total: str) -> DataFrame:
     """Add the sum of ``amount`` over all rows of smaller ``part``.
 

@@ -158,3 +158,22 @@ def byte_shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.
     start = np.arange(bounds[-1]) + np.repeat(offsets[:-1] - bounds[:-1], counts)
     end = np.minimum(start + size, np.repeat(offsets[1:], counts))
     return run_hashes(_BYTE[data], start, end), bounds
+
+
+def anchor_runs(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of windows with the same anchor: the anchor's word, the first window's word, the number of windows.
+
+    The anchor of ``window`` words is where their smallest hash of ``gram`` consecutive words
+    lies, so equal windows have equal anchors, wherever they stand.
+    """
+    at, hashes = words.shingles(gram)
+    span = window - gram + 1
+    none = np.zeros(0, np.int64)
+    if len(at) < span:
+        return none, none, none
+    low = np.uint64((1 << 28) - 1)
+    smallest = window_minimum(hashes & ~low | np.arange(len(at), dtype=np.uint64), span)
+    whole = np.flatnonzero(at[span - 1 :] - at[: len(smallest)] == span - 1)
+    anchor, start = at[(smallest[whole] & low).astype(np.int64)], at[whole]
+    first = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1)))) if len(whole) else none
+    return anchor[first], start[first], np.diff(np.append(first, len(whole)))
