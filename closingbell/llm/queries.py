@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closingbell.session import run_dir
 
-from . import bagminhash, mixing, packing, quality, repeats, sketch, suffixes, wavelet
+from . import bagminhash, mixing, neighbours, packing, quality, repeats, sketch, suffixes, wavelet
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,9 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def passages_in_common(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 50 or more words that documents share."""
     return suffixes.shared_passages(_table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))

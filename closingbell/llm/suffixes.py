@@ -84,14 +84,15 @@ def _matches(a: np.ndarray, b: np.ndarray, seeds: list[dict], least: int) -> lis
 def shared_passages(documents: DataFrame, least: int = LEAST, gram: int = GRAM) -> DataFrame:
     """Passages of ``least`` or more words that two documents share: place and length in the later, place in the earlier.
 
-    Each document is matched with its neighbours in suffix order, not with every other one, so
-    a passage in n documents gives about n rows that link them all.  A passage is found
+    Each document is matched with its neighbours in suffix order and the first document, not
+    with every other one, so a passage in n documents gives at most about 2 n rows.  A passage is found
     wherever it stands; null, empty and shorter texts have none; rows without an id take no part.
     """
     given = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = saved(suffixes(given, least, gram), "suffixes")
-    heads = found.groupBy("head").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("head")
-    repeated = rows_of(found, heads, "head")
+    heads = found.groupBy("head").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("high")).where("first.doc_id < high")
+    heads = saved(heads.select("head", F.col("first.doc_id").alias("b"), F.col("first.at").alias("at_b")), "heads")
+    repeated = rows_of(found, heads.select("head"), "head")
     ordered = repeated.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
     pairs = saved(neighbours(ordered), "neighbours")
     # The suffix before each partition's first one: the largest smaller one that starts alike.
@@ -99,6 +100,9 @@ def shared_passages(documents: DataFrame, least: int = LEAST, gram: int = GRAM)
     others = repeated.withColumnsRenamed({"doc_id": "b", "at": "at_b"}).join(F.broadcast(edges), "head").where("a != b")
     edges = others.groupBy("head", "a", "at_a").agg(F.max(F.struct("b", "at_b")).alias("other")).select("a", "at_a", "other.*")
     seeds = pairs.where("b is not null").select("a", "at_a", "b", "at_b").union(edges)
+    # And the first document that starts alike, for neighbours that part too soon.
+    firsts = repeated.withColumnsRenamed({"doc_id": "a", "at": "at_a"}).join(heads, "head").where("a != b")
+    seeds = seeds.union(firsts.select("a", "at_a", "b", "at_b"))
     later = F.col("a") > F.col("b")
     seeds = seeds.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"),
