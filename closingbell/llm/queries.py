@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closingbell.session import run_dir
 
-from . import bagminhash, mixing, neighbours, packing, quality, repeats, sketch, suffixes, wavelet
+from . import bagminhash, lines, mixing, neighbours, packing, quality, repeats, sketch, suffixes, wavelet
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth one."""
     vectors = _table(spark, base_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document without the lines that resemble an earlier line, and how many those were."""
+    return lines.without_repeated_lines(_table(spark, base_dir, "documents").select("doc_id", "text"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import rows_of, saved
+from .storage import join_few, rows_of, saved
 from .texts import anchor_runs, run_hashes, word_slices
 
 WINDOW, GRAM = 50, 25
@@ -108,4 +108,4 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "text"])
 
     given = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return given.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    return join_few(given, saved(spans, "spans"), "doc_id").mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")

@@ -7,7 +7,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,12 +28,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 FILTER_BITS = 1 << 26
 
 
-def rows_of(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The rows of ``df`` whose ``key`` (a long) is in ``ids``, written once; ``ids`` has the column ``key``.
-
-    A bit filter of fixed size (8 MB) drops most other rows before anything is shuffled; the
-    exact join follows, so the filter only ever saves work.
-    """
+def _sifted(df: DataFrame, ids: DataFrame, key: str, keep: tuple[bool, ...]) -> list[DataFrame]:
+    """Rows of ``df`` that may match ``ids`` (True) or surely don't (False), by a bit filter of fixed size (8 MB)."""
     places = F.explode(F.transform(F.lit([1, 2, 3]), lambda seed: F.shiftrightunsigned(F.xxhash64(key, seed), 38)))
     words = ids.select(places.alias("at")).groupBy(F.shiftright("at", 6).alias("word"))
     set_bits = words.agg(F.bit_or(F.expr("shiftleft(1L, int(at & 63))")).alias("bits")).toArrow()
@@ -42,15 +37,33 @@ def rows_of(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     bits[set_bits["word"].to_numpy()] = set_bits["bits"].to_numpy()
     shared, names = df.sparkSession.sparkContext.broadcast(bits), df.columns
 
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sift(batches: Iterator[pa.RecordBatch], wanted: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = np.stack([batch[f"_at{i}"].to_numpy() for i in (1, 2, 3)])
-            found = (shared.value[at >> 6] >> (at & 63) & 1).all(0)
+            found = (shared.value[at >> 6] >> (at & 63) & 1).all(0) == wanted
             if found.any():
-                yield batch.select(names).filter(pc.fill_null(pa.array(found), False))
+                yield batch.select(names).filter(pa.array(found))
+
+    hashed = df.select("*", *[F.shiftrightunsigned(F.xxhash64(key, F.lit(i)), 38).alias(f"_at{i}") for i in (1, 2, 3)])
+    return [hashed.mapInArrow(lambda batches, w=wanted: sift(batches, w), df.schema) for wanted in keep]
+
+
+def rows_of(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` (a long) is in ``ids``, written once; ``ids`` has the column ``key``.
+
+    Most other rows are dropped before anything is shuffled; the exact join follows, so the
+    filter only ever saves work.
+    """
+    (likely,) = _sifted(df, ids, key, (True,))
+    return saved(likely.join(ids.distinct(), key, "left_semi"), "rows")
+
 
-    hashed = df.where(F.col(key).isNotNull()).select("*", *[F.shiftrightunsigned(F.xxhash64(key, F.lit(i)), 38).alias(f"_at{i}") for i in (1, 2, 3)])
-    return saved(hashed.mapInArrow(likely, df.schema).join(ids.distinct(), key, "left_semi"), "rows")
+def join_few(df: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Left join of ``few``, one row a key, that shuffles only the rows of ``df`` that may have a match."""
+    likely, rest = _sifted(df, few.select(key), key, (True, False))
+    added = [F.lit(None).cast(f.dataType).alias(f.name) for f in few.schema if f.name != key]
+    names = [*df.columns, *[c for c in few.columns if c != key]]
+    return likely.join(few, key, "left").select(names).union(rest.select("*", *added))
 
 
 def with_texts(pairs: DataFrame, documents: DataFrame) -> DataFrame:
