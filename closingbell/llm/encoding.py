@@ -16,8 +16,17 @@ import numpy as np
 #: The characters with the Unicode property White_Space.
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 MARK = "\x01"
-#: Words a task remembers before it starts anew: about 200 MB.
-MOST_WORDS = 1_000_000
+#: Words a Python process remembers, the first it meets: about 60 MB.  Others are encoded for each batch.
+MOST_WORDS = 250_000
+
+
+class _Known(dict):
+    """Ids by word; ``others`` are those of the current batch."""
+
+    others: dict[str, bytes]
+
+    def __missing__(self, word: str) -> bytes:
+        return self.others[word]
 
 
 class WordEncoder:
@@ -34,33 +43,35 @@ class WordEncoder:
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.odd = re.compile("|".join(map(re.escape, [*special, MARK]))).search
         self.mark = self._whole(f" {MARK}")
-        self.known: dict[str, bytes] = {}
+        self.known = _Known()
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _learn(self, words: list[str]) -> None:
+    def _ids_of(self, words: list[str]) -> dict[str, bytes]:
         """Encode new words: one by one, or where it is faster, many in one text with marks between them."""
         joined = [] if self.drops_space or len(self.mark) != 1 else [w for w in words if w[0] == " " and len(w) > 1]
         alone = words if not joined else [w for w in words if w[0] != " " or len(w) == 1]
-        for w, e in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
-            self.known[w] = np.array(e.ids, "<u4").tobytes()
+        encoded = self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)
+        found = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(alone, encoded)}
         groups = [joined[at : at + 64] for at in range(0, len(joined), 64)]
         texts = [f" {MARK}".join([*g, ""]) for g in groups]
         for g, e in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(e.ids, "<u4")
             raw, at = ids.tobytes(), 0
             for w, end in zip(g, (4 * np.flatnonzero(ids == self.mark[0])).tolist(), strict=True):
-                self.known[w] = raw[at:end]
+                found[w] = raw[at:end]
                 at = end + 4
+        return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
         plain = [t and not self.odd(t) for t in texts]
         words = [self.split(t) if p else [] for t, p in zip(texts, plain)]
-        if len(self.known) > MOST_WORDS:
-            self.known.clear()
-        self._learn(list(set().union(*words) - self.known.keys()))
+        new = self._ids_of(list(set().union(*words) - self.known.keys()))
+        if len(self.known) < MOST_WORDS:
+            self.known.update(new)
+        self.known.others = new
         get = self.known.__getitem__
         return [b"".join(map(get, w)) if p else self._whole(t or "").tobytes() for t, p, w in zip(texts, plain, words)]
 

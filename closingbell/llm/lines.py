@@ -24,8 +24,8 @@ CLASSES = 1 << 16
 MOST_SEEN = 1_000_000
 
 
-def word_classes(documents: DataFrame) -> np.ndarray:
-    """How many words of all texts fall in each hash class."""
+def class_ranks(documents: DataFrame) -> np.ndarray:
+    """The rank of each hash class by the number of words of all texts that fall in it, fewest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES, np.int64)
@@ -38,30 +38,30 @@ def word_classes(documents: DataFrame) -> np.ndarray:
     counts = documents.select(F.col("text").cast("string")).mapInArrow(count, "class int, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(CLASSES, np.int64)
     total[counts["class"].to_numpy()] = counts["n"].to_numpy()
-    return total
+    return np.argsort(np.argsort(total, kind="stable"), kind="stable").astype(np.uint32)
 
 
-def word_sets(words: Words, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text of each line that isn't empty, the bounds of its distinct words, and these words, rarest first."""
+def word_sets(words: Words, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text of each line that isn't empty, the bounds of its distinct words, and these words, rarest first.
+
+    A word is a 32-bit number that starts with the rank of its class.
+    """
     start, _ = line_runs(words)
-    text = np.searchsorted(words.offsets, start, "right") - 1
     line = np.searchsorted(start, words.start, "right") - 1
-    token = words.hash >> np.uint64(32)
-    rare = rarity[(token >> np.uint64(16)).astype(np.int64)].astype(np.uint64)
-    order = np.lexsort((rare << np.uint64(32) | token, line))
-    line, token = line[order], token[order]
-    new = np.ones(len(line), bool)
-    new[1:] = (line[1:] != line[:-1]) | (token[1:] != token[:-1])
-    return text, np.searchsorted(line[new], np.arange(len(start) + 1)), token[new].astype(np.uint32)
+    rank = ranks[(words.hash >> np.uint64(48)).astype(np.int64)].astype(np.uint64)
+    low = words.hash >> np.uint64(32) & np.uint64(0xFFFF)
+    keys = np.sort(line.astype(np.uint64) << np.uint64(32) | rank << np.uint64(16) | low)
+    keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
+    bounds = np.searchsorted(keys, np.arange(len(start) + 1, dtype=np.uint64) << np.uint64(32))
+    return np.searchsorted(words.offsets, start, "right") - 1, bounds, keys.astype(np.uint32)
 
 
-def line_sets(documents: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
+def line_sets(documents: DataFrame, ranks: np.ndarray, least: float) -> DataFrame:
     """A row for each line with words: its place, a hash of its set of words, and how the set is found.
 
     ``quick`` holds three MinHashes, ``prefix`` the words of which a set that is alike has at
     least one.  Both are null where the task has met the set before.
     """
-    ranks = np.argsort(np.argsort(rarity, kind="stable"), kind="stable").astype(np.uint32)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -109,16 +109,15 @@ def _may_match(least: float) -> Column:
     return (F.col("x.words") != F.col("y.words")) & (F.least(n, m) >= least * F.greatest(n, m) - 1e-9) & ((n + m - differ) / 2 >= least / (1 + least) * (n + m) - 1e-9)
 
 
-def alike(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
+def alike(pairs: DataFrame, documents: DataFrame, ranks: np.ndarray, least: float) -> DataFrame:
     """The pairs of sets ``a, b`` (from documents ``doc_a, doc_b``) that are alike, compared word by word."""
     pairs = saved(pairs.groupBy("a", "b").agg(F.min("doc_a").alias("doc_a"), F.min("doc_b").alias("doc_b")), "pairs")
     wanted = saved(pairs.selectExpr("doc_a doc_id", "a words").union(pairs.select("doc_b", "b")).distinct(), "wanted")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none = np.zeros(CLASSES, np.uint32)
         for batch in batches:
             for words in word_slices(batch["text"]):
-                text, bounds, held = word_sets(words, none)
+                text, bounds, held = word_sets(words, ranks)
                 use = np.flatnonzero(np.diff(bounds))
                 if len(use):
                     whole = mixed(np.add.reduceat(mixed(held.astype(np.uint64) + np.uint64(1)), bounds[:-1][use])).view(np.int64)
@@ -134,8 +133,9 @@ def alike(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
 
 def repeated_lines(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id, line`` of each line that an earlier one (by document, then place) equals or resembles."""
-    lines = saved(line_sets(documents, word_classes(documents), least), "lines")
-    firsts = lines.groupBy("words").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    ranks = class_ranks(documents)
+    lines = saved(line_sets(documents, ranks, least), "lines")
+    firsts = saved(lines.groupBy("words").agg(F.min(F.struct("doc_id", "line")).alias("first")), "firsts")
 
     def later(pairs: DataFrame) -> DataFrame:
         """The later set of each pair."""
@@ -149,7 +149,7 @@ def repeated_lines(documents: DataFrame, least: float = SIMILARITY) -> DataFrame
     leader = F.first("x").over(Window.partitionBy("key").orderBy("x.doc_id", "x.line"))
     pairs = found.withColumn("y", leader).where(_may_match(least))
     names = [F.col("x.words").alias("a"), F.col("y.words").alias("b"), F.col("x.doc_id").alias("doc_a"), F.col("y.doc_id").alias("doc_b")]
-    settled = saved(later(alike(pairs.select(names), documents, least)), "settled")
+    settled = saved(later(alike(pairs.select(names), documents, ranks, least)), "settled")
     # All others are compared with every earlier line that has one of the same rare words.
     open_ = fresh.join(settled.withColumn("settled", F.lit(True)), "words", "left")
     keyed = open_.select(F.struct(*fields).alias("x"), F.coalesce("settled", F.lit(False)).alias("settled"), F.posexplode("prefix").alias("at", "token"))
@@ -157,7 +157,7 @@ def repeated_lines(documents: DataFrame, least: float = SIMILARITY) -> DataFrame
     rest = F.least(F.col("x.n") - F.col("at"), F.col("y.n") - F.col("at_y")) >= least / (1 + least) * (F.col("x.n") + F.col("y.n")) - 1e-9
     earlier = (F.col("y.doc_id") < F.col("x.doc_id")) | (F.col("y.doc_id") == F.col("x.doc_id")) & (F.col("y.line") < F.col("x.line"))
     pairs = keyed.join(other, (F.col("token") == F.col("token_y")) & ~F.col("settled") & earlier & rest & _may_match(least))
-    removed = settled.union(later(alike(pairs.select(names), documents, least))).distinct().withColumn("removed", F.lit(True))
+    removed = settled.union(later(alike(pairs.select(names), documents, ranks, least))).distinct().withColumn("removed", F.lit(True))
     judged = lines.select("doc_id", "line", "words").join(firsts.join(removed, "words", "left"), "words")
     return judged.where(F.col("removed") | (F.struct("doc_id", "line") > F.col("first"))).select("doc_id", "line")
 
