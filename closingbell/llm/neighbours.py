@@ -35,7 +35,7 @@ class Centroids:
     @classmethod
     def fit(cls, vectors: np.ndarray, lists: int) -> Centroids:
         """Halve the vectors along their direction of spread until there are ``lists`` parts; equal vectors stay together."""
-        random, parts = np.random.default_rng(3), [vectors] if len(vectors) else []
+        random, parts = np.random.default_rng(3), [vectors]
         while len(parts) < lists:
             halves = []
             for part in parts:
@@ -52,9 +52,9 @@ class Centroids:
             if len(halves) == len(parts):
                 break
             parts = halves
-        points = np.array([p.mean(0) for p in parts], np.float32).reshape(len(parts), -1)
+        points = np.array([p.mean(0) for p in parts], np.float32)
         near = [np.argsort(_squares(points[i : i + 1024], points), axis=1)[:, : DEGREE + 1] for i in range(0, len(points), 1024)]
-        return cls(points, np.concatenate(near) if near else np.zeros((0, 1), int))
+        return cls(points, np.concatenate(near))
 
     def nearest(self, vectors: np.ndarray, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and distances of the nearest centroids found from evenly spread starts, nearest first."""
@@ -113,9 +113,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """
     vectors, queries = usable(vectors), usable(queries)
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()["vector"]
-    centroids = Centroids.fit(_matrix(sample) if len(sample) else np.zeros((0, 1), np.float32), min(vectors.count() // LIST, SAMPLE // 8))
     if not len(sample):
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
+    centroids = Centroids.fit(_matrix(sample), min(vectors.count() // LIST, SAMPLE // 8))
     postings, asked = saved(posted(vectors, centroids, HOLD, HOLD_MOST), "postings"), saved(posted(queries, centroids, READ, BEAM), "asked")
     blocks = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     plan = saved(blocks(postings, "v_blocks").join(blocks(asked, "q_blocks"), "list"), "blocks")

@@ -8,7 +8,7 @@ the sum of squares, so a score takes time linear in the number of features.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,8 @@ from .texts import word_slices
 
 WORD_BUCKETS = 1 << 16
 BINS = 24
+#: Of a text's structure: shares of five kinds of characters, of distinct, commonest and repeated words, and two lengths.
+STATISTICS = 10
 RANK = 8
 #: Labelled documents the model is fitted on at most: those with the smallest hashed ids.
 SAMPLE = 8000
@@ -64,9 +66,10 @@ def features(texts: pa.Array, metadata: list[np.ndarray]) -> Iterator[tuple[np.n
 
 @dataclass
 class FactorisationMachine:
-    """``table`` has a row for each feature: its weight, then its vector."""
+    """``table`` has a row for each feature: its weight, then its vector; ``metadata`` names the numeric columns used."""
 
     table: np.ndarray
+    metadata: tuple[str, ...]
     bias: float = 0.0
 
     def parts(self, words: np.ndarray, bounds: np.ndarray, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -86,13 +89,12 @@ class FactorisationMachine:
         return 1 / (1 + np.exp(-np.clip(self.parts(words, bounds, bins)[0], -30, 30)))
 
     @classmethod
-    def fit(cls, rows: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = 12, rate: float = 0.02, decay: float = 1e-4) -> FactorisationMachine:
+    def fit(cls, rows: list[tuple[np.ndarray, np.ndarray, int]], metadata: tuple[str, ...], epochs: int = 12, rate: float = 0.02, decay: float = 1e-4) -> FactorisationMachine:
         """Logistic loss, Adam over small batches.  Without rows every score is 0.5."""
         random = np.random.default_rng(7)
-        width = len(rows[0][1]) if rows else 0
-        table = random.normal(0, 0.02 if rows else 0, (WORD_BUCKETS + BINS * width, 1 + RANK)).astype(np.float32)
+        table = random.normal(0, 0.02 if rows else 0, (WORD_BUCKETS + BINS * (STATISTICS + len(metadata)), 1 + RANK)).astype(np.float32)
         table[:, 0] = 0
-        model, mean, spread, step = cls(table), np.zeros_like(table), np.zeros_like(table), 0
+        model, mean, spread, step = cls(table, metadata), np.zeros_like(table), np.zeros_like(table), 0
         for _ in range(epochs if rows else 0):
             order = random.permutation(len(rows))
             for at in range(0, len(rows), 256):
@@ -118,11 +120,11 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def _numbers(batch: pa.RecordBatch, metadata: list[str]) -> list[np.ndarray]:
+def _numbers(batch: pa.RecordBatch, metadata: Iterable[str]) -> list[np.ndarray]:
     return [batch[m].cast(pa.float64()).fill_null(0).to_numpy(zero_copy_only=False) for m in metadata]
 
 
-def _inputs(documents: DataFrame, metadata: list[str]) -> list[Column]:
+def _inputs(documents: DataFrame, metadata: Iterable[str]) -> list[Column]:
     return [F.col("doc_id").cast("long"), F.col("text").cast("string"), *[F.col(m).cast("double") for m in metadata if m in documents.columns]]
 
 
@@ -130,7 +132,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, metadata: tuple[str, ..
     """Fit on at most ``sample`` labelled documents that aren't held out."""
     known = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").cast("int").alias("_label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).withColumnRenamed("doc_id", "_labelled")
-    meta = [m for m in metadata if m in documents.columns]
+    meta = tuple(m for m in metadata if m in documents.columns)
     rows = documents.select(*_inputs(documents, meta)).join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).drop("_labelled")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,19 +148,19 @@ def fit_quality(documents: DataFrame, labels: DataFrame, metadata: tuple[str, ..
     table = rows.mapInArrow(extract, "doc_id long, label int, words array<int>, bins array<int>").toArrow().sort_by("doc_id")
     words, bins = (table[c].combine_chunks() for c in ("words", "bins"))
     return FactorisationMachine.fit(
-        [(words[i].values.to_numpy(), bins[i].values.to_numpy(), y) for i, y in enumerate(table["label"].to_pylist())]
+        [(words[i].values.to_numpy(), bins[i].values.to_numpy(), y) for i, y in enumerate(table["label"].to_pylist())], meta
     )
 
 
-def with_quality(documents: DataFrame, model: FactorisationMachine, metadata: tuple[str, ...] = ("n_chars",)) -> DataFrame:
+def with_quality(documents: DataFrame, model: FactorisationMachine) -> DataFrame:
     """``documents`` with ``quality_score`` from 0 to 1, higher for better texts; null and empty texts are scored too."""
-    meta = [m for m in metadata if m in documents.columns]
     names = [c for c in documents.columns if c != "quality_score"]
-    given = documents.select(*names, *[F.col(m).cast("double").alias(f"_meta_{m}") for m in meta])
+    number = lambda m: F.col(m).cast("double") if m in documents.columns else F.lit(0.0)
+    given = documents.select(*names, *[number(m).alias(f"_meta_{m}") for m in model.metadata])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = _numbers(batch, [f"_meta_{m}" for m in meta])
+            numbers = _numbers(batch, [f"_meta_{m}" for m in model.metadata])
             scores = [model.score(*x) for x in features(batch["text"], numbers)]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(np.concatenate([*scores, np.zeros(0)]))], [*names, "quality_score"])
 
