@@ -16,13 +16,20 @@ from closingbell.schema import PRICE_FIELDS
 
 # A JSON object body starts with "{" after optional JSON white space.
 _OBJECT_START = r"^[ \t\r\n]*\{"
+# Bodies up to this size always fit in a VARIANT.
+MOST_BYTES = 1 << 26
 # Variant type names of JSON numbers.
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a VARIANT; NULL when it is empty or not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT; NULL when it is empty or not valid JSON.
+
+    A body too large for a VARIANT stops the job: taken for bad JSON, its records would be lost.
+    """
+    parsed = F.try_parse_json(body)
+    too_large = parsed.isNull() & (F.octet_length(body) > MOST_BYTES)
+    return F.when(too_large, F.raise_error(F.lit(f"a response body of over {MOST_BYTES} bytes can't be parsed"))).otherwise(parsed)
 
 
 def is_json_object(body: Column, env: Column) -> Column:
@@ -67,14 +74,14 @@ def gate_reason(status: Column, body: Column, env: Column) -> Column:
     """Why an attempt fails the gate, the first that applies; NULL for a good attempt.
 
     'status' (not 200), 'not_json' (empty, malformed or not an object),
-    'no_data' (no data array), 'bad_record' (a mistyped field or date text).
+    'no_data' (no data array), 'bad_record' (not an object, a mistyped field or date text).
     """
     arr = data_array(env)
     return (
         F.when(status != 200, F.lit("status"))
         .when(~is_json_object(body, env), F.lit("not_json"))
         .when(arr.isNull(), F.lit("no_data"))
-        .when(F.exists(F.transform(arr, checked_fields), lambda f: ~fields_are_well_typed(f)), F.lit("bad_record"))
+        .when(F.exists(F.transform(arr, checked_fields), lambda f: f.isNull() | ~fields_are_well_typed(f)), F.lit("bad_record"))
     )
 
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from datetime import date, datetime
+from decimal import Decimal
 from typing import ClassVar
 
 from pyspark.sql import Column
@@ -27,6 +29,21 @@ from closingbell.functions.missing import missing
 from closingbell.schema import type_name
 
 
+def _kind(kind: T.DataType) -> str:
+    """Types of the same kind can be compared."""
+    if isinstance(kind, T.NumericType):
+        return "number"
+    if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return "time"
+    return "string" if isinstance(kind, (T.StringType, T.CharType, T.VarcharType)) else kind.simpleString()
+
+
+def infer_type(value: object) -> T.DataType:
+    """The column type that holds a literal value."""
+    kinds = {bool: T.BooleanType, int: T.LongType, float: T.DoubleType, Decimal: T.DoubleType, str: T.StringType, datetime: T.TimestampType, date: T.DateType}
+    return kinds[type(value)]() if type(value) in kinds else T.NullType()
+
+
 @dataclass(frozen=True)
 class Check:
     """Base of all checks."""
@@ -46,6 +63,10 @@ class Check:
         names = set(schema.fieldNames())
         return [c for c in self.columns() if c not in names]
 
+    def incomparable(self, schema: T.StructType) -> bool:
+        """Whether the check would compare values of types that have no common order."""
+        return False
+
 
 @dataclass(frozen=True)
 class ColumnsMatchSet(Check):
@@ -118,6 +139,9 @@ class PairGreater(Check):
     def columns(self) -> tuple[str, ...]:
         return (self.column_a, self.column_b)
 
+    def incomparable(self, schema: T.StructType) -> bool:
+        return _kind(schema[self.column_a].dataType) != _kind(schema[self.column_b].dataType)
+
     def predicates(self, schema: T.StructType) -> tuple[Column, Column]:
         a, b = F.col(f"`{self.column_a}`"), F.col(f"`{self.column_b}`")
         ma = missing(a, schema[self.column_a].dataType)
@@ -138,6 +162,10 @@ class InSet(Check):
     def columns(self) -> tuple[str, ...]:
         return (self.column,)
 
+    def incomparable(self, schema: T.StructType) -> bool:
+        own = _kind(schema[self.column].dataType)
+        return any(_kind(infer_type(v)) != own for v in self.value_set if v is not None)
+
     def predicates(self, schema: T.StructType) -> tuple[Column, Column]:
         c = F.col(f"`{self.column}`")
         ignored = missing(c, schema[self.column].dataType)

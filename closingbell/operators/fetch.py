@@ -34,7 +34,7 @@ def chain_positions(pages: DataFrame) -> DataFrame:
     to the bodies if an executor is lost later.
     """
     checkpoint_root(pages.sparkSession)
-    s = page_summaries(counted_attempts(pages)).checkpoint(eager=True)
+    s = page_summaries(counted_attempts(pages), typed=False).checkpoint(eager=True)
     aligned = ((F.col("page_offset") % F.col("page_limit")) == 0) & (F.col("page_offset") >= 0)
     slot = F.floor(F.col("page_offset") / F.col("page_limit")).cast("bigint")
     full = F.col("good") & (F.col("n_records") == F.col("page_limit"))
@@ -99,7 +99,7 @@ def completed_pages(pages: DataFrame) -> DataFrame:
 
 def fetch_completeness(pages: DataFrame) -> DataFrame:
     """Per request: the total the API announced at offset 0 against the records actually received."""
-    s = page_summaries(counted_attempts(pages))
+    s = page_summaries(counted_attempts(pages), typed=False)
     per_request = s.groupBy("request_id").agg(
         F.first("symbol").alias("symbol"),
         F.max(F.when((F.col("page_offset") == 0) & F.col("good"), F.col("declared_total"))).alias("declared_total"),

@@ -142,7 +142,7 @@ def approx_duplicate_keys(df: DataFrame, keys: Sequence[str] = ("date", "symbol"
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(_key_hash(keys), rsd).cast("double").alias("keys_estimate"),
     )
-    return agg.select("rows", "keys_estimate", (F.lit(1.0) - F.col("keys_estimate") / F.col("rows")).alias("repeat_ratio"))
+    return agg.select("rows", "keys_estimate", (F.lit(1.0) - F.try_divide(F.col("keys_estimate"), F.col("rows"))).alias("repeat_ratio"))
 
 
 def heavy_hitters(df: DataFrame, column: str = "symbol", min_share: float = 0.01) -> DataFrame:

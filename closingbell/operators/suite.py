@@ -178,6 +178,9 @@ def validate(
             structs.append(_result_struct(cid, chk, F.lit(ok), observed=F.lit(observed)))
         elif chk.level == "table":
             structs.append(_result_struct(cid, chk, chk.success(n), observed=n.cast("string")))
+        elif chk.incomparable(schema):
+            types = ",".join(schema[c].dataType.simpleString() for c in chk.columns())
+            structs.append(_result_struct(cid, chk, F.lit(False), observed=F.lit("types that can't be compared: " + types)))
         elif chk.level == "row":
             ignored, unexpected = chk.predicates(schema)
             aggs.append(F.count_if(ignored).alias(f"__m{cid}"))

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from closingbell.operators import profiling, transforms
 from closingbell.operators.landing import duplicate_key_groups, merge_landed
 from closingbell.schema import DEFAULT_LIMIT, DEFAULT_OFFSET, DEFAULT_WINDOW, EOD_COLUMNS
-from closingbell.session import ensure_utc, run_dir
+from closingbell.session import prepare_session, run_dir
 from closingbell.sources.parquet import scan_parquet, write_parquet
 from closingbell.sources.tables import read_table, table_path
 
 
 def _bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_table(spark, base_dir, "eod_bars")
 
 
@@ -95,7 +95,7 @@ def legacy_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def legacy_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """eod_bars_legacy with its stored schema, every row and column, nothing cast."""
-    ensure_utc(spark)
+    prepare_session(spark)
     return scan_parquet(spark, table_path(base_dir, "eod_bars_legacy"))
 
 
@@ -129,7 +129,7 @@ def upsert_landed(spark: SparkSession, table: str, raw: DataFrame) -> DataFrame:
     shared checkpoint folder first, which cuts the lineage so the overwrite
     never reads what it is replacing.
     """
-    ensure_utc(spark)
+    prepare_session(spark)
     run_dir(spark, "merge")
     merged = merge_landed(scan_parquet(spark, table), raw).checkpoint()
     write_parquet(merged, table)
@@ -138,7 +138,7 @@ def upsert_landed(spark: SparkSession, table: str, raw: DataFrame) -> DataFrame:
 
 def merged_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """eod_bars with raw_eod upserted by (date, symbol), written back to a working copy of the dataset."""
-    ensure_utc(spark)
+    prepare_session(spark)
     copy = os.path.join(run_dir(spark, "eod_merge_landed"), "eod_bars")
     write_parquet(_bars(spark, base_dir), copy)
     return upsert_landed(spark, copy, read_table(spark, base_dir, "raw_eod"))

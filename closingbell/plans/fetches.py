@@ -11,14 +11,14 @@ from closingbell.functions.dates import calendar_day, parse_instant
 from closingbell.operators import fetch, transforms
 from closingbell.operators.suite import eod_suite, validate
 from closingbell.plans.ingest import ingest_pages
-from closingbell.session import ensure_utc, run_dir
+from closingbell.session import prepare_session, run_dir
 from closingbell.sources import pages as P
 from closingbell.sources.parquet import scan_parquet
 from closingbell.sources.tables import read_table
 
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_table(spark, base_dir, "api_pages")
 
 

@@ -82,19 +82,16 @@ def ingest_pages(pages: DataFrame, target: str) -> IngestStats:
     return stats
 
 
-def check_date_texts(raw: DataFrame) -> None:
-    """Fail before writing when any non-NULL date text is not an accepted ISO instant."""
-    bad = raw.where(F.col("date").isNotNull() & try_parse_instant(F.col("date")).isNull())
-    example = bad.select("date").limit(1).collect()
-    if example:
-        raise IngestError(f"unparseable date text: {example[0]['date']!r}")
-
-
-def ingest_records(raw: DataFrame, target: str) -> None:
-    """Normalize landed raw records (one row each, nothing filtered), sort and write them as Parquet."""
-    if "date" in raw.columns and dict(raw.dtypes)["date"] == "string":
-        check_date_texts(raw)
-    write_parquet(sort_date_symbol(normalize_eod(raw)), target)
+def ingest_records(raw: DataFrame, target: str, quarantine: str) -> None:
+    """Write landed raw records as the sorted, typed EOD table, and those with unreadable date text, unchanged, to ``quarantine``.
+
+    Each row goes to exactly one of the two; a NULL date is readable.
+    """
+    readable = F.lit(True)
+    if dict(raw.dtypes).get("date") == "string":
+        readable = F.col("date").isNull() | try_parse_instant(F.col("date")).isNotNull()
+    write_parquet(raw.where(~readable), quarantine)
+    write_parquet(sort_date_symbol(normalize_eod(raw.where(readable))), target)
 
 
 def quarantine_records(raw: DataFrame, accepted_target: str, rejected_target: str) -> None:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.operators import landing, profiling, transforms
 from closingbell.plans.ingest import ingest_records, quarantine_records
-from closingbell.session import ensure_utc, run_dir
+from closingbell.session import prepare_session, run_dir
 from closingbell.sources.parquet import scan_parquet
 from closingbell.sources.tables import read_table
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_table(spark, base_dir, "raw_eod")
 
 
@@ -59,12 +59,10 @@ def raw_date_formats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def raw_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Normalize raw_eod into the typed EOD table, write it and read it back in order.
-
-    Fails before writing when any date text is not an accepted ISO instant.
-    """
-    target = os.path.join(run_dir(spark, "eod_ingest_records"), "eod")
-    ingest_records(_raw(spark, base_dir), target)
+    """Write raw_eod as the typed EOD table, rows with unreadable dates to a quarantine, and read the table back in order."""
+    out = run_dir(spark, "eod_ingest_records")
+    target = os.path.join(out, "eod")
+    ingest_records(_raw(spark, base_dir), target, os.path.join(out, "quarantine"))
     return transforms.sort_date_symbol(scan_parquet(spark, target))
 
 

@@ -17,7 +17,7 @@ from closingbell.operators.suite import (
     unexpected_rows,
     validate,
 )
-from closingbell.session import ensure_utc
+from closingbell.session import prepare_session
 from closingbell.sources.parquet import scan_parquet
 from closingbell.sources.tables import read_table, table_path
 
@@ -56,7 +56,7 @@ class ValidationRun:
 
 def validate_dataset(spark: SparkSession, path: str, checks=None) -> ValidationRun:
     """Scan a stored dataset with its stored schema and run a suite (the EOD suite by default)."""
-    ensure_utc(spark)
+    prepare_session(spark)
     df = scan_parquet(spark, path)
     results = validate(df, checks if checks is not None else eod_suite())
     return ValidationRun(results, summarize(results), failed_checks(results))
@@ -85,13 +85,13 @@ def eod_failed_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def eod_failed_check_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Offending eod_bars rows of each failed row-level check, tagged by check_id."""
-    ensure_utc(spark)
+    prepare_session(spark)
     return unexpected_rows(read_table(spark, base_dir, "eod_bars"), eod_suite())
 
 
 def daily_batch_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 18 EOD checks per trading day of eod_bars; NULL dates form one batch."""
-    ensure_utc(spark)
+    prepare_session(spark)
     df = read_table(spark, base_dir, "eod_bars")
     return validate(df, eod_suite(), by={"batch_date": "date"})
 
@@ -104,7 +104,7 @@ def symbol_batch_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     holding most of the rows is combined map-side like any other; within a
     batch, compound_unique finds dates repeated for that symbol.
     """
-    ensure_utc(spark)
+    prepare_session(spark)
     df = read_table(spark, base_dir, "eod_bars")
     return validate(df, eod_suite(), by={"batch_symbol": "symbol"})
 
@@ -164,7 +164,7 @@ def suites_from_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from closingbell.operators.checks import check_from_spec
 
-    ensure_utc(spark)
+    prepare_session(spark)
     decl = read_table(spark, base_dir, "check_suites").select(
         "suite_name", "target_table", "check_id", "check_type", "kwargs"
     )

@@ -9,8 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC: EOD dates are UTC instants."""
+def prepare_session(spark: SparkSession) -> None:
+    """Pin the time zone to UTC, as EOD dates are UTC instants, and let JSON objects repeat a key (the last value counts)."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

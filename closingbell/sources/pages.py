@@ -90,9 +90,16 @@ def gate_failures(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_summaries(pages: DataFrame) -> DataFrame:
-    """Per attempt: keys, page_limit, gate reason, good flag, record count and announced total."""
-    g = with_gate(pages)
+def page_summaries(pages: DataFrame, typed: bool = True) -> DataFrame:
+    """Per attempt: keys, page_limit, gate reason, good flag, record count and announced total.
+
+    Without ``typed`` an attempt is good when it delivered a data array; its records aren't judged.
+    """
+    if typed:
+        g = with_gate(pages)
+    else:
+        delivered = has_data_array(F.col("status"), F.col("body"), F.col("__env"))
+        g = _parsed(pages).withColumn("reason", F.when(~F.coalesce(delivered, F.lit(False)), F.lit("no_data")))
     arr = data_array(F.col("__env"))
     request_info = [c for c in ("symbol", "date_from", "date_to") if c in pages.columns]
     return g.select(

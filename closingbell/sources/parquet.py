@@ -11,12 +11,8 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 
-def _nanosecond_columns(path: str) -> dict[str, bool]:
-    """Columns stored as nanosecond timestamps in one file footer: name -> zoned (has a time zone).
-
-    Only the footer of the first data file is read, on the driver.
-    """
-    import pyarrow as pa
+def _stored_schema(path: str):
+    """The Arrow schema in one file footer: that of the first data file, read on the driver."""
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
@@ -30,21 +26,16 @@ def _nanosecond_columns(path: str) -> dict[str, bool]:
         )
         root = files[0]
     with fs.open_input_file(root) as fh:
-        schema = pq.read_schema(fh)
-    out = {}
-    for field in schema:
-        if pa.types.is_timestamp(field.type) and field.type.unit == "ns":
-            out[field.name] = field.type.tz is not None
-    return out
+        return pq.read_schema(fh)
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Every row and column of a stored dataset with its stored types; nothing is cast.
 
     Spark cannot read nanosecond timestamps (what pandas writes by default).
-    Such files are read with ``spark.sql.legacy.parquet.nanosAsLong`` and each
-    nanosecond column is turned back into a timestamp, zoned or naive as the
-    footer says, truncated to microseconds.
+    Such files are read under a schema that has these columns as integers, and
+    each is turned back into a timestamp, zoned or naive as the footer says,
+    truncated to microseconds.
     """
     try:
         df = spark.read.parquet(path)
@@ -53,15 +44,19 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     except AnalysisException as err:
         if "PARQUET_TYPE_ILLEGAL" not in str(err) and "NANOS" not in str(err).upper():
             raise
-    nanos = _nanosecond_columns(path)
-    log.info("reading nanosecond timestamps of %s as longs: %s", path, sorted(nanos))
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    df = spark.read.parquet(path)
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import from_arrow_schema
+
+    stored = _stored_schema(path)
+    nanos = {f.name: f.type.tz is not None for f in stored if pa.types.is_timestamp(f.type) and f.type.unit == "ns"}
+    log.info("reading nanosecond timestamps of %s as integers: %s", path, sorted(nanos))
+    plain = pa.schema([pa.field(f.name, pa.int64() if f.name in nanos else f.type) for f in stored])
+    df = spark.read.schema(from_arrow_schema(plain)).parquet(path)
     cols = []
     for name in df.columns:
         c = F.col(f"`{name}`")
         if name in nanos:
-            ts = F.timestamp_micros(F.floor(c / 1000).cast("bigint"))
+            ts = F.timestamp_micros(F.expr(f"(`{name}` - pmod(`{name}`, 1000)) div 1000"))
             c = ts if nanos[name] else F.to_timestamp_ntz(F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
         cols.append(c.alias(name))
     return df.select(*cols)

@@ -2,7 +2,7 @@
 
 ``spark.read.format("eod_rest")`` plans one input partition per (symbol,
 date window) request.  Each task follows its request's pages from offset 0,
-advancing by the records received until a page comes back short, and yields
+advancing by the records received until all are there, and yields
 one row per page with its HTTP status and raw body.  Gating, decoding and
 normalizing then run as ordinary DataFrame expressions
 (``closingbell.sources.pages``), so the source itself stays a thin fetcher.
@@ -42,6 +42,7 @@ class Request:
     date_from: str
     date_to: str
     limit: int
+    offset: int = 0
 
 
 class RequestPartition(InputPartition):
@@ -129,13 +130,21 @@ class RecordedTransport:
         return self._pages[req.request_id].get(offset, (404, ""))
 
 
-def _records_in(body: str) -> int | None:
+def _received(body: str) -> tuple[int | None, int | None]:
+    """Records in a page (None without a data array) and the total that it announces, if any."""
     try:
         doc = json.loads(body)
     except ValueError:
-        return None
-    data = doc.get("data") if isinstance(doc, dict) else None
-    return len(data) if isinstance(data, list) else None
+        return None, None
+    if not isinstance(doc, dict) or not isinstance(doc.get("data"), list):
+        return None, None
+    paging = doc.get("pagination")
+    total = paging.get("total") if isinstance(paging, dict) else None
+    return len(doc["data"]), total if type(total) is int else None
+
+
+class FetchError(RuntimeError):
+    """A request could not be fetched to its end."""
 
 
 class EodRestReader(DataSourceReader):
@@ -147,7 +156,7 @@ class EodRestReader(DataSourceReader):
     def _requests(self) -> list[Request]:
         o = self.options
         if "requests" in o:
-            return [Request(int(r["request_id"]), r["symbol"], r["date_from"], r["date_to"], int(r["limit"])) for r in json.loads(o["requests"])]
+            return [Request(int(r["request_id"]), r["symbol"], r["date_from"], r["date_to"], int(r["limit"]), int(r.get("offset", 0))) for r in json.loads(o["requests"])]
         symbols = [s for s in o.get("symbols", "").split(",") if s]
         windows = split_windows(o["date_from"], o["date_to"], int(o.get("window_days", "366")))
         limit = int(o.get("limit", "1000"))
@@ -169,23 +178,30 @@ class EodRestReader(DataSourceReader):
         return HttpTransport(o.get("base_url", "https://api.marketdata.invalid/v2/eod"), o.get("api_key_env", "EOD_API_KEY"), float(o.get("timeout_seconds", "30")))
 
     def follow(self, transport, requests: list[Request]):
-        """The paging client: each request from offset 0, retrying 429/5xx, until a page is short or bad."""
+        """The paging client: each request from its offset, retrying 429/5xx, to the announced total or an empty page.
+
+        A server may send fewer records than asked for, so a short page doesn't end a request.
+        One that ends in a bad page raises ``FetchError``; with the option ``keep_failed`` that
+        page comes back as the request's last row instead.
+        """
         if hasattr(transport, "preload"):
             transport.preload(requests)
         for req in requests:
-            offset = 0
+            offset = req.offset
             while True:
                 for attempt in range(1, self.max_retries + 2):
                     status, body = transport.get(req, offset)
                     if status == 200 or status not in (0, 429, 500, 502, 503, 504) or attempt > self.max_retries:
                         break
                     time.sleep(self.backoff * attempt if self.options.get("transport") != "recorded" else 0)
+                n, total = _received(body) if status == 200 else (None, None)
+                if n is None and self.options.get("keep_failed", "false").lower() != "true":
+                    raise FetchError(f"request {req.request_id} ended at offset {offset} with status {status}")
                 yield (req.request_id, req.symbol, date.fromisoformat(req.date_from), date.fromisoformat(req.date_to),
                        offset, req.limit, attempt, status, body)
-                n = _records_in(body) if status == 200 else None
-                if n is None or n < req.limit:
+                offset += n or 0
+                if not n or total is not None and offset >= total:
                     break
-                offset += n
 
     def read(self, partition: RequestPartition):
         yield from self.follow(self._transport(), partition.requests)
@@ -233,7 +249,7 @@ def fetch_requests(requests: DataFrame, **options) -> DataFrame:
     """Fetch the pages of every row of a request table on the executors, one row per page as ``read_pages``.
 
     ``requests`` holds request_id, symbol, date_from, date_to (dates or ISO
-    text) and limit.  Its rows are hash-partitioned on request_id into
+    text), limit and, to go on with a stopped fetch, offset.  Its rows are hash-partitioned on request_id into
     ``max_partitions`` tasks (default: the cluster's cores; lower it to stay
     under the API's rate limit), and each task pages through its requests
     with the same client as the data source.  The request list never passes
@@ -251,6 +267,7 @@ def fetch_requests(requests: DataFrame, **options) -> DataFrame:
     reqs = requests.select(
         F.col("request_id").cast("bigint"), F.col("symbol").cast("string"), F.col("date_from").cast("string"),
         F.col("date_to").cast("string"), F.col("limit").cast("int"),
+        (F.col("offset") if "offset" in requests.columns else F.lit(0)).cast("bigint").alias("offset"),
     ).repartition(n, "request_id")
 
     def fetch(batches):
@@ -264,7 +281,7 @@ def fetch_requests(requests: DataFrame, **options) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(col, type=f.type) for col, f in zip(zip(*rows), schema)], schema=schema)
 
         for batch in batches:
-            todo = [Request(r["request_id"], r["symbol"], r["date_from"], r["date_to"], r["limit"]) for r in batch.to_pylist()]
+            todo = [Request(r["request_id"], r["symbol"], r["date_from"], r["date_to"], r["limit"], r["offset"]) for r in batch.to_pylist()]
             chunk = []
             for row in reader.follow(transport, todo):
                 chunk.append(row)
@@ -285,11 +302,11 @@ def recorded_rest_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     the client reached.
     """
     from closingbell.functions.dates import parse_instant
-    from closingbell.session import ensure_utc
+    from closingbell.session import prepare_session
     from closingbell.sources.pages import records_of
     from closingbell.sources.tables import table_path
 
-    ensure_utc(spark)
+    prepare_session(spark)
     path = table_path(base_dir, "api_pages")
     reqs = (
         spark.read.parquet(path)
@@ -297,7 +314,7 @@ def recorded_rest_scan(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.first("symbol").alias("symbol"), F.first("date_from").alias("date_from"),
              F.first("date_to").alias("date_to"), F.first("page_limit").alias("limit"))
     )
-    pages = fetch_requests(reqs, transport="recorded", recorded_path=path, max_retries="0")
+    pages = fetch_requests(reqs, transport="recorded", recorded_path=path, max_retries="0", keep_failed="true")
     recs = records_of(pages, keep=("request_id", "page_offset"), good_only=True)
     return recs.select(
         "request_id", "page_offset", "position", parse_instant(F.col("date")).alias("date"),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.session import ensure_utc, run_dir
+from closingbell.session import prepare_session, run_dir
 from closingbell.sources.tables import table_path
 from closingbell.streaming.runner import latest_by_epoch, read_epochs, read_stream, run_until_caught_up, write_epoch
 
@@ -34,7 +34,7 @@ def run_status_windows(spark: SparkSession, pages_path: str, work: str, max_file
     Updated counters of each micro-batch are appended to a change log by
     epoch; the final table is each counter's latest value.
     """
-    ensure_utc(spark)
+    prepare_session(spark)
     changes = os.path.join(work, "changes")
     counts = hourly_status_counts(read_stream(spark, pages_path, max_files_per_trigger))
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, e: write_epoch(df, changes, e))

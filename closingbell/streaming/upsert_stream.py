@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closingbell.operators.landing import KEY, LANDING_ORDER, landed_rows, rejected_rows
 from closingbell.schema import EOD_COLUMNS, PRICE_FIELDS
-from closingbell.session import ensure_utc, run_dir
+from closingbell.session import prepare_session, run_dir
 from closingbell.sources.tables import table_path
 from closingbell.streaming.runner import read_epochs, read_stream, run_together_until_caught_up, write_epoch
 
@@ -56,7 +56,7 @@ def run_upsert(spark: SparkSession, raw_path: str, work: str, max_files_per_trig
     epoch), the stateless one appends unusable rows with reasons to
     ``quarantine/`` through Spark's exactly-once file sink.
     """
-    ensure_utc(spark)
+    prepare_session(spark)
     upserts = os.path.join(work, "upserts")
     raw = read_stream(spark, raw_path, max_files_per_trigger)
     state = latest_state(landed_rows(raw)).select(*STATE_COLUMNS)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.missing import missing
 from closingbell.operators.suite import RESULT_FIELDS, _result_struct, eod_suite, number_checks
-from closingbell.session import ensure_utc, run_dir
+from closingbell.session import prepare_session, run_dir
 from closingbell.sources.tables import table_path
 from closingbell.streaming.runner import epoch_sink, read_epochs, read_stream, run_until_caught_up
 
@@ -93,7 +93,7 @@ def assemble_results(spark: SparkSession, schema, numbered, work: str) -> DataFr
 
 def run_validation_stream(spark: SparkSession, bars_path: str, work: str, checks=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume) the incremental suite over the rows at ``bars_path``; return the results so far."""
-    ensure_utc(spark)
+    prepare_session(spark)
     numbered = number_checks(checks if checks is not None else eod_suite())
     stream = read_stream(spark, bars_path, max_files_per_trigger)
     schema = stream.schema

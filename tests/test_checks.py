@@ -121,8 +121,8 @@ def test_identical_checks_count_once(edge):
 
 
 def test_unnormalized_table_fails_only_the_two_type_checks(spark):
-    # Two made-up bars with date as text and integer volume, as an unnormalized export holds them.
-    rows = [("2023-01-01", "AAPL", 150.0, 155.0, 149.0, 154.0, 1000000, 154.0), ("2023-01-02", "GOOGL", 2800.0, 2850.0, 2790.0, 2840.0, 1500000, 2840.0)]
+    # Invented bars: date as text and integer volume, as an unnormalized export holds them.
+    rows = [("2031-05-06", "NVDA", 12.5, 13.75, 12.0, 13.1, 40200, 13.0), ("2031-05-07", "NVDA", 13.2, 13.3, 11.9, 12.4, 38750, 12.3), ("2031-05-07", "META", 0.8, 0.95, 0.75, 0.9, 912, 0.9)]
     df = spark.createDataFrame(rows, "date string, symbol string, open double, high double, low double, close double, volume bigint, adj_close double")
     r = results(df)
     assert [cid for cid, row in r.items() if not row["success"]] == [7, 14]
