@@ -76,11 +76,12 @@ def with_texts(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 def with_running_total(df: DataFrame, part: str, amount: str, total: str) -> DataFrame:
     """Add the sum of ``amount`` over all rows of smaller ``part``.
 
-    Only one row for each part (a task that wrote the table) is ordered in one place.
+    Only one row for each part (a task that wrote the table) is ordered in one place.  Those
+    rows are broadcast, 12 bytes a task, so the table itself isn't shuffled.
     """
     sums = df.groupBy(part).agg(F.sum(amount).alias("_sum"))
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    return df.join(sums.select(part, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias(total)), part)
+    return df.join(F.broadcast(sums.select(part, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias(total))), part)
 
 
 def _bucket(key: Column, bounds: list[int]) -> Column:
