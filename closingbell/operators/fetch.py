@@ -150,6 +150,7 @@ def overlapping_windows(pages: DataFrame, bucket_days: int = 16) -> DataFrame:
             F.col("a.symbol") == F.col("b.symbol"),
             F.col("a.bucket") == F.col("b.bucket"),
             b_from.between(a_from, F.col("a.date_to")),
+            F.col("a.request_id") != F.col("b.request_id"),
             (a_from < b_from) | ((a_from == b_from) & (F.col("a.request_id") < F.col("b.request_id"))),
         ],
     )

@@ -286,18 +286,12 @@ def unexpected_rows(
     return data.select(F.explode(tagged).alias("check_id"), *cols)
 
 
-def results_with_context(results: DataFrame, **columns: str) -> DataFrame:
-    """Prefix literal context columns (e.g. suite_name, target_table) to result rows."""
-    return results.select(*[F.lit(v).alias(k) for k, v in columns.items()], *RESULT_FIELDS)
-
-
 __all__ = [
     "RESULT_FIELDS",
     "RESULT_SCHEMA",
     "eod_suite",
     "failed_checks",
     "number_checks",
-    "results_with_context",
     "summarize",
     "unexpected_rows",
     "validate",

@@ -122,23 +122,17 @@ def listings_without_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.listed_without_bars(read_table(spark, base_dir, "symbol_listings"), _bars(spark, base_dir))
 
 
-def upsert_landed(spark: SparkSession, table: str, raw: DataFrame) -> DataFrame:
-    """Merge landed raw records into the stored dataset at ``table`` and write it back in place.
+def upsert_landed(bars: DataFrame, raw: DataFrame, version: str) -> DataFrame:
+    """Write stored ``bars`` with landed raw records merged in as a new ``version`` of the dataset, a folder of its own.
 
-    The merged plan reads ``table``; ``checkpoint()`` materializes it in the
-    shared checkpoint folder first, which cuts the lineage so the overwrite
-    never reads what it is replacing.
+    Readers switch to it once this returns.  The old version is only read, so a run that
+    stops midway loses nothing.
     """
-    prepare_session(spark)
-    run_dir(spark, "merge")
-    merged = merge_landed(scan_parquet(spark, table), raw).checkpoint()
-    write_parquet(merged, table)
-    return scan_parquet(spark, table)
+    write_parquet(merge_landed(bars, raw), version)
+    return scan_parquet(bars.sparkSession, version)
 
 
 def merged_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """eod_bars with raw_eod upserted by (date, symbol), written back to a working copy of the dataset."""
-    prepare_session(spark)
-    copy = os.path.join(run_dir(spark, "eod_merge_landed"), "eod_bars")
-    write_parquet(_bars(spark, base_dir), copy)
-    return upsert_landed(spark, copy, read_table(spark, base_dir, "raw_eod"))
+    """eod_bars with raw_eod upserted by (date, symbol), written as the dataset's next version."""
+    version = os.path.join(run_dir(spark, "eod_merge_landed"), "eod_bars")
+    return upsert_landed(_bars(spark, base_dir), read_table(spark, base_dir, "raw_eod"), version)

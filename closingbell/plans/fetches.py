@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.dates import calendar_day, parse_instant
 from closingbell.operators import fetch, transforms
-from closingbell.operators.suite import eod_suite, validate
 from closingbell.plans.ingest import ingest_pages
+from closingbell.plans.validate import reported_validation
 from closingbell.session import prepare_session, run_dir
 from closingbell.sources import pages as P
 from closingbell.sources.parquet import scan_parquet
@@ -38,7 +38,7 @@ def pages_ingest_validated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest api_pages, then run the 18-check EOD suite on the stored result."""
     target = os.path.join(run_dir(spark, "ingest_then_validate"), "eod")
     ingest_pages(_decoded_pages(spark, base_dir), target)
-    return validate(scan_parquet(spark, target), eod_suite())
+    return reported_validation(spark, target)
 
 
 def gate_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

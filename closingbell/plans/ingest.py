@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import try_parse_instant
+from closingbell.operators.fetch import completed_pages, resume_points
 from closingbell.operators.landing import rejected_rows, usable_landed_rows
 from closingbell.operators.transforms import normalize_eod, sort_date_symbol
 from closingbell.schema import EOD_COLUMNS
 from closingbell.sources.pages import counted_attempts, page_summaries, records_of
 from closingbell.sources.parquet import write_parquet
+from closingbell.sources.rest import fetch_requests
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +84,20 @@ def ingest_pages(pages: DataFrame, target: str) -> IngestStats:
     return stats
 
 
+def resumed_pages(pages: DataFrame, folder: str, **fetch_options) -> DataFrame:
+    """All pages of an ingest that stopped midway, ready for ``ingest_pages``.
+
+    Completed pages come from ``pages``, the record of what was fetched; only the rest is
+    fetched, from each unfinished request's next offset on, and kept in ``folder``, so that
+    later steps don't fetch it again.
+    """
+    todo = resume_points(pages).withColumnsRenamed({"page_limit": "limit", "next_offset": "offset"})
+    write_parquet(fetch_requests(todo, **fetch_options), folder)
+    fetched = pages.sparkSession.read.parquet(folder)
+    done = pages.join(completed_pages(pages).select("page_id"), "page_id", "left_semi")
+    return done.select(fetched.columns).unionByName(fetched)
+
+
 def ingest_records(raw: DataFrame, target: str, quarantine: str) -> None:
     """Write landed raw records as the sorted, typed EOD table, and those with unreadable date text, unchanged, to ``quarantine``.
 

@@ -17,7 +17,7 @@ from closingbell.operators.suite import (
     unexpected_rows,
     validate,
 )
-from closingbell.session import prepare_session
+from closingbell.session import checkpoint_root, prepare_session
 from closingbell.sources.parquet import scan_parquet
 from closingbell.sources.tables import read_table, table_path
 
@@ -55,22 +55,34 @@ class ValidationRun:
 
 
 def validate_dataset(spark: SparkSession, path: str, checks=None) -> ValidationRun:
-    """Scan a stored dataset with its stored schema and run a suite (the EOD suite by default)."""
+    """Scan a stored dataset with its stored schema and run a suite (the EOD suite by default).
+
+    The result rows, one per check, are checkpointed: summary and failures derive from them
+    without another scan of the dataset.
+    """
     prepare_session(spark)
+    checkpoint_root(spark)
     df = scan_parquet(spark, path)
-    results = validate(df, checks if checks is not None else eod_suite())
+    results = validate(df, checks if checks is not None else eod_suite()).checkpoint()
     return ValidationRun(results, summarize(results), failed_checks(results))
 
 
+def reported_validation(spark: SparkSession, path: str, checks=None) -> DataFrame:
+    """Run a suite on a stored dataset, log the summary and each failed check, and return the result rows."""
+    run = validate_dataset(spark, path, checks)
+    run.report()
+    return run.results
+
+
 def eod_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 18 EOD checks on the stored eod_bars dataset."""
-    return validate_dataset(spark, table_path(base_dir, "eod_bars")).results
+    return reported_validation(spark, table_path(base_dir, "eod_bars"))
 
 
 def notebook_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """The notebook suite (naive timestamps, integer volume) on the legacy-typed dataset."""
     checks = eod_suite(date_type="timestamp_ntz", volume_type="bigint")
-    return validate_dataset(spark, table_path(base_dir, "eod_bars_legacy"), checks).results
+    return reported_validation(spark, table_path(base_dir, "eod_bars_legacy"), checks)
 
 
 def eod_validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,16 +41,9 @@ def explode_elements(df: DataFrame, keep, collection: Column, names: tuple[str,
     return out.where(F.col(names[0]).isNotNull())
 
 
-def counted_attempts(pages: DataFrame, lowest_good: bool = False) -> DataFrame:
-    """The attempt that counts for each page: the greatest attempt number.
-
-    With ``lowest_good`` it is instead the good attempt with the lowest attempt number.
-    """
-    if lowest_good:
-        ranked = with_gate(pages).where(F.col("reason").isNull())
-        ids = ranked.groupBy(*PAGE).agg(F.min_by("page_id", "attempt").alias("page_id"))
-    else:
-        ids = pages.groupBy(*PAGE).agg(F.max_by("page_id", "attempt").alias("page_id"))
+def counted_attempts(pages: DataFrame) -> DataFrame:
+    """The attempt that counts for each page: the greatest attempt number."""
+    ids = pages.groupBy(*PAGE).agg(F.max_by("page_id", "attempt").alias("page_id"))
     return pages.join(ids.select("page_id"), on="page_id", how="left_semi")
 
 
@@ -150,6 +143,9 @@ def record_key_profile(pages: DataFrame) -> DataFrame:
     env = F.col("__env")
     ok = has_data_array(F.col("status"), F.col("body"), env)
     raw = F.from_json(F.col("body"), "struct<data: array<map<string, string>>>")["data"]
+    # Where an element is no record, that parse gives up; the elements are then read one by one.
+    elements = F.from_json(F.col("body"), "struct<data: array<string>>")["data"]
+    raw = F.coalesce(raw, F.transform(elements, lambda e: F.from_json(e, "map<string, string>")))
     arrays = _parsed(pages).select(F.when(ok, data_array(env)).alias("__arr"), F.when(ok, raw).alias("__raw"))
     pairs = F.transform("__arr", lambda r, i: F.struct(r.alias("v"), F.col("__raw")[i].alias("t")))
     recs = explode_elements(arrays, (), pairs, ("__i", "__r"))
@@ -183,12 +179,14 @@ def records_to_table(pages: DataFrame) -> DataFrame:
     The merged schema is one distributed aggregation (``schema_of_variant_agg``)
     whose single text result defines the columns; each record is then cast to
     it.  Integers stay bigint, numbers with fractions become double, and a key
-    whose values disagree in type becomes text.
+    whose values disagree in type becomes text.  An element that is no object has
+    no keys: it doesn't shape the columns and becomes a row of NULLs.
     """
     env = F.col("__env")
     ok = has_data_array(F.col("status"), F.col("body"), env)
     recs = explode_elements(_parsed(pages), (), F.when(ok, data_array(env)), ("__i", "__rec")).select("__rec")
-    merged = recs.agg(F.schema_of_variant_agg("__rec")).first()[0]
+    is_object = F.schema_of_variant("__rec").startswith("OBJECT")
+    merged = recs.where(is_object).agg(F.schema_of_variant_agg("__rec")).first()[0]
     if merged is None or not merged.startswith("OBJECT<") or merged == "OBJECT<>":
         return recs.select(F.to_json("__rec").alias("record"))
     ddl = _spark_ddl(merged)

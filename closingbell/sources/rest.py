@@ -231,10 +231,15 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(EodRestDataSource)
 
 
+def _with_page_id(fetched: DataFrame) -> DataFrame:
+    """Add the ``page_id`` that ingest jobs tell attempts apart by; it is the same when a task runs again."""
+    return fetched.select(F.xxhash64("request_id", "page_offset", "attempt").alias("page_id"), "*")
+
+
 def read_pages(spark: SparkSession, **options: str) -> DataFrame:
     """Fetched pages as a DataFrame: one row per page attempt that ended a retry loop."""
     register(spark)
-    return spark.read.format("eod_rest").options(**{k: str(v) for k, v in options.items()}).load()
+    return _with_page_id(spark.read.format("eod_rest").options(**{k: str(v) for k, v in options.items()}).load())
 
 
 _PAGE_FIELDS = (
@@ -291,7 +296,7 @@ def fetch_requests(requests: DataFrame, **options) -> DataFrame:
             if chunk:
                 yield to_batch(chunk)
 
-    return reqs.mapInArrow(fetch, PAGE_SCHEMA)
+    return _with_page_id(reqs.mapInArrow(fetch, PAGE_SCHEMA))
 
 
 def recorded_rest_scan(spark: SparkSession, base_dir: str) -> DataFrame:

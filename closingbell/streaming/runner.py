@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
+#: Files of a micro-batch unless a job sets its own number, so a backlog isn't read as one batch.
+FILES_PER_BATCH = 1000
+
+
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder (or a single Parquet file) as a file stream with its stored schema.
 
     New files in the folder are picked up as they arrive; ``max_files_per_trigger``
-    bounds the size of each micro-batch.
+    (default: ``FILES_PER_BATCH``) bounds the size of each micro-batch.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
     return reader.parquet(path)
@@ -70,28 +72,13 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def run_together_until_caught_up(runs: Sequence[tuple[DataStreamWriter, str]]) -> None:
-    """Start several streaming queries on what is available now, each with its checkpoint, and wait for all.
-
-    The queries run side by side and share the cluster's cores; if one fails
-    the others are stopped (their checkpoints keep what they committed) and
-    the error is raised.
-    """
-    queries = [w.option("checkpointLocation", c).trigger(availableNow=True).start() for w, c in runs]
-    try:
-        for q in queries:
-            q.awaitTermination()
-    finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-
-
 def read_epochs(spark: SparkSession, out_dir: str, schema_ddl: str) -> DataFrame:
     """All committed micro-batch outputs of ``out_dir`` (an empty frame before the first batch)."""
     try:
         return spark.read.schema(f"{schema_ddl}, epoch bigint").parquet(out_dir)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], f"{schema_ddl}, epoch bigint")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from closingbell.operators.landing import KEY, LANDING_ORDER, landed_rows, rejected_rows
 from closingbell.schema import EOD_COLUMNS, PRICE_FIELDS
 from closingbell.session import prepare_session, run_dir
+from closingbell.sources.parquet import write_parquet
 from closingbell.sources.tables import table_path
-from closingbell.streaming.runner import read_epochs, read_stream, run_together_until_caught_up, write_epoch
+from closingbell.streaming.runner import epoch_sink, read_epochs, read_stream, run_until_caught_up
 
 STATE_COLUMNS = (*EOD_COLUMNS, "landed_at", "batch_id")
 STATE_DDL = (
@@ -20,12 +22,10 @@ STATE_DDL = (
 )
 
 
-def latest_state(landed: DataFrame) -> DataFrame:
-    """The streaming aggregation: per key the greatest landing by LANDING_ORDER.
+def latest_by_key(landed: DataFrame) -> DataFrame:
+    """For each key the greatest landing by LANDING_ORDER; rows without a whole key are left out.
 
-    Spark keeps one struct per key in its state store; a late batch with an
-    older landing never beats the stored maximum, so arrival order does not
-    matter.
+    The maximum of maxima is the maximum, so batches can be reduced one by one, in any order.
     """
     usable = landed.where(F.col("date").isNotNull() & F.col("symbol").isNotNull())
     win = F.max(F.struct(*[F.col(c) for c in LANDING_ORDER])).alias("__w")
@@ -37,36 +37,24 @@ def latest_state(landed: DataFrame) -> DataFrame:
     )
 
 
-def current_table(changes: DataFrame) -> DataFrame:
-    """Compact the upsert log: for each key the greatest landing written so far."""
-    win = F.max(F.struct(*[F.col(c) for c in LANDING_ORDER])).alias("__w")
-    return changes.groupBy(*KEY).agg(win).select(
-        *KEY,
-        *[F.col(f"__w.{c}").alias(c) for c in PRICE_FIELDS],
-        F.col("__w.landed_at").alias("landed_at"),
-        F.col("__w.batch_id").alias("batch_id"),
-    )
+def _split_batch(raw: DataFrame) -> dict[str, DataFrame]:
+    return {"upserts": latest_by_key(landed_rows(raw)).select(*STATE_COLUMNS), "quarantine": rejected_rows(raw)}
 
 
 def run_upsert(spark: SparkSession, raw_path: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run (or resume) the streaming upsert of raw records at ``raw_path``; return the current table.
+    """Run (or resume) the streaming upsert of raw records at ``raw_path``; return the stored table.
 
-    Two queries share the source and run side by side: the stateful one
-    appends each micro-batch's updated keys to ``upserts/`` (idempotent per
-    epoch), the stateless one appends unusable rows with reasons to
-    ``quarantine/`` through Spark's exactly-once file sink.
+    Each micro-batch adds its latest row per key to ``upserts/`` and its unusable
+    rows with reasons to ``quarantine/``; a batch that is run again replaces its own
+    rows, and no state is kept in memory.  Once caught up, the upserts are merged into
+    a new folder under ``table/``, one row per key.  Earlier versions stay readable.
     """
     prepare_session(spark)
-    upserts = os.path.join(work, "upserts")
-    raw = read_stream(spark, raw_path, max_files_per_trigger)
-    state = latest_state(landed_rows(raw)).select(*STATE_COLUMNS)
-    writer = state.writeStream.outputMode("update").foreachBatch(lambda df, e: write_epoch(df, upserts, e))
-    quarantine = rejected_rows(raw).writeStream.format("parquet").option("path", os.path.join(work, "quarantine"))
-    run_together_until_caught_up([
-        (writer, os.path.join(work, "checkpoint_state")),
-        (quarantine.outputMode("append"), os.path.join(work, "checkpoint_quarantine")),
-    ])
-    return current_table(read_epochs(spark, upserts, STATE_DDL)).select(*STATE_COLUMNS)
+    writer = read_stream(spark, raw_path, max_files_per_trigger).writeStream.foreachBatch(epoch_sink(_split_batch, work))
+    run_until_caught_up(writer, os.path.join(work, "checkpoint"))
+    version = os.path.join(work, "table", uuid.uuid4().hex)
+    write_parquet(latest_by_key(read_epochs(spark, os.path.join(work, "upserts"), STATE_DDL)).select(*STATE_COLUMNS), version)
+    return spark.read.parquet(version)
 
 
 def streamed_latest_bars(spark: SparkSession, base_dir: str) -> DataFrame:

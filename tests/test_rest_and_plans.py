@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import json
 import os
-from datetime import datetime
+from datetime import date, datetime
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
@@ -15,12 +15,14 @@ import pytest
 
 from closingbell.operators import transforms
 from closingbell.operators.checks import InSet, NotNull, PairGreater
-from closingbell.operators.fetch import fetch_completeness
+from closingbell.operators.fetch import fetch_completeness, overlapping_windows
 from closingbell.operators.suite import eod_suite, validate
-from closingbell.plans.ingest import ingest_records
+from closingbell.plans.bars import upsert_landed
+from closingbell.plans.ingest import ingest_pages, ingest_records, resumed_pages
+from closingbell.plans.validate import reported_validation
 from closingbell.schema import EOD_SCHEMA
 from closingbell.session import prepare_session
-from closingbell.sources.pages import gate_failures, records_of
+from closingbell.sources.pages import gate_failures, record_key_profile, records_of, records_to_table
 from closingbell.sources.parquet import scan_parquet
 from closingbell.sources.rest import EodRestReader, FetchError, Request, fetch_requests, read_pages, split_windows
 from tests.pages_util import body, page, pages_df, record
@@ -129,6 +131,57 @@ def test_pages_with_repeated_keys_are_read_and_other_elements_refused(spark):
     assert complete == {1: 1, 2: 1, 3: 1}
 
 
+def test_resumed_ingest_equals_an_uninterrupted_one(spark, tmp_path):
+    prepare_session(spark)
+    days = [record(f"2025-01-0{i}") for i in range(2, 7)]
+    whole = [page(i + 1, r, 2 * i, 2, body(days[2 * i : 2 * i + 2], total=5)) for r in (1, 2) for i in range(3)]
+    whole = [(n, *p[1:]) for n, p in enumerate(whole)]
+    recorded = str(tmp_path / "pages.parquet")
+    pages_df(spark, whole).coalesce(1).write.parquet(recorded)
+    # Request 1 is complete; request 2 stopped at a failed page.
+    stopped = pages_df(spark, [*whole[:4], page(9, 2, 2, 2, "", status=503)])
+    pages = resumed_pages(stopped, str(tmp_path / "rest"), transport="recorded", recorded_path=recorded, max_retries="0")
+    fetched = spark.read.parquet(str(tmp_path / "rest")).collect()
+    assert sorted((r.request_id, r.page_offset) for r in fetched) == [(2, 2), (2, 4)]
+    ingest_pages(pages, str(tmp_path / "resumed"))
+    ingest_pages(pages_df(spark, whole), str(tmp_path / "whole"))
+    resumed, expected = (spark.read.parquet(str(tmp_path / name)).collect() for name in ("resumed", "whole"))
+    assert sorted(resumed) == sorted(expected) and len(expected) == 10
+
+
+def test_elements_that_are_no_records_leave_the_others_as_they_are(spark):
+    prepare_session(spark)
+    pages = pages_df(spark, [page(1, 1, 0, 2, '{"data": [{"a": 1, "b": "x"}, 7]}')])
+    table = records_to_table(pages)
+    assert dict(table.dtypes) == {"a": "bigint", "b": "string"}
+    assert {tuple(r) for r in table.collect()} == {(1, "x"), (None, None)}
+    assert {r.key_name: r.value_types for r in record_key_profile(pages).collect()} == {"a": "integer", "b": "string"}
+
+
+def test_a_request_with_two_windows_does_not_overlap_itself(spark):
+    rows = [page(1, 5, 0, 2, ""), (2, 1, 5, "AAPL", date(2025, 1, 3), date(2025, 1, 12), *page(2, 5, 0, 2, "")[6:])]
+    assert overlapping_windows(pages_df(spark, rows)).count() == 0
+
+
+def test_validation_reports_counts_and_failures(spark, tmp_path, caplog):
+    bars = spark.createDataFrame([(None, "META", 3.5, 4.5, 3.0, 4.0, 70.0, 4.0)], EOD_SCHEMA)
+    bars.write.parquet(str(tmp_path / "bars"))
+    with caplog.at_level("INFO", logger="closingbell.plans.validate"):
+        results = reported_validation(spark, str(tmp_path / "bars"), [NotNull("date"), NotNull("open"), PairGreater("low", "high")])
+    assert [r.success for r in results.collect()] == [False, True, False]
+    said = [r.getMessage() for r in caplog.records]
+    assert said[0] == "validation: 1 of 3 checks passed" and len(said) == 3
+    assert "FileScan parquet" not in _plan(results)
+
+
+def test_merging_writes_a_new_version_and_keeps_the_old(spark, sf001, tmp_path):
+    bars, raw = (spark.read.parquet(os.path.join(sf001, f"{name}.parquet")) for name in ("eod_bars", "raw_eod"))
+    bars.write.parquet(str(tmp_path / "old"))
+    merged = upsert_landed(scan_parquet(spark, str(tmp_path / "old")), raw, str(tmp_path / "new"))
+    assert merged.count() > 0 and merged.columns == EOD_SCHEMA.fieldNames()
+    assert spark.read.parquet(str(tmp_path / "old")).count() == bars.count()
+
+
 def test_checks_on_types_without_a_common_order_fail_alone(spark):
     bars = spark.createDataFrame([("5", 1.0, 3)], "high string, low double, code int")
     checks = [PairGreater("high", "low"), InSet("code", ("a", "b")), NotNull("low")]
