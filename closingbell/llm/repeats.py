@@ -67,8 +67,9 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, gram: int = GRA
     shared = found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.min("stretch") < F.max("stretch")).alias("varied"))
     shared = saved(shared.where("low < high").select("anchor", "varied"), "anchors")
     repeated = rows_of(found, shared.select("anchor"), "anchor")
-    firsts = repeated.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first"))
-    judged = saved(repeated.join(firsts, ["anchor", "stretch"]).join(shared, "anchor"), "judged")
+    # Written first, so that the join reads plain tables and Spark can split a passage that very many documents have.
+    firsts = saved(repeated.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first")).join(shared, "anchor"), "firsts")
+    judged = saved(repeated.join(firsts, ["anchor", "stretch"]), "judged")
     whole = judged.where("doc_id > first").select("doc_id", "start", "windows")
     # The first document of each stretch, where others share its anchor but not all its words.
     open_ = judged.where("doc_id = first and varied").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
