@@ -12,7 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import rows_of, saved, with_texts
@@ -42,27 +43,45 @@ def suffixes(documents: DataFrame, least: int, gram: int) -> DataFrame:
 def neighbours(ordered: DataFrame) -> DataFrame:
     """Each two suffixes of different documents that follow one another and start alike; sorted partitions in, pairs out.
 
-    A partition's first suffix has no neighbour here; it comes back with a null ``b``.
+    A partition's first and last suffix come back with a null ``b`` too, ``part`` and ``opens``
+    telling which they are, so that ``across_partitions`` can pair them.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        part, last = TaskContext.get().partitionId(), None
+
+        def edge(row: tuple[int, int, int], opens: bool) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip((*row, None, None, part, opens), types)], names)
+
+        names = ["head", "a", "at_a", "b", "at_b", "part", "opens"]
+        types = [*[pa.int64()] * 5, pa.int32(), pa.bool_()]
         for batch in batches:
-            head, doc, at = (batch[c].to_numpy() for c in ("head", "doc_id", "at"))
-            if not len(head):
+            columns = [batch[c].to_numpy() for c in ("head", "doc_id", "at")]
+            if not batch.num_rows:
                 continue
-            before = [np.concatenate(([x[0] if last is None else last[i]], x[:-1])) for i, x in enumerate((head, doc, at))]
-            alike = (before[0] == head) & (before[1] != doc)
-            first = np.zeros(len(head), bool)
-            first[0] = last is None
-            use = alike | first
-            columns = [head, doc, at, *before[1:]]
-            out = [pa.array(c[use]) for c in columns]
-            out[3:] = [pa.array(c[use], mask=first[use]) for c in columns[3:]]
-            last = head[-1], doc[-1], at[-1]
-            yield pa.RecordBatch.from_arrays(out, ["head", "a", "at_a", "b", "at_b"])
+            start = tuple(int(x[0]) for x in columns)
+            if last is None:
+                yield edge(start, True)
+            before = [np.concatenate(([x], c[:-1])) for x, c in zip(last or start, columns)]
+            use = (before[0] == columns[0]) & (before[1] != columns[1])
+            last = tuple(int(x[-1]) for x in columns)
+            found = [pa.array(c[use]) for c in (*columns, *before[1:])]
+            yield pa.RecordBatch.from_arrays([*found, *[pa.nulls(int(use.sum()), t) for t in types[5:]]], names)
+        if last is not None:
+            yield edge(last, False)
+
+    return ordered.select(*ORDER).mapInArrow(pair, "head long, a long, at_a long, b long, at_b long, part int, opens boolean")
 
-    return ordered.select(*ORDER).mapInArrow(pair, "head long, a long, at_a long, b long, at_b long")
+
+def across_partitions(pairs: DataFrame) -> DataFrame:
+    """The pairs that ``neighbours`` left open: each partition's first suffix with the last one before it.
+
+    The window orders two rows for each partition.
+    """
+    order = Window.orderBy("part", F.col("opens").desc())
+    before = F.lag(F.struct("head", F.col("a").alias("b"), F.col("at_a").alias("at_b"))).over(order)
+    edges = pairs.where("b is null").select("head", "a", "at_a", "opens", before.alias("before"))
+    return edges.where("opens and before.head = head and before.b != a").select("a", "at_a", "before.b", "before.at_b")
 
 
 def _matches(a: np.ndarray, b: np.ndarray, seeds: list[dict], least: int) -> list[tuple[int, int, int]]:
@@ -95,11 +114,7 @@ def shared_passages(documents: DataFrame, least: int = LEAST, gram: int = GRAM)
     repeated = rows_of(found, heads.select("head"), "head")
     ordered = repeated.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
     pairs = saved(neighbours(ordered), "neighbours")
-    # The suffix before each partition's first one: the largest smaller one that starts alike.
-    edges = pairs.where("b is null").select("head", "a", "at_a")
-    others = repeated.withColumnsRenamed({"doc_id": "b", "at": "at_b"}).join(F.broadcast(edges), "head").where("a != b")
-    edges = others.groupBy("head", "a", "at_a").agg(F.max(F.struct("b", "at_b")).alias("other")).select("a", "at_a", "other.*")
-    seeds = pairs.where("b is not null").select("a", "at_a", "b", "at_b").union(edges)
+    seeds = pairs.where("b is not null").select("a", "at_a", "b", "at_b").union(across_partitions(pairs))
     # And the first document that starts alike, for neighbours that part too soon.
     firsts = repeated.withColumnsRenamed({"doc_id": "a", "at": "at_a"}).join(heads, "head").where("a != b")
     seeds = seeds.union(firsts.select("a", "at_a", "b", "at_b"))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from closingbell.llm.bagminhash import near_duplicates, signatures
 from closingbell.llm.lines import without_repeated_lines
 from closingbell.llm.repeats import without_repeats
-from closingbell.llm.suffixes import shared_passages
+from closingbell.llm.suffixes import ORDER, across_partitions, neighbours, shared_passages
 from closingbell.llm.texts import shingle_counts, word_slices
 
 from .corpus import rows, shingles, words
@@ -84,3 +84,14 @@ def test_shared_passages_link_every_document_that_repeats_one(documents):
 def test_empty_tables(no_documents):
     for operator in (near_duplicates, without_repeated_lines, without_repeats, shared_passages):
         assert operator(no_documents).count() == 0
+
+
+def test_suffix_neighbours_are_paired_across_partitions(spark):
+    # Made-up suffixes: one start that many documents share, dealt over several partitions.
+    made = [(7 if i < 40 else i, i % 3, i // 2, i) for i in range(60)]
+    table = spark.createDataFrame(made, "head long, rest long, doc_id long, at long")
+    pairs = neighbours(table.repartitionByRange(5, *ORDER).sortWithinPartitions(*ORDER))
+    assert pairs.where("opens").count() > 2
+    got = pairs.where("b is not null").select("a", "at_a", "b", "at_b").union(across_partitions(pairs)).collect()
+    rows = sorted(made)
+    assert sorted(map(tuple, got)) == sorted((*y[2:], *x[2:]) for x, y in zip(rows, rows[1:]) if x[0] == y[0] and x[2] != y[2])
