@@ -44,23 +44,27 @@ def class_ranks(documents: DataFrame) -> np.ndarray:
 def word_sets(words: Words, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text of each line that isn't empty, the bounds of its distinct words, and these words, rarest first.
 
-    A word is a 32-bit number that starts with the rank of its class.
+    A word is its 64-bit hash with the class, its upper 16 bits, replaced by the rank of the class.
     """
     start, _ = line_runs(words)
     line = np.searchsorted(start, words.start, "right") - 1
     rank = ranks[(words.hash >> np.uint64(48)).astype(np.int64)].astype(np.uint64)
-    low = words.hash >> np.uint64(32) & np.uint64(0xFFFF)
-    keys = np.sort(line.astype(np.uint64) << np.uint64(32) | rank << np.uint64(16) | low)
-    keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
-    bounds = np.searchsorted(keys, np.arange(len(start) + 1, dtype=np.uint64) << np.uint64(32))
-    return np.searchsorted(words.offsets, start, "right") - 1, bounds, keys.astype(np.uint32)
+    tokens = rank << np.uint64(48) | words.hash & np.uint64((1 << 48) - 1)
+    keys = line.astype(np.uint64) << np.uint64(32) | tokens >> np.uint64(32)
+    order = np.argsort(keys)
+    if ((keys[order[1:]] == keys[order[:-1]]) & (tokens[order[1:]] != tokens[order[:-1]])).any():
+        order = np.lexsort((tokens, line))  # slower, and only needed where words of a line differ in the lower half alone
+    keys, tokens = keys[order], tokens[order]
+    new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (tokens[1:] != tokens[:-1])))[: len(keys)]
+    bounds = np.searchsorted(keys[new], np.arange(len(start) + 1, dtype=np.uint64) << np.uint64(32))
+    return np.searchsorted(words.offsets, start, "right") - 1, bounds, tokens[new]
 
 
 def line_sets(documents: DataFrame, ranks: np.ndarray, least: float) -> DataFrame:
     """A row for each line with words: its place, a hash of its set of words, and how the set is found.
 
     ``quick`` holds three MinHashes, ``prefix`` the words of which a set that is alike has at
-    least one.  Both are null where the task has met the set before.
+    least one, by the upper half of their numbers.  Both are null where the task has met the set before.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +81,7 @@ def line_sets(documents: DataFrame, ranks: np.ndarray, least: float) -> DataFram
                 text, nth, n, start = text[use], nth[use], n[use], bounds[:-1][use]
                 if not len(use):
                     continue
-                wide = mixed(tokens.astype(np.uint64) + np.uint64(1))
+                wide = mixed(tokens + np.uint64(1))
                 whole = mixed(np.add.reduceat(wide, start)).view(np.int64)
                 bit = np.uint64(1) << (wide & np.uint64(63))
                 half = (wide >> np.uint64(6) & np.uint64(1)).astype(bool)
@@ -93,7 +97,7 @@ def line_sets(documents: DataFrame, ranks: np.ndarray, least: float) -> DataFram
                 size = np.where(n < least / (1 - least) - 1e-9, 0, n - np.ceil(least * n - 1e-9).astype(np.int64) + 1)
                 size[~fresh] = 0
                 ends = np.cumsum(size)
-                prefix = tokens[np.repeat(start - ends + size, size) + np.arange(ends[-1])].view(np.int32)
+                prefix = (tokens[np.repeat(start - ends + size, size) + np.arange(ends[-1])] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)), pa.array(prefix))
                 columns = [ids[words.first + text], nth.astype(np.int32), whole, n.astype(np.int32), *bits]
                 quick = pa.array([q if f else None for q, f in zip(quick, size > 0)], pa.list_(pa.int64()))
@@ -120,11 +124,11 @@ def alike(pairs: DataFrame, documents: DataFrame, ranks: np.ndarray, least: floa
                 text, bounds, held = word_sets(words, ranks)
                 use = np.flatnonzero(np.diff(bounds))
                 if len(use):
-                    whole = mixed(np.add.reduceat(mixed(held.astype(np.uint64) + np.uint64(1)), bounds[:-1][use])).view(np.int64)
-                    lists = pa.ListArray.from_arrays(pa.array(np.append(bounds[:-1][use], bounds[-1]).astype(np.int32)), pa.array(held.view(np.int32)))
+                    whole = mixed(np.add.reduceat(mixed(held + np.uint64(1)), bounds[:-1][use])).view(np.int64)
+                    lists = pa.ListArray.from_arrays(pa.array(np.append(bounds[:-1][use], bounds[-1]).astype(np.int32)), pa.array(held.view(np.int64)))
                     yield pa.RecordBatch.from_arrays([pa.array(whole), lists], ["words", "tokens"])
 
-    sets = rows_of(documents, wanted.select("doc_id"), "doc_id").mapInArrow(tokens, "words long, tokens array<int>")
+    sets = rows_of(documents, wanted.select("doc_id"), "doc_id").mapInArrow(tokens, "words long, tokens array<long>")
     sets = saved(sets.join(wanted.select("words").distinct(), "words", "left_semi").dropDuplicates(["words"]), "sets")
     both = pairs.join(sets.toDF("a", "tokens_a"), "a").join(sets.toDF("b", "tokens_b"), "b")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))

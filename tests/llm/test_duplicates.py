@@ -54,6 +54,19 @@ def test_lines_match_all_earlier_lines(documents):
     assert [r.lines_removed for r in got if r.doc_id is None] == [0]
 
 
+def test_lines_of_different_words_stay(spark):
+    # Made-up words: of so many, some have hashes with the same upper half.
+    made = np.array([f"id{i}" for i in range(400_000)])
+    half = np.concatenate([w.hash >> np.uint64(32) for w in word_slices(pa.array([" ".join(made)]))])
+    order = np.argsort(half)
+    twins = np.flatnonzero(half[order[1:]] == half[order[:-1]])
+    lines = [*made[order[twins]], *made[order[twins + 1]]]
+    assert len(lines) > 10
+    both = " ".join(lines)  # and a line that has all of them
+    table = spark.createDataFrame([(i, x) for i, x in enumerate([*lines, both])], "doc_id long, text string")
+    assert without_repeated_lines(table).where("lines_removed > 0").count() == 0
+
+
 def test_repeated_windows_are_removed_exactly(documents):
     first: dict = {}
     for i in sorted(TEXTS):
