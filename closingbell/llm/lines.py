@@ -140,20 +140,20 @@ def repeated_lines(documents: DataFrame, least: float = SIMILARITY) -> DataFrame
     ranks = class_ranks(documents)
     lines = saved(line_sets(documents, ranks, least), "lines")
     firsts = saved(lines.groupBy("words").agg(F.min(F.struct("doc_id", "line")).alias("first")), "firsts")
+    # One row a set, at the place of its first line: a task may have met a later copy before that one.
+    fresh = lines.where("size(prefix) > 0").drop("doc_id", "line").join(firsts, "words").dropDuplicates(["words"])
+    fresh = saved(fresh.select("first.*", "words", "n", "low", "high", "quick", "prefix"), "fresh")
 
     def later(pairs: DataFrame) -> DataFrame:
-        """The later set of each pair."""
-        placed = pairs.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
-        return placed.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("words")).distinct()
+        """The sets ``x`` of the pairs that are alike; ``y`` is always earlier."""
+        return alike(pairs.select(names), documents, ranks, least).select(F.col("a").alias("words")).distinct()
 
     fields = ["doc_id", "line", "words", "n", "low", "high"]
-    fresh = lines.where("size(prefix) > 0")
+    names = [F.col("x.words").alias("a"), F.col("y.words").alias("b"), F.col("x.doc_id").alias("doc_a"), F.col("y.doc_id").alias("doc_b")]
     # Copies with few edits share a MinHash: each is compared with the first line that has it.
     found = fresh.select(F.struct(*fields).alias("x"), F.explode("quick").alias("key"))
     leader = F.first("x").over(Window.partitionBy("key").orderBy("x.doc_id", "x.line"))
-    pairs = found.withColumn("y", leader).where(_may_match(least))
-    names = [F.col("x.words").alias("a"), F.col("y.words").alias("b"), F.col("x.doc_id").alias("doc_a"), F.col("y.doc_id").alias("doc_b")]
-    settled = saved(later(alike(pairs.select(names), documents, ranks, least)), "settled")
+    settled = saved(later(found.withColumn("y", leader).where(_may_match(least))), "settled")
     # All others are compared with every earlier line that has one of the same rare words.
     open_ = fresh.join(settled.withColumn("settled", F.lit(True)), "words", "left")
     keyed = open_.select(F.struct(*fields).alias("x"), F.coalesce("settled", F.lit(False)).alias("settled"), F.posexplode("prefix").alias("at", "token"))
@@ -161,7 +161,7 @@ def repeated_lines(documents: DataFrame, least: float = SIMILARITY) -> DataFrame
     rest = F.least(F.col("x.n") - F.col("at"), F.col("y.n") - F.col("at_y")) >= least / (1 + least) * (F.col("x.n") + F.col("y.n")) - 1e-9
     earlier = (F.col("y.doc_id") < F.col("x.doc_id")) | (F.col("y.doc_id") == F.col("x.doc_id")) & (F.col("y.line") < F.col("x.line"))
     pairs = keyed.join(other, (F.col("token") == F.col("token_y")) & ~F.col("settled") & earlier & rest & _may_match(least))
-    removed = settled.union(later(alike(pairs.select(names), documents, ranks, least))).distinct().withColumn("removed", F.lit(True))
+    removed = settled.union(later(pairs)).distinct().withColumn("removed", F.lit(True))
     judged = lines.select("doc_id", "line", "words").join(firsts.join(removed, "words", "left"), "words")
     return judged.where(F.col("removed") | (F.struct("doc_id", "line") > F.col("first"))).select("doc_id", "line")
 

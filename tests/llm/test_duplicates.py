@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from closingbell.llm.bagminhash import near_duplicates, signatures
 from closingbell.llm.lines import without_repeated_lines
@@ -67,6 +68,18 @@ def test_lines_of_different_words_stay(spark):
     assert without_repeated_lines(table).where("lines_removed > 0").count() == 0
 
 
+def test_lines_are_judged_by_their_first_place_in_any_row_order(spark):
+    # Made-up lines: the second and fourth text are the same, the first and third each resemble them but not one another.
+    made = []
+    for g in range(12):
+        line = [f"g{g}w{i}" for i in range(20)]
+        one, other = ["a", "b", *line[2:]], [*line[:-2], "c", "d"]
+        made += [(100 * g + at, " ".join(x)) for at, x in ((1, one), (5, line), (50, other), (99, line))]
+    table = spark.createDataFrame(made, "doc_id long, text string").coalesce(1).sortWithinPartitions(F.desc("doc_id"))
+    kept = without_repeated_lines(table).where("lines_removed = 0").collect()
+    assert sorted(r.doc_id for r in kept) == [100 * g + 1 for g in range(12)]
+
+
 def test_repeated_windows_are_removed_exactly(documents):
     first: dict = {}
     for i in sorted(TEXTS):
