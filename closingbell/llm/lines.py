@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import join_few, rows_of, saved
@@ -135,6 +135,15 @@ def alike(pairs: DataFrame, documents: DataFrame, ranks: np.ndarray, least: floa
     return saved(both.where(shared >= least * (F.size("tokens_a") + F.size("tokens_b") - shared) - 1e-9).select("a", "b"), "alike")
 
 
+def with_first(found: DataFrame) -> DataFrame:
+    """Add ``y``, the smallest ``x`` of the same ``key``, by a join in which Spark can split a key of very many rows.
+
+    Rows that are alone with their key are left out.
+    """
+    leaders = found.groupBy("key").agg(F.min("x").alias("y"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return found.join(saved(leaders, "leaders"), "key")
+
+
 def repeated_lines(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id, line`` of each line that an earlier one (by document, then place) equals or resembles."""
     ranks = class_ranks(documents)
@@ -152,8 +161,7 @@ def repeated_lines(documents: DataFrame, least: float = SIMILARITY) -> DataFrame
     names = [F.col("x.words").alias("a"), F.col("y.words").alias("b"), F.col("x.doc_id").alias("doc_a"), F.col("y.doc_id").alias("doc_b")]
     # Copies with few edits share a MinHash: each is compared with the first line that has it.
     found = fresh.select(F.struct(*fields).alias("x"), F.explode("quick").alias("key"))
-    leader = F.first("x").over(Window.partitionBy("key").orderBy("x.doc_id", "x.line"))
-    settled = saved(later(found.withColumn("y", leader).where(_may_match(least))), "settled")
+    settled = saved(later(with_first(found).where(_may_match(least))), "settled")
     # All others are compared with every earlier line that has one of the same rare words.
     open_ = fresh.join(settled.withColumn("settled", F.lit(True)), "words", "left")
     keyed = open_.select(F.struct(*fields).alias("x"), F.coalesce("settled", F.lit(False)).alias("settled"), F.posexplode("prefix").alias("at", "token"))

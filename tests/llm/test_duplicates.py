@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from closingbell.llm.bagminhash import near_duplicates, signatures
-from closingbell.llm.lines import without_repeated_lines
+from closingbell.llm.lines import with_first, without_repeated_lines
 from closingbell.llm.repeats import without_repeats
 from closingbell.llm.suffixes import ORDER, across_partitions, neighbours, shared_passages
 from closingbell.llm.texts import shingle_counts, word_slices
@@ -80,6 +80,13 @@ def test_lines_are_judged_by_their_first_place_in_any_row_order(spark):
     assert sorted(r.doc_id for r in kept) == [100 * g + 1 for g in range(12)]
 
 
+def test_first_line_of_a_key_is_joined_without_gathering_the_key(spark):
+    found = spark.range(1000).select(F.struct((1000 - F.col("id")).alias("doc_id"), F.lit(0).alias("line")).alias("x"), (F.col("id") % 2).alias("key"))
+    both = with_first(found)
+    assert {(r.key, r.y.doc_id) for r in both.collect()} == {(0, 2), (1, 1)} and both.count() == 1000
+    assert "Window" not in both._jdf.queryExecution().toString()
+
+
 def test_repeated_windows_are_removed_exactly(documents):
     first: dict = {}
     for i in sorted(TEXTS):
