@@ -2,8 +2,9 @@
 
 Vectors lie in lists around centroids; one near a border lies in several.  Centroids come from
 halving a bounded sample at medians, so lists are of like size, and are found by walking an
-in-memory graph of near centroids.  A query reads the lists whose centroids are not much farther
-than the nearest one.  Long lists are read in blocks, so no task meets a whole one.
+in-memory graph of near centroids.  A query reads the lists with the nearest centroids: as many as
+hold nearly all exact neighbours of a sample of the queries, and at least 64.  Long lists are read in blocks, so no
+task meets a whole one.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from .storage import saved
 
 #: Vectors a list is planned for, vectors the centroids are fitted on at most, and those of a block.
 LIST, SAMPLE, BLOCK = 300, 40_000, 4096
-#: Lists within this ratio of the nearest centroid's distance: that hold a vector, that a query reads.
-HOLD, READ = 1.1, 1.5
-HOLD_MOST, BEAM, DEGREE = 4, 64, 16
+#: A vector lies in the lists within this ratio of the nearest centroid's distance, up to so many.
+HOLD, HOLD_MOST = 1.1, 4
+BEAM, DEGREE = 64, 16
+#: Share of the exact neighbours that the lists read must hold, and the queries it is measured on.
+RECALL, TRIED = 0.99, 200
 
 
 @dataclass
@@ -85,21 +88,64 @@ def usable(vectors: DataFrame) -> DataFrame:
     return given.where(F.size("vector") == F.lit(length))
 
 
-def posted(vectors: DataFrame, centroids: Centroids, ratio: float, most: int) -> DataFrame:
-    """``list, vec_id, vector``: each vector in every list within ``ratio`` of its nearest one, ``most`` at most."""
+def posted(vectors: DataFrame, centroids: Centroids) -> DataFrame:
+    """``list, vec_id, vector``: each vector in every list about as near as its nearest one."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
                 near, far = centroids.nearest(_matrix(some["vector"]))
-                row, rank = np.nonzero(far[:, :most] <= np.maximum(far[:, :1] * ratio, 1e-12))
+                row, rank = np.nonzero(far[:, :HOLD_MOST] <= np.maximum(far[:, :1] * HOLD, 1e-12))
                 held = some.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(near[row, rank].astype(np.int32)), held["vec_id"], held["vector"]], ["list", "vec_id", "vector"])
 
     return vectors.mapInArrow(assign, "list int, vec_id long, vector array<float>")
 
 
+def lists_needed(postings: DataFrame, queries: DataFrame, centroids: Centroids, k: int) -> int:
+    """How many lists, nearest first, hold ``RECALL`` of the ``k`` exact neighbours of sampled queries."""
+    sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIED).toArrow()
+    if not sample.num_rows:
+        return 1
+    ids, points = sample["vec_id"].to_numpy(), _matrix(sample["vector"])
+    ranks = np.argsort(np.argsort(_squares(points, centroids.points), axis=1), axis=1).astype(np.int32)
+    most = k * HOLD_MOST  # rows, as a vector may lie in several lists
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = [np.zeros((len(ids), 0), t) for t in (np.float32, np.int64, np.int32)]
+        for batch in batches:
+            vec = batch["vec_id"].to_numpy()
+            far = _squares(points, _matrix(batch["vector"]))
+            far[ids[:, None] == vec] = np.inf
+            best = [np.concatenate(x, 1) for x in zip(best, (far, np.tile(vec, (len(ids), 1)), ranks[:, batch["list"].to_numpy()]))]
+            if best[0].shape[1] > most:
+                near = np.argpartition(best[0], most - 1, axis=1)[:, :most]
+                best = [np.take_along_axis(x, near, 1) for x in best]
+        query = np.repeat(ids, best[0].shape[1])
+        yield pa.RecordBatch.from_arrays([pa.array(query), *[pa.array(x.ravel()) for x in best]], ["query_id", "far", "vec_id", "nth"])
+
+    found = postings.mapInArrow(closest, "query_id long, far float, vec_id long, nth int").where(F.col("far") < float("inf"))
+    found = found.groupBy("query_id", "vec_id").agg(F.min("far").alias("far"), F.min("nth").alias("nth"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("far", "vec_id"))
+    nth = np.sort(found.withColumn("rank", rank).where(F.col("rank") <= k).select("nth").toArrow()["nth"].to_numpy())
+    return int(nth[int(np.ceil(RECALL * len(nth))) - 1]) + 1 if len(nth) else 1
+
+
+def reading(queries: DataFrame, centroids: Centroids, lists: int) -> DataFrame:
+    """``list, vec_id, vector``: each query with every one of its ``lists`` nearest lists."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 100):
+                some = batch.slice(at, 100)
+                near = np.argsort(_squares(_matrix(some["vector"]), centroids.points), axis=1)[:, :lists]
+                asked = some.take(pa.array(np.repeat(np.arange(len(near)), near.shape[1])))
+                yield pa.RecordBatch.from_arrays([pa.array(near.ravel().astype(np.int32)), asked["vec_id"], asked["vector"]], ["list", "vec_id", "vector"])
+
+    return queries.mapInArrow(choose, "list int, vec_id long, vector array<float>")
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
@@ -116,7 +162,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     if not len(sample):
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
     centroids = Centroids.fit(_matrix(sample), min(vectors.count() // LIST, SAMPLE // 8))
-    postings, asked = saved(posted(vectors, centroids, HOLD, HOLD_MOST), "postings"), saved(posted(queries, centroids, READ, BEAM), "asked")
+    postings = saved(posted(vectors, centroids), "postings")
+    asked = saved(reading(queries, centroids, max(BEAM, lists_needed(postings, queries, centroids, k))), "asked")
     blocks = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     plan = saved(blocks(postings, "v_blocks").join(blocks(asked, "q_blocks"), "list"), "blocks")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))

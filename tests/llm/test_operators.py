@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from closingbell.llm import queries
+from closingbell.llm import neighbours, queries
 from closingbell.llm.mixing import copies, mix
 from closingbell.llm.neighbours import nearest
 from closingbell.llm.quality import fit_quality, held_out, with_quality
@@ -107,6 +107,16 @@ def test_nearest_vectors(spark):
     assert nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_nearest_vectors_are_found_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST", 10)
+    points = np.random.default_rng(2).normal(size=(6000, 24)).astype(np.float32)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, table.where("vec_id % 100 = 0")).collect()}
+    far = ((points[::100, None] - points) ** 2).sum(2)
+    best = {(100 * q, int(v)) for q, row in enumerate(np.argsort(far, axis=1)[:, 1:11]) for v in row}
+    assert len(best & found) >= 0.9 * len(best)
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     documents = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     kept = documents
