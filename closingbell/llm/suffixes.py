@@ -2,8 +2,9 @@
 
 Only the suffixes that start at anchors are kept: positions chosen by the text itself, one in
 about thirteen words, and at least one in every 50.  Sorted by what they start with, suffixes
-of a shared passage are neighbours.  Neighbours in different documents are then compared word
-by word, to the left and to the right.
+of a shared passage are neighbours.  Where suffixes start alike but the words around them differ,
+each 50-word window around the anchor is looked up too.  Documents that meet in one of these ways
+are then compared word by word, to the left and to the right.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .repeats import window_hashes
 from .storage import rows_of, saved, with_texts
 from .texts import anchor_runs, run_hashes, word_slices
 
@@ -25,19 +27,23 @@ MATCHES = "doc_id long, start long, length long, earlier_id long, earlier_start
 
 
 def suffixes(documents: DataFrame, least: int, gram: int) -> DataFrame:
-    """``head, rest`` (hashes of a suffix's first ``gram`` words and of those up to ``least``), ``doc_id`` and place."""
+    """``head, rest`` (hashes of a suffix's first ``gram`` words and of those up to ``least``), ``doc_id`` and place.
+
+    ``around`` is a hash of all words of the windows that have this anchor: ``windows`` of them, the first at ``start``.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for words in word_slices(batch["text"]):
-                at = np.unique(anchor_runs(words, least, gram)[0])
+                at, start, count = anchor_runs(words, least, gram)
                 row = np.searchsorted(words.bounds, at, "right") - 1
                 end = np.minimum(at + least, words.bounds[row + 1])
                 columns = [run_hashes(words.hash, at, at + gram).view(np.int64), run_hashes(words.hash, at + gram, end).view(np.int64), ids[words.first + row], at - words.bounds[row]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ORDER)
+                columns += [run_hashes(words.hash, start, start + count - 1 + least).view(np.int64), (start - words.bounds[row]).astype(np.int32), count.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*ORDER, "around", "start", "windows"])
 
-    return documents.mapInArrow(find, "head long, rest long, doc_id long, at long")
+    return documents.mapInArrow(find, "head long, rest long, doc_id long, at long, around long, start int, windows int")
 
 
 def neighbours(ordered: DataFrame) -> DataFrame:
@@ -84,6 +90,20 @@ def across_partitions(pairs: DataFrame) -> DataFrame:
     return edges.where("opens and before.head = head and before.b != a").select("a", "at_a", "before.b", "before.at_b")
 
 
+def same_windows(documents: DataFrame, firsts: DataFrame, least: int) -> DataFrame:
+    """``a, at_a, b, at_b``: windows of the stretches ``firsts``, each with the first document that has the same window."""
+    spans = firsts.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "first.windows")).alias("spans"))
+    spans = saved(spans, "spans")
+    texts = rows_of(documents, spans.select("doc_id"), "doc_id")
+    windows = saved(window_hashes(texts.join(spans, "doc_id"), least), "windows")
+    earliest = windows.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
+    pairs = windows.join(saved(earliest, "earliest"), "hash").where("doc_id > first.doc_id")
+    pairs = pairs.selectExpr("doc_id a", "bigint(start) at_a", "first.doc_id b", "bigint(first.start) at_b")
+    # Windows at the same distance that overlap belong to one passage: one of them will do.
+    near = pairs.groupBy("a", "b", (F.col("at_a") - F.col("at_b")).alias("apart"), F.floor(F.col("at_a") / least).alias("part"))
+    return near.agg(F.min("at_a").alias("at_a"), F.min("at_b").alias("at_b")).select("a", "at_a", "b", "at_b")
+
+
 def _matches(a: np.ndarray, b: np.ndarray, seeds: list[dict], least: int) -> list[tuple[int, int, int]]:
     """Longest common stretches of two hashed texts through the seeds: both starts and the length."""
     found, done = [], {}
@@ -103,21 +123,24 @@ def _matches(a: np.ndarray, b: np.ndarray, seeds: list[dict], least: int) -> lis
 def shared_passages(documents: DataFrame, least: int = LEAST, gram: int = GRAM) -> DataFrame:
     """Passages of ``least`` or more words that two documents share: place and length in the later, place in the earlier.
 
-    Each document is matched with its neighbours in suffix order and the first document, not
-    with every other one, so a passage in n documents gives at most about 2 n rows.  A passage is found
-    wherever it stands; null, empty and shorter texts have none; rows without an id take no part.
+    Each document is matched with its neighbours in suffix order and the first documents that have
+    the same words, not with every other one, so the rows grow with the documents and not with their
+    pairs.  Every ``least`` words that an earlier document has too lie in a passage found; null, empty and shorter texts have none; rows without an id take no part.
     """
     given = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = saved(suffixes(given, least, gram), "suffixes")
-    heads = found.groupBy("head").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("high")).where("first.doc_id < high")
-    heads = saved(heads.select("head", F.col("first.doc_id").alias("b"), F.col("first.at").alias("at_b")), "heads")
+    heads = found.groupBy("head").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.min("around") < F.max("around")).alias("varied"))
+    heads = saved(heads.where("low < high").select("head", "varied"), "heads")
     repeated = rows_of(found, heads.select("head"), "head")
     ordered = repeated.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
     pairs = saved(neighbours(ordered), "neighbours")
     seeds = pairs.where("b is not null").select("a", "at_a", "b", "at_b").union(across_partitions(pairs))
-    # And the first document that starts alike, for neighbours that part too soon.
-    firsts = repeated.withColumnsRenamed({"doc_id": "a", "at": "at_a"}).join(heads, "head").where("a != b")
-    seeds = seeds.union(firsts.select("a", "at_a", "b", "at_b"))
+    # And the first document with the same words around the anchor; it stands for the others where those words vary.
+    firsts = repeated.groupBy("head", "around").agg(F.min(F.struct("doc_id", "at", "start", "windows")).alias("first"))
+    firsts = saved(firsts.join(heads, "head"), "firsts")
+    alike = repeated.join(firsts, ["head", "around"]).where("doc_id > first.doc_id")
+    seeds = seeds.union(alike.selectExpr("doc_id a", "at at_a", "first.doc_id b", "first.at at_b"))
+    seeds = seeds.union(same_windows(given, firsts.where("varied"), least))
     later = F.col("a") > F.col("b")
     seeds = seeds.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"),

@@ -114,6 +114,16 @@ def test_shared_passages_link_every_document_that_repeats_one(documents):
     assert removed == {r.doc_id for r in found} and len(removed) > 8
 
 
+def test_passages_around_a_piece_that_all_documents_have(spark):
+    # Made-up texts: all have the same 30 words, and each two of them also the 22 words before.
+    piece = [f"all{i}" for i in range(30)]
+    made = {}
+    for i in range(80):
+        made[i] = [*(f"a{i}x{k}" for k in range(40)), *(f"pair{i % 40}x{k}" for k in range(22)), *piece, *(f"b{i}x{k}" for k in range(40))]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in made.items()], "doc_id long, text string")
+    assert sorted(map(tuple, shared_passages(table).collect())) == [(i + 40, 40, 52, i, 40) for i in range(40)]
+
+
 def test_empty_tables(no_documents):
     for operator in (near_duplicates, without_repeated_lines, without_repeats, shared_passages):
         assert operator(no_documents).count() == 0
