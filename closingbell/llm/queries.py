@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closingbell.session import run_dir
 
-from . import bagminhash, lines, mixing, neighbours, packing, quality, repeats, sketch, suffixes, wavelet
+from . import bagminhash, likelihood, lines, mixing, neighbours, packing, quality, repeats, sketch, suffixes, wavelet
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document without the lines that resemble an earlier line, and how many those were."""
     return lines.without_repeated_lines(_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def documents_by_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text statistics of each document, and whether the quality rules keep it."""
+    return likelihood.judged(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))

@@ -124,13 +124,24 @@ def runs(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> tuple[np.
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
+def byte_run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each run (ascending and apart), working on about ``SLICE_BYTES`` of them at a time."""
+    hashes, at = np.zeros(len(start), np.uint64), 0
+    while at < len(start):
+        to = max(at + 1, int(np.searchsorted(end, start[at] + SLICE_BYTES, "right")))
+        begin = start[at]
+        hashes[at:to] = run_hashes(_BYTE[data[begin : end[to - 1]]], start[at:to] - begin, end[at:to] - begin)
+        at = to
+    return hashes
+
+
 def word_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[Words]:
     """The words of a batch of texts, in slices of bounded size."""
     everything, offsets = text_buffers(texts)
     for a, b in slices(offsets, most):
         data, own = everything[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
         start, end = runs(data, own, _SEPARATOR)
-        yield Words(a, data, own, start, end, run_hashes(_BYTE[data], start, end), np.searchsorted(start, own))
+        yield Words(a, data, own, start, end, byte_run_hashes(data, start, end), np.searchsorted(start, own))
 
 
 def line_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
