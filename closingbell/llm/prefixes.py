@@ -42,6 +42,9 @@ def conversation_prefixes(turns: DataFrame, conversations: DataFrame | None = No
     given = turns.where("conv_id is not null").select(
         F.col("conv_id").cast("long"), "turn", F.xxhash64(role, text).alias("h1"), F.xxhash64(F.lit(1), text, role).alias("h2"), F.char_length(text).cast("long").alias("chars")
     )
+    if conversations is not None:
+        ids = conversations.where("conv_id is not null").select(F.col("conv_id").cast("long")).distinct()
+        given = given.join(ids, "conv_id", "full")  # a conversation without turns has one row without digests
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "h1", "h2")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -53,17 +56,13 @@ def conversation_prefixes(turns: DataFrame, conversations: DataFrame | None = No
         "before": F.sum("chars").over(so_far) - F.col("chars"), "total": F.sum("chars").over(whole), "is_end": F.lead("depth").over(order).isNull(),
     })  # the digests of the empty prefix are 0
     columns = ["conv_id", "depth", "p1", "p2", "q1", "q2", "before", "total", "is_end"]
-    zero, none = F.lit(0).cast("long"), F.lit(None).cast("long")
-    root = lambda conv, total, end: F.struct(
-        conv.alias("conv_id"), F.lit(0).alias("depth"), zero.alias("p1"), zero.alias("p2"), none.alias("q1"), none.alias("q2"),
-        zero.alias("before"), total.alias("total"), F.lit(end).alias("is_end"),
+    zero, none, empty = F.lit(0).cast("long"), F.lit(None).cast("long"), F.col("h1").isNull()
+    root = F.struct(
+        "conv_id", F.lit(0).alias("depth"), zero.alias("p1"), zero.alias("p2"), none.alias("q1"), none.alias("q2"),
+        zero.alias("before"), F.coalesce("total", zero).alias("total"), empty.alias("is_end"),
     )
     own = F.struct(*columns)
-    rows = placed.select(F.inline(F.when(F.col("depth") == 1, F.array(root(F.col("conv_id"), F.col("total"), False), own)).otherwise(F.array(own))))
-    if conversations is None:
-        return rows
-    ids = conversations.where("conv_id is not null").select(F.col("conv_id").cast("long")).distinct()
-    return rows.union(ids.join(given.select("conv_id"), "conv_id", "left_anti").select(F.inline(F.array(root(F.col("conv_id"), zero, True)))))
+    return placed.select(F.inline(F.when(empty, F.array(root)).when(F.col("depth") == 1, F.array(root, own)).otherwise(F.array(own))))
 
 
 def _slots(digests: np.ndarray, size: int) -> np.ndarray:
