@@ -14,11 +14,11 @@ from closingbell.session import checkpoint_root
 from closingbell.sources.pages import counted_attempts, page_summaries, records_of
 
 
-def chain_positions(pages: DataFrame) -> DataFrame:
+def chain_positions(pages: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """Counted pages of each request, marked ``reached`` when a paging client would fetch them.
 
-    A client starts at offset 0 and steps by page_limit while the page it
-    gets is good and full.  Call offset k * page_limit slot k: the page in
+    A client starts at offset 0, or where ``starts`` (request_id, start) says, and steps by page_limit while the page it
+    gets is good and full.  Call offset start + k * page_limit slot k: the page in
     slot k is reached exactly when slots 0..k-1 all hold good, full pages,
     that is when k is at most the request's first slot that does not.  That
     first slot is the smallest of 0 and every (full slot + 1) that is not a
@@ -35,8 +35,11 @@ def chain_positions(pages: DataFrame) -> DataFrame:
     """
     checkpoint_root(pages.sparkSession)
     s = page_summaries(counted_attempts(pages), typed=False).checkpoint(eager=True)
-    aligned = ((F.col("page_offset") % F.col("page_limit")) == 0) & (F.col("page_offset") >= 0)
-    slot = F.floor(F.col("page_offset") / F.col("page_limit")).cast("bigint")
+    s = s.join(starts, "request_id", "left") if starts is not None else s.withColumn("start", F.lit(0))
+    s = s.withColumn("start", F.coalesce("start", F.lit(0)).cast("bigint"))
+    step = F.col("page_offset") - F.col("start")
+    aligned = ((step % F.col("page_limit")) == 0) & (step >= 0)
+    slot = F.floor(step / F.col("page_limit")).cast("bigint")
     full = F.col("good") & (F.col("n_records") == F.col("page_limit"))
     full_slots = s.where(aligned & full).select("request_id", slot.alias("slot"))
     candidates = full_slots.select("request_id", (F.col("slot") + 1).alias("slot")).unionByName(

@@ -147,6 +147,12 @@ def _absent_struct(cid: int, chk: Check, absent: list[str]) -> Column:
     return _result_struct(cid, chk, F.lit(False), observed=F.lit("absent column: " + ",".join(absent)))
 
 
+def incomparable_result(cid: int, chk: Check, schema: T.StructType) -> Column:
+    """The failed result of a check whose values have no common order; it judges no rows."""
+    types = ",".join(schema[c].dataType.simpleString() for c in chk.columns())
+    return _result_struct(cid, chk, F.lit(False), observed=F.lit("types that can't be compared: " + types))
+
+
 def validate(
     df: DataFrame,
     checks: Iterable[Check] | Iterable[tuple[int, Check]],
@@ -179,8 +185,7 @@ def validate(
         elif chk.level == "table":
             structs.append(_result_struct(cid, chk, chk.success(n), observed=n.cast("string")))
         elif chk.incomparable(schema):
-            types = ",".join(schema[c].dataType.simpleString() for c in chk.columns())
-            structs.append(_result_struct(cid, chk, F.lit(False), observed=F.lit("types that can't be compared: " + types)))
+            structs.append(incomparable_result(cid, chk, schema))
         elif chk.level == "row":
             ignored, unexpected = chk.predicates(schema)
             aggs.append(F.count_if(ignored).alias(f"__m{cid}"))
@@ -246,22 +251,19 @@ def failed_checks(results: DataFrame) -> DataFrame:
     return results.where(~F.col("success"))
 
 
-def unexpected_rows(
-    df: DataFrame, checks: Iterable[Check] | Iterable[tuple[int, Check]]
-) -> DataFrame:
-    """The offending input rows of every row- and group-level check, tagged by check_id.
+def with_failed_checks(df: DataFrame, checks: Iterable[Check] | Iterable[tuple[int, Check]]) -> DataFrame:
+    """``df`` with ``check_ids``: the row- and group-level checks that find each row unexpected, ascending.
 
-    One scan of ``df`` tags each row with the ids of the checks it fails and
-    explodes them; compound-unique checks first find their repeated keys by an
-    aggregation of the key columns and join them back with NULL-safe equality
-    (a sort-merge or, when small, broadcast join; AQE splits skewed keys).
-    Repeated input rows give repeated output rows.
+    One scan judges the row-level checks; compound-unique checks first find
+    their repeated keys by an aggregation of the key columns and join them
+    back with NULL-safe equality.  Checks on absent columns, or on types that
+    can't be compared, name no rows.
     """
     schema = df.schema
     data = df
     flags: list[Column] = []
     for cid, chk in number_checks(checks):
-        if chk.absent(schema) or chk.level in ("schema", "table"):
+        if chk.level in ("schema", "table") or chk.absent(schema) or chk.incomparable(schema):
             continue
         if chk.level == "row":
             ignored, unexpected = chk.predicates(schema)
@@ -279,11 +281,16 @@ def unexpected_rows(
             cond = [data[f"`{k}`"].eqNullSafe(repeated[a]) for k, a in zip(keys, aliases)]
             data = data.join(repeated, on=cond, how="left").drop(*aliases)
             flags.append(F.when(F.coalesce(F.col(f"__dup{cid}"), F.lit(False)), F.lit(cid)))
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    if not flags:
-        return df.select(F.lit(None).cast("int").alias("check_id"), *cols).where(F.lit(False))
-    tagged = F.filter(F.array(*flags), lambda x: x.isNotNull())
-    return data.select(F.explode(tagged).alias("check_id"), *cols)
+    failed = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array().cast("array<int>")
+    return data.select(*[F.col(f"`{c}`") for c in df.columns], failed.alias("check_ids"))
+
+
+def unexpected_rows(df: DataFrame, checks: Iterable[Check] | Iterable[tuple[int, Check]]) -> DataFrame:
+    """The offending input rows of every row- and group-level check, tagged by check_id.
+
+    Repeated input rows give repeated output rows.
+    """
+    return with_failed_checks(df, checks).select(F.explode("check_ids").alias("check_id"), *[F.col(f"`{c}`") for c in df.columns])
 
 
 __all__ = [
@@ -295,4 +302,5 @@ __all__ = [
     "summarize",
     "unexpected_rows",
     "validate",
+    "with_failed_checks",
 ]

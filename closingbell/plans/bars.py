@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.operators import profiling, transforms
-from closingbell.operators.landing import duplicate_key_groups, merge_landed
+from closingbell.operators.landing import duplicate_key_groups
 from closingbell.schema import DEFAULT_LIMIT, DEFAULT_OFFSET, DEFAULT_WINDOW, EOD_COLUMNS
 from closingbell.session import prepare_session, run_dir
 from closingbell.sources.parquet import scan_parquet, write_parquet
@@ -120,19 +120,3 @@ def unlisted_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
 def listings_without_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listed symbols with no bar in eod_bars."""
     return profiling.listed_without_bars(read_table(spark, base_dir, "symbol_listings"), _bars(spark, base_dir))
-
-
-def upsert_landed(bars: DataFrame, raw: DataFrame, version: str) -> DataFrame:
-    """Write stored ``bars`` with landed raw records merged in as a new ``version`` of the dataset, a folder of its own.
-
-    Readers switch to it once this returns.  The old version is only read, so a run that
-    stops midway loses nothing.
-    """
-    write_parquet(merge_landed(bars, raw), version)
-    return scan_parquet(bars.sparkSession, version)
-
-
-def merged_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """eod_bars with raw_eod upserted by (date, symbol), written as the dataset's next version."""
-    version = os.path.join(run_dir(spark, "eod_merge_landed"), "eod_bars")
-    return upsert_landed(_bars(spark, base_dir), read_table(spark, base_dir, "raw_eod"), version)

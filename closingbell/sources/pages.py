@@ -42,8 +42,9 @@ def explode_elements(df: DataFrame, keep, collection: Column, names: tuple[str,
 
 
 def counted_attempts(pages: DataFrame) -> DataFrame:
-    """The attempt that counts for each page: the greatest attempt number."""
-    ids = pages.groupBy(*PAGE).agg(F.max_by("page_id", "attempt").alias("page_id"))
+    """The attempt that counts for each page: the greatest attempt number, then the greatest page_id."""
+    last = F.max(F.struct("attempt", "page_id"))["page_id"]
+    ids = pages.groupBy(*PAGE).agg(last.alias("page_id"))
     return pages.join(ids.select("page_id"), on="page_id", how="left_semi")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.functions.missing import missing
-from closingbell.operators.suite import RESULT_FIELDS, _result_struct, eod_suite, number_checks
+from closingbell.operators.suite import RESULT_FIELDS, _result_struct, eod_suite, incomparable_result, number_checks
 from closingbell.session import prepare_session, run_dir
 from closingbell.sources.tables import table_path
 from closingbell.streaming.runner import epoch_sink, read_epochs, read_stream, run_until_caught_up
@@ -25,13 +25,18 @@ from closingbell.streaming.runner import epoch_sink, read_epochs, read_stream, r
 PARTIAL_DDL = "check_id int, element bigint, ignored bigint, unexpected bigint"
 
 
+def _judges_rows(chk, schema) -> bool:
+    """Whether a check can look at rows: its columns are there and of types that can be compared."""
+    return not chk.absent(schema) and (chk.level in ("schema", "table") or not chk.incomparable(schema))
+
+
 def _partials(numbered, schema):
     def outputs(batch: DataFrame) -> dict[str, DataFrame]:
         aggs = [F.count(F.lit(1)).alias("__n")]
         rows = [F.struct(F.lit(0).alias("check_id"), F.col("__n").alias("element"), F.lit(0).cast("bigint").alias("ignored"), F.lit(0).cast("bigint").alias("unexpected"))]
         out = {}
         for cid, chk in numbered:
-            if chk.absent(schema):
+            if not _judges_rows(chk, schema):
                 continue
             if chk.level == "row":
                 ign, unexp = chk.predicates(schema)
@@ -64,12 +69,14 @@ def assemble_results(spark: SparkSession, schema, numbered, work: str) -> DataFr
             structs.append(_result_struct(cid, chk, F.lit(ok), observed=F.lit(observed)))
         elif chk.level == "table":
             structs.append(_result_struct(cid, chk, chk.success(F.col("__n")), observed=F.col("__n").cast("string")))
+        elif chk.incomparable(schema):
+            structs.append(incomparable_result(cid, chk, schema))
         elif chk.level == "row":
             e, m, u = (F.coalesce(F.col(f"__{x}{cid}"), zero) for x in "emu")
             structs.append(_result_struct(cid, chk, u == 0, e, m, u))
     aggs = [total.alias("__n")]
     for cid, chk in numbered:
-        if chk.level == "row" and not chk.absent(schema):
+        if chk.level == "row" and _judges_rows(chk, schema):
             for x in "emu":
                 aggs.append(F.first(F.when(F.col("check_id") == cid, F.col(x)), ignorenulls=True).alias(f"__{x}{cid}"))
     parts = [sums.agg(*aggs).select(F.inline(F.array(*structs)))]

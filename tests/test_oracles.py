@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from closingbell.plans import bars, fetches, landed, validate
+from closingbell.plans import bars, fetches, landed, publish, validate
 from tests.conftest import assert_same
 
 SQL_DIR = Path(bars.__file__).parent / "sql"
@@ -27,7 +27,7 @@ JOBS = [
     (bars.bars_roundtrip, False),
     (bars.legacy_scan, False),
     (bars.repeated_bar_keys, False),
-    (bars.merged_bars, False),
+    (publish.merged_bars, False),
     (landed.raw_projection, False),
     (landed.raw_latest_bars, False),
     (landed.raw_revisions, False),

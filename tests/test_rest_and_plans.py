@@ -17,7 +17,6 @@ from closingbell.operators import transforms
 from closingbell.operators.checks import InSet, NotNull, PairGreater
 from closingbell.operators.fetch import fetch_completeness, overlapping_windows
 from closingbell.operators.suite import eod_suite, validate
-from closingbell.plans.bars import upsert_landed
 from closingbell.plans.ingest import ingest_pages, ingest_records, resumed_pages
 from closingbell.plans.validate import reported_validation
 from closingbell.schema import EOD_SCHEMA
@@ -174,14 +173,6 @@ def test_validation_reports_counts_and_failures(spark, tmp_path, caplog):
     assert "FileScan parquet" not in _plan(results)
 
 
-def test_merging_writes_a_new_version_and_keeps_the_old(spark, sf001, tmp_path):
-    bars, raw = (spark.read.parquet(os.path.join(sf001, f"{name}.parquet")) for name in ("eod_bars", "raw_eod"))
-    bars.write.parquet(str(tmp_path / "old"))
-    merged = upsert_landed(scan_parquet(spark, str(tmp_path / "old")), raw, str(tmp_path / "new"))
-    assert merged.count() > 0 and merged.columns == EOD_SCHEMA.fieldNames()
-    assert spark.read.parquet(str(tmp_path / "old")).count() == bars.count()
-
-
 def test_checks_on_types_without_a_common_order_fail_alone(spark):
     bars = spark.createDataFrame([("5", 1.0, 3)], "high string, low double, code int")
     checks = [PairGreater("high", "low"), InSet("code", ("a", "b")), NotNull("low")]
