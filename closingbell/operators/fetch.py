@@ -6,7 +6,7 @@ after the gate is computed) and group by request or run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import parse_instant
@@ -57,6 +57,72 @@ def chain_positions(pages: DataFrame, starts: DataFrame | None = None) -> DataFr
     )
 
 
+def tried_pages(pages: DataFrame) -> DataFrame:
+    """Each recorded page as a client with retries meets it: the last attempt it would make, and how many.
+
+    Attempts answer by number, then page_id, until one is good or none is left.  ``next_offset``
+    adds the records received; it is NULL, and ``done`` true, where an empty page or the announced
+    total ends the request.
+    """
+    s = page_summaries(pages, typed=False)
+    order = Window.partitionBy("request_id", "page_offset").orderBy("attempt", "page_id")
+    answered = F.coalesce(F.max("good").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
+    last = F.lead("page_id").over(order).isNull()
+    s = s.select("*", F.row_number().over(order).alias("tries"), answered.alias("__answered"), last.alias("__last"))
+    n = F.coalesce("n_records", F.lit(0))
+    following = F.col("page_offset") + n
+    done = F.col("good") & ((n == 0) | F.coalesce(following >= F.col("declared_total"), F.lit(False)))
+    return s.where("not __answered and (good or __last)").select(
+        "request_id", "page_offset", "page_id", "tries", "good", n.alias("records"), done.alias("done"), F.when(F.col("good") & ~done, following).alias("next_offset")
+    )
+
+
+def followed_pages(pages: DataFrame) -> DataFrame:
+    """The pages that a client reaches from offset 0 of every request, with ``request_complete``.
+
+    Where a page goes on depends on the records it gave, so a request is a chain of links that
+    no formula jumps over.  All chains are followed at once by doubling: in each round the pages
+    reached pass the mark on along their links, and every link is replaced by two in a row.  A
+    chain of n pages takes about log2(n) joins on (request_id, offset), however many requests
+    there are, and no task reads a request as a whole.  Each round is checkpointed, which keeps
+    the plan short and lets a lost executor resume from there.
+    """
+    checkpoint_root(pages.sparkSession)
+    links = tried_pages(pages).withColumn("reached", F.col("page_offset") == 0).withColumnRenamed("next_offset", "to").checkpoint()
+    while links.where("to is not null").take(1):
+        marked = links.where("reached and to is not null").select("request_id", F.col("to").alias("page_offset"), F.lit(True).alias("__mark"))
+        second = links.select("request_id", F.col("page_offset").alias("to"), F.col("to").alias("__to"))
+        links = (
+            links.join(marked, ["request_id", "page_offset"], "left")
+            .join(second, ["request_id", "to"], "left")
+            .withColumn("reached", F.col("reached") | F.coalesce("__mark", F.lit(False)))
+            .withColumn("to", F.col("__to"))
+            .drop("__mark", "__to")
+            .checkpoint()
+        )
+    reached = links.where("reached")
+    complete = reached.groupBy("request_id").agg(F.max("done").alias("request_complete"))
+    return reached.join(complete, "request_id").select("request_id", "page_offset", "page_id", "tries", "good", "records", "request_complete")
+
+
+def scanned_pages(pages: DataFrame, followed: DataFrame) -> DataFrame:
+    """The ``followed`` ones of ``pages``, one row a page, with its last answer as recorded."""
+    found = followed.drop("request_id", "page_offset", "good")
+    return pages.select("page_id", "request_id", "page_offset", "status", "body").join(found, "page_id").select(
+        "request_id", "page_offset", "tries", "status", "body", F.col("records").cast("bigint").alias("records"), "request_complete"
+    )
+
+
+def scanned_bars(pages: DataFrame, followed: DataFrame) -> DataFrame:
+    """The bars of the ``followed`` pages; ``request_complete`` is false on all bars of a request cut short."""
+    found = followed.where("good").select("page_id", "request_complete")
+    records = records_of(pages.join(found.select("page_id"), "page_id", "left_semi"), keep=("page_id", "request_id", "page_offset"))
+    return records.join(found, "page_id").select(
+        "request_id", "request_complete", "page_offset", "position", parse_instant(F.col("date")).alias("date"),
+        "symbol", "open", "high", "low", "close", "volume", "adj_close",
+    )
+
+
 def paged_replay(pages: DataFrame) -> DataFrame:
     """Records a paging client reaches: all of each reached good page (the last one may be short).
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from closingbell.sources import pages as P
 from closingbell.sources.parquet import scan_parquet
 from closingbell.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare_session(spark)
@@ -101,3 +104,25 @@ def replayed_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def resume_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each unfinished request, the offset from which fetching must resume."""
     return fetch.resume_points(_decoded_pages(spark, base_dir))
+
+
+def _followed(pages: DataFrame) -> DataFrame:
+    """The pages that a client reaches; requests that it can't finish are reported as failed."""
+    followed = fetch.followed_pages(pages)
+    failed = followed.where("not request_complete").select("request_id").distinct()
+    examples = [r["request_id"] for r in failed.orderBy("request_id").take(5)]
+    if examples:
+        log.error("%d request(s) failed: fetched in part only, such as %s", failed.count(), examples)
+    return followed
+
+
+def requested_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every request of api_pages fetched to its end, one row a page, incomplete requests marked."""
+    pages = _decoded_pages(spark, base_dir)
+    return fetch.scanned_pages(pages, _followed(pages))
+
+
+def requested_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The bars that a client gets for every request of api_pages, those of incomplete requests marked."""
+    pages = _decoded_pages(spark, base_dir)
+    return fetch.scanned_bars(pages, _followed(pages))

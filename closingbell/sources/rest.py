@@ -94,42 +94,6 @@ class HttpTransport:
             return 0, ""
 
 
-class RecordedTransport:
-    """Replays responses recorded in a Parquet table of pages (api_pages layout).
-
-    For a request it serves, per offset, the recorded attempt with the
-    greatest attempt number; an offset never recorded answers 404.  A task
-    loads the recordings of all its requests with one filtered read.
-    """
-
-    def __init__(self, path: str):
-        self.path = path
-        self._pages: dict[int, dict[int, tuple[int, str]]] = {}
-
-    def preload(self, requests: list[Request]) -> None:
-        import pyarrow.dataset as ds
-
-        ids = [r.request_id for r in requests]
-        table = ds.dataset(self.path, format="parquet").to_table(
-            columns=["request_id", "page_offset", "attempt", "status", "body"],
-            filter=ds.field("request_id").isin(ids),
-        )
-        best: dict[tuple[int, int], tuple[int, int, str]] = {}
-        cols = (table.column(c).to_pylist() for c in ("request_id", "page_offset", "attempt", "status", "body"))
-        for rid, off, att, status, body in zip(*cols):
-            key = (rid, off)
-            if key not in best or att > best[key][0]:
-                best[key] = (att, status, body or "")
-        self._pages = {rid: {} for rid in ids}
-        for (rid, off), (_, status, body) in best.items():
-            self._pages[rid][off] = (status, body)
-
-    def get(self, req: Request, offset: int) -> tuple[int, str]:
-        if req.request_id not in self._pages:
-            self.preload([req])
-        return self._pages[req.request_id].get(offset, (404, ""))
-
-
 def _received(body: str) -> tuple[int | None, int | None]:
     """Records in a page (None without a data array) and the total that it announces, if any."""
     try:
@@ -171,10 +135,9 @@ class EodRestReader(DataSourceReader):
         n = max(1, min(len(reqs), int(self.options.get("max_partitions", "64"))))
         return [RequestPartition(reqs[i::n]) for i in range(n)]
 
-    def _transport(self):
+    def transport(self):
+        """What gets a page; a subclass may reach other endpoints."""
         o = self.options
-        if o.get("transport", "http") == "recorded":
-            return RecordedTransport(o["recorded_path"])
         return HttpTransport(o.get("base_url", "https://api.marketdata.invalid/v2/eod"), o.get("api_key_env", "EOD_API_KEY"), float(o.get("timeout_seconds", "30")))
 
     def follow(self, transport, requests: list[Request]):
@@ -184,8 +147,6 @@ class EodRestReader(DataSourceReader):
         One that ends in a bad page raises ``FetchError``; with the option ``keep_failed`` that
         page comes back as the request's last row instead.
         """
-        if hasattr(transport, "preload"):
-            transport.preload(requests)
         for req in requests:
             offset = req.offset
             while True:
@@ -193,7 +154,7 @@ class EodRestReader(DataSourceReader):
                     status, body = transport.get(req, offset)
                     if status == 200 or status not in (0, 429, 500, 502, 503, 504) or attempt > self.max_retries:
                         break
-                    time.sleep(self.backoff * attempt if self.options.get("transport") != "recorded" else 0)
+                    time.sleep(self.backoff * attempt)
                 n, total = _received(body) if status == 200 else (None, None)
                 if n is None and self.options.get("keep_failed", "false").lower() != "true":
                     raise FetchError(f"request {req.request_id} ended at offset {offset} with status {status}")
@@ -204,7 +165,7 @@ class EodRestReader(DataSourceReader):
                     break
 
     def read(self, partition: RequestPartition):
-        yield from self.follow(self._transport(), partition.requests)
+        yield from self.follow(self.transport(), partition.requests)
 
 
 class EodRestDataSource(DataSource):
@@ -221,14 +182,14 @@ class EodRestDataSource(DataSource):
         return EodRestReader(self.options, schema)
 
 
-def register(spark: SparkSession) -> None:
-    """Register the source; its module is pickled by value so workers need not have the package installed."""
+def register(spark: SparkSession, source: type[DataSource] = EodRestDataSource) -> None:
+    """Register a source; this module is pickled by value so workers need not have the package installed."""
     import sys
 
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(EodRestDataSource)
+    spark.dataSource.register(source)
 
 
 def _with_page_id(fetched: DataFrame) -> DataFrame:
@@ -236,10 +197,10 @@ def _with_page_id(fetched: DataFrame) -> DataFrame:
     return fetched.select(F.xxhash64("request_id", "page_offset", "attempt").alias("page_id"), "*")
 
 
-def read_pages(spark: SparkSession, **options: str) -> DataFrame:
+def read_pages(spark: SparkSession, source: type[DataSource] = EodRestDataSource, **options: str) -> DataFrame:
     """Fetched pages as a DataFrame: one row per page attempt that ended a retry loop."""
-    register(spark)
-    return _with_page_id(spark.read.format("eod_rest").options(**{k: str(v) for k, v in options.items()}).load())
+    register(spark, source)
+    return _with_page_id(spark.read.format(source.name()).options(**{k: str(v) for k, v in options.items()}).load())
 
 
 _PAGE_FIELDS = (
@@ -250,7 +211,7 @@ _PAGE_FIELDS = (
 _PAGES_PER_BATCH = 256
 
 
-def fetch_requests(requests: DataFrame, **options) -> DataFrame:
+def fetch_requests(requests: DataFrame, client: type[EodRestReader] = EodRestReader, **options) -> DataFrame:
     """Fetch the pages of every row of a request table on the executors, one row per page as ``read_pages``.
 
     ``requests`` holds request_id, symbol, date_from, date_to (dates or ISO
@@ -279,8 +240,8 @@ def fetch_requests(requests: DataFrame, **options) -> DataFrame:
         import pyarrow as pa
 
         schema = pa.schema([(name, getattr(pa, kind)()) for name, kind in _PAGE_FIELDS])
-        reader = EodRestReader(opts, None)
-        transport = reader._transport()
+        reader = client(opts, None)
+        transport = reader.transport()
 
         def to_batch(rows):
             return pa.RecordBatch.from_arrays([pa.array(col, type=f.type) for col, f in zip(zip(*rows), schema)], schema=schema)
@@ -297,31 +258,3 @@ def fetch_requests(requests: DataFrame, **options) -> DataFrame:
                 yield to_batch(chunk)
 
     return _with_page_id(reqs.mapInArrow(fetch, PAGE_SCHEMA))
-
-
-def recorded_rest_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The REST client replaying the recorded responses of api_pages: each request fetched as a client would.
-
-    The requests (symbol, window, page size) come from api_pages itself and
-    stay a DataFrame; the bars are the normalized records of the good pages
-    the client reached.
-    """
-    from closingbell.functions.dates import parse_instant
-    from closingbell.session import prepare_session
-    from closingbell.sources.pages import records_of
-    from closingbell.sources.tables import table_path
-
-    prepare_session(spark)
-    path = table_path(base_dir, "api_pages")
-    reqs = (
-        spark.read.parquet(path)
-        .groupBy("request_id")
-        .agg(F.first("symbol").alias("symbol"), F.first("date_from").alias("date_from"),
-             F.first("date_to").alias("date_to"), F.first("page_limit").alias("limit"))
-    )
-    pages = fetch_requests(reqs, transport="recorded", recorded_path=path, max_retries="0", keep_failed="true")
-    recs = records_of(pages, keep=("request_id", "page_offset"), good_only=True)
-    return recs.select(
-        "request_id", "page_offset", "position", parse_instant(F.col("date")).alias("date"),
-        "symbol", "open", "high", "low", "close", "volume", "adj_close",
-    )

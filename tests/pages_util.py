@@ -3,8 +3,16 @@
 from __future__ import annotations
 
 import json
+import sys
 from datetime import date, datetime, timezone
 
+from pyspark import cloudpickle
+
+from closingbell.sources.rest import EodRestDataSource, EodRestReader
+
+# The executors' Python processes don't have the tests on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAGE_DDL = (
     "page_id bigint, run_id bigint, request_id bigint, symbol string, date_from date, date_to date, "
     "page_offset bigint, page_limit int, attempt int, status int, fetched_at timestamp, body string"
@@ -33,3 +41,28 @@ def page(page_id, request_id, offset, limit, text, status=200, attempt=1, symbol
 
 def pages_df(spark, rows):
     return spark.createDataFrame(rows, PAGE_DDL)
+
+
+def answers(rows) -> str:
+    """The last attempt at each page of ``rows`` as the option that RecordedReader takes."""
+    last = {f"{r[2]} {r[6]}": (r[9], r[11]) for r in sorted(rows, key=lambda r: r[8])}
+    return json.dumps(last)
+
+
+class RecordedReader(EodRestReader):
+    """The client in front of made-up answers; pages without one are not found."""
+
+    def transport(self):
+        return self
+
+    def get(self, req, offset):
+        return tuple(json.loads(self.options["answers"]).get(f"{req.request_id} {offset}", (404, "")))
+
+
+class RecordedSource(EodRestDataSource):
+    @classmethod
+    def name(cls):
+        return "recorded_rest"
+
+    def reader(self, schema):
+        return RecordedReader(self.options, schema)

@@ -24,7 +24,7 @@ from closingbell.session import prepare_session
 from closingbell.sources.pages import gate_failures, record_key_profile, records_of, records_to_table
 from closingbell.sources.parquet import scan_parquet
 from closingbell.sources.rest import EodRestReader, FetchError, Request, fetch_requests, read_pages, split_windows
-from tests.pages_util import body, page, pages_df, record
+from tests.pages_util import RecordedReader, RecordedSource, answers, body, page, pages_df, record
 
 
 def _plan(df) -> str:
@@ -37,34 +37,30 @@ def test_split_windows_cover_range_without_overlap():
     assert all(a[1] < b[0] for a, b in zip(w, w[1:]))
 
 
-def test_recorded_rest_source_pages_to_the_total(spark, tmp_path):
+def test_source_pages_to_the_total(spark):
     full = [record(f"2025-01-0{i}") for i in (2, 3)]
     rows = [
         page(1, 7, 0, 2, body(full, total=5)), page(2, 7, 2, 2, body(full, total=5)), page(3, 7, 4, 2, body(full[:1], total=5)),
         page(4, 8, 0, 2, "", status=503, attempt=1), page(5, 8, 0, 2, body(full[:1]), attempt=2),
     ]
-    path = str(tmp_path / "pages.parquet")
-    pages_df(spark, rows).coalesce(1).write.parquet(path)
     reqs = [{"request_id": 7, "symbol": "AAPL", "date_from": "2025-01-01", "date_to": "2025-01-10", "limit": 2},
             {"request_id": 8, "symbol": "AAPL", "date_from": "2025-01-01", "date_to": "2025-01-10", "limit": 2}]
-    got = read_pages(spark, transport="recorded", recorded_path=path, requests=json.dumps(reqs), max_retries="0").collect()
+    got = read_pages(spark, RecordedSource, answers=answers(rows), requests=json.dumps(reqs), max_retries="0").collect()
     fetched = sorted((r["request_id"], r["page_offset"], r["status"]) for r in got)
     assert fetched == [(7, 0, 200), (7, 2, 200), (7, 4, 200), (8, 0, 200)]
 
 
-def test_request_table_fetch_matches_the_source(spark, tmp_path):
+def test_request_table_fetch_matches_the_source(spark):
     full = [record(f"2025-01-0{i}") for i in (2, 3)]
     rows = [
         page(1, 7, 0, 2, body(full, total=5)), page(2, 7, 2, 2, body(full, total=5)), page(3, 7, 4, 2, body(full[:1], total=5)),
         page(4, 8, 0, 2, "", status=503, attempt=1), page(5, 8, 0, 2, body(full[:1]), attempt=2),
         page(6, 9, 0, 2, body(full, total=6)), page(7, 9, 4, 2, body(full, total=6)),
     ]
-    path = str(tmp_path / "pages.parquet")
-    pages_df(spark, rows).coalesce(1).write.parquet(path)
     reqs = [{"request_id": r, "symbol": "AAPL", "date_from": "2025-01-01", "date_to": "2025-01-10", "limit": 2} for r in (7, 8, 9)]
     table = spark.createDataFrame(reqs, "request_id bigint, symbol string, date_from string, date_to string, limit int")
-    got = fetch_requests(table, transport="recorded", recorded_path=path, max_retries="0", max_partitions=2, keep_failed="true").collect()
-    source = read_pages(spark, transport="recorded", recorded_path=path, requests=json.dumps(reqs), max_retries="0", keep_failed="true").collect()
+    got = fetch_requests(table, RecordedReader, answers=answers(rows), max_retries="0", max_partitions=2, keep_failed="true").collect()
+    source = read_pages(spark, RecordedSource, answers=answers(rows), requests=json.dumps(reqs), max_retries="0", keep_failed="true").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, source))
     # Request 9 stops at its missing offset 2, which the recording answers 404.
     assert sorted((r["request_id"], r["page_offset"], r["status"]) for r in got) == [
@@ -93,7 +89,7 @@ def fetched(monkeypatch, endpoint, offset=0):
     monkeypatch.setattr("urllib.request.urlopen", endpoint)
     monkeypatch.setenv("SOME_KEY", "invented-key")
     reader = EodRestReader({"api_key_env": "SOME_KEY", "backoff_seconds": "0", "max_retries": "2"}, None)
-    pages = reader.follow(reader._transport(), [Request(1, "META", "2025-01-01", "2025-01-10", 1000, offset)])
+    pages = reader.follow(reader.transport(), [Request(1, "META", "2025-01-01", "2025-01-10", 1000, offset)])
     return [(p[4], p[6], len(json.loads(p[8])["data"])) for p in pages]
 
 
@@ -135,11 +131,9 @@ def test_resumed_ingest_equals_an_uninterrupted_one(spark, tmp_path):
     days = [record(f"2025-01-0{i}") for i in range(2, 7)]
     whole = [page(i + 1, r, 2 * i, 2, body(days[2 * i : 2 * i + 2], total=5)) for r in (1, 2) for i in range(3)]
     whole = [(n, *p[1:]) for n, p in enumerate(whole)]
-    recorded = str(tmp_path / "pages.parquet")
-    pages_df(spark, whole).coalesce(1).write.parquet(recorded)
     # Request 1 is complete; request 2 stopped at a failed page.
     stopped = pages_df(spark, [*whole[:4], page(9, 2, 2, 2, "", status=503)])
-    pages = resumed_pages(stopped, str(tmp_path / "rest"), transport="recorded", recorded_path=recorded, max_retries="0")
+    pages = resumed_pages(stopped, str(tmp_path / "rest"), client=RecordedReader, answers=answers(whole), max_retries="0")
     fetched = spark.read.parquet(str(tmp_path / "rest")).collect()
     assert sorted((r.request_id, r.page_offset) for r in fetched) == [(2, 2), (2, 4)]
     ingest_pages(pages, str(tmp_path / "resumed"))
