@@ -135,3 +135,9 @@ def json_value_type(value: Column, raw_text: Column) -> Column:
         .when(t.startswith("ARRAY"), F.lit("array"))
         .when(t.rlike(_NUMERIC_TYPES), F.when(raw_text.rlike(r"^-?[0-9]+$"), F.lit("integer")).otherwise(F.lit("float")))
     )
+
+
+def key_is_text(rec: Column) -> Column:
+    """For the symbol and the date of a record, whether they are written as JSON text."""
+    keys = F.try_variant_get(rec, "$", "struct<date: variant, symbol: variant>")
+    return F.struct(*[(F.schema_of_variant(keys[f]) == "STRING").alias(f) for f in ("date", "symbol")])

@@ -6,10 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closingbell.operators import profiling, transforms
+from closingbell.operators import coverage, profiling, transforms
 from closingbell.operators.landing import duplicate_key_groups
 from closingbell.schema import DEFAULT_LIMIT, DEFAULT_OFFSET, DEFAULT_WINDOW, EOD_COLUMNS
-from closingbell.session import prepare_session, run_dir
+from closingbell.session import checkpoint_root, prepare_session, run_dir
 from closingbell.sources.parquet import scan_parquet, write_parquet
 from closingbell.sources.tables import read_table, table_path
 
@@ -120,3 +120,9 @@ def unlisted_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
 def listings_without_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listed symbols with no bar in eod_bars."""
     return profiling.listed_without_bars(read_table(spark, base_dir, "symbol_listings"), _bars(spark, base_dir))
+
+
+def backfill_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date windows to request again: sessions of eod_bars that lack a listed symbol's bar."""
+    checkpoint_root(spark)
+    return coverage.missing_windows(read_table(spark, base_dir, "symbol_listings"), _bars(spark, base_dir))

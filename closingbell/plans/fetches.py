@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import calendar_day, parse_instant
-from closingbell.operators import fetch, transforms
+from closingbell.operators import fetch, reconcile, transforms
 from closingbell.plans.ingest import ingest_pages
 from closingbell.plans.validate import reported_validation
 from closingbell.session import prepare_session, run_dir
@@ -126,3 +126,14 @@ def requested_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """The bars that a client gets for every request of api_pages, those of incomplete requests marked."""
     pages = _decoded_pages(spark, base_dir)
     return fetch.scanned_bars(pages, _followed(pages))
+
+
+def delivered_not_stored(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bars delivered in api_pages that eod_bars lacks or holds with other values."""
+    delivered = reconcile.delivered_bars(_decoded_pages(spark, base_dir))
+    return reconcile.unconfirmed_bars(delivered, read_table(spark, base_dir, "eod_bars"))
+
+
+def inferred_record_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns and types of the table that holds all delivered records."""
+    return P.record_schema(_decoded_pages(spark, base_dir))

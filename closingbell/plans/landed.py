@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closingbell.operators import landing, profiling, transforms
+from closingbell.operators import history, landing, profiling, transforms
 from closingbell.plans.ingest import ingest_records, quarantine_records
 from closingbell.session import prepare_session, run_dir
 from closingbell.sources.parquet import scan_parquet
@@ -72,3 +72,8 @@ def raw_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     accepted, rejected = os.path.join(out, "eod"), os.path.join(out, "quarantine")
     quarantine_records(_raw(spark, base_dir), accepted, rejected)
     return scan_parquet(spark, rejected)
+
+
+def raw_bar_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each bar landed in raw_eod, with the time during which it was the latest known."""
+    return history.bar_versions(_raw(spark, base_dir))

@@ -19,6 +19,7 @@ from closingbell.functions.envelope import (
     gate_reason,
     has_data_array,
     json_value_type,
+    key_is_text,
     parse_body,
     RECORD_FIELDS,
     typed_records,
@@ -112,9 +113,11 @@ def record_counts(pages: DataFrame) -> DataFrame:
     return _parsed(pages).select("page_id", "status", n.alias("record_count"))
 
 
-def records_of(pages: DataFrame, keep: tuple[str, ...] = ("page_id",), good_only: bool = False) -> DataFrame:
+def records_of(pages: DataFrame, keep: tuple[str, ...] = ("page_id",), good_only: bool = False, text_keys: bool = False) -> DataFrame:
     """One row per element of data, with ``position`` (0-based) and the record typed.
 
+    With ``text_keys`` a symbol or date that is no JSON text, such as a number, is NULL.
+
     Attempts count when they have status 200 and a JSON object body with a
     data array; ``good_only`` also requires every record to be well typed.
 
@@ -128,18 +131,24 @@ def records_of(pages: DataFrame, keep: tuple[str, ...] = ("page_id",), good_only
     else:
         parsed = _parsed(pages)
         ok = has_data_array(F.col("status"), F.col("body"), F.col("__env"))
-    arrays = parsed.select(*keep, F.when(ok, typed_records(F.col("body"), F.col("__env"))).alias("__arr"))
+    records = typed_records(F.col("body"), F.col("__env"))
+    if text_keys:
+        texts = F.transform(data_array(F.col("__env")), key_is_text)
+        records = F.transform(records, lambda r, i: F.struct(
+            *[F.when(F.get(texts, i)[f], r[f]).alias(f) if f in ("date", "symbol") else r[f].alias(f) for f in RECORD_FIELDS]
+        ))
+    arrays = parsed.select(*keep, F.when(ok, records).alias("__arr"))
     exploded = explode_elements(arrays, keep, F.col("__arr"), ("position", "__rec"))
     return exploded.select(*keep, F.col("position").cast("int").alias("position"), *[F.col(f"__rec.{f}").alias(f) for f in RECORD_FIELDS])
 
 
-def record_key_profile(pages: DataFrame) -> DataFrame:
-    """Per key found in records of attempts with a data array: records holding it, JSON nulls, value types.
+def record_entries(pages: DataFrame) -> DataFrame:
+    """``key_name``, ``value`` and its JSON ``kind`` (NULL for null) for each key of each delivered record.
 
-    Each body is read twice in the same task: as a VARIANT (JSON types) and by
+    Keys compare exactly, and elements that are no objects have none.  Each body
+    is read twice in the same task: as a VARIANT (JSON types) and by
     ``from_json`` into string maps (the raw number text, to tell integers from
-    fractions).  The per-key aggregation pre-aggregates in every task, so a key
-    present in every record is no hot spot.
+    fractions).
     """
     env = F.col("__env")
     ok = has_data_array(F.col("status"), F.col("body"), env)
@@ -154,41 +163,55 @@ def record_key_profile(pages: DataFrame) -> DataFrame:
         recs, (F.col("__r.t").alias("__t"),), F.try_variant_get(F.col("__r.v"), "$", "map<string, variant>"),
         ("__k", "key_name", "value"),
     )
-    is_null = F.is_variant_null(F.col("value"))
-    vtype = F.when(~is_null, json_value_type(F.col("value"), F.col("__t")[F.col("key_name")]))
-    return kv.groupBy("key_name").agg(
+    text = F.col("__t")[F.col("key_name")]
+    kind = F.when(~F.is_variant_null(F.col("value")), json_value_type(F.col("value"), text))
+    return kv.select("key_name", "value", kind.alias("kind"), text.alias("text"))
+
+
+def record_key_profile(pages: DataFrame) -> DataFrame:
+    """Per key found in records of attempts with a data array: records holding it, JSON nulls, value types.
+
+    The per-key aggregation pre-aggregates in every task, so a key present in
+    every record is no hot spot.
+    """
+    return record_entries(pages).groupBy("key_name").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(is_null).alias("null_records"),
-        F.array_join(F.array_sort(F.collect_set(vtype)), ",").alias("value_types"),
+        F.count_if(F.col("kind").isNull()).alias("null_records"),
+        F.array_join(F.array_sort(F.collect_set("kind")), ",").alias("value_types"),
     )
 
 
-def _spark_ddl(variant_schema: str) -> str:
-    """Variant schema text as Spark DDL: objects become structs, decimals doubles, mixed values strings."""
-    import re
+def record_schema(pages: DataFrame) -> DataFrame:
+    """``column_name, data_type`` of the table that holds all delivered records.
 
-    s = variant_schema.replace("OBJECT<", "STRUCT<")
-    s = re.sub(r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE", s)
-    s = re.sub(r"\bVARIANT\b", "STRING", s)
-    s = re.sub(r"\bVOID\b", "STRING", s)
-    return s
+    bigint if all values of a key are integers of 64 bits, double if all are
+    numbers, boolean if all are booleans, else string; null values don't count.
+    Every task folds its values into four counts a key and the counts are added
+    up, so one deviating value anywhere decides.
+    """
+    kind = F.col("kind")
+    number, whole = kind.isin("integer", "float"), (kind == "integer") & F.col("text").try_cast("bigint").isNotNull()
+    counts = record_entries(pages).groupBy("key_name").agg(
+        F.count("kind").alias("n"), F.count_if(whole).alias("whole"), F.count_if(number).alias("numbers"), F.count_if(kind == "boolean").alias("booleans")
+    )
+    all_are = lambda c: (F.col("n") > 0) & (F.col(c) == F.col("n"))
+    data_type = F.when(all_are("whole"), "bigint").when(all_are("numbers"), "double").when(all_are("booleans"), "boolean").otherwise("string")
+    return counts.select(F.col("key_name").alias("column_name"), data_type.alias("data_type"))
 
 
 def records_to_table(pages: DataFrame) -> DataFrame:
-    """Records of attempts with a data array as a table: the union of their keys as columns, types inferred.
+    """Records of attempts with a data array as a table: the union of their keys as columns, typed by ``record_schema``.
 
-    The merged schema is one distributed aggregation (``schema_of_variant_agg``)
-    whose single text result defines the columns; each record is then cast to
-    it.  Integers stay bigint, numbers with fractions become double, and a key
-    whose values disagree in type becomes text.  An element that is no object has
-    no keys: it doesn't shape the columns and becomes a row of NULLs.
+    The schema, one row a key, is collected to build the plan.  Keys compare
+    exactly, so names that differ in case are two columns.  Text columns hold
+    other values as their JSON text.  An element that is no object has no keys:
+    it doesn't shape the columns and becomes a row of NULLs.
     """
     env = F.col("__env")
     ok = has_data_array(F.col("status"), F.col("body"), env)
     recs = explode_elements(_parsed(pages), (), F.when(ok, data_array(env)), ("__i", "__rec")).select("__rec")
-    is_object = F.schema_of_variant("__rec").startswith("OBJECT")
-    merged = recs.where(is_object).agg(F.schema_of_variant_agg("__rec")).first()[0]
-    if merged is None or not merged.startswith("OBJECT<") or merged == "OBJECT<>":
+    columns = {r["column_name"]: r["data_type"] for r in record_schema(pages).orderBy("column_name").collect()}
+    if not columns:
         return recs.select(F.to_json("__rec").alias("record"))
-    ddl = _spark_ddl(merged)
-    return recs.select(F.try_variant_get("__rec", "$", ddl).alias("__t")).select("__t.*")
+    fields = recs.select(F.try_variant_get("__rec", "$", "map<string, variant>").alias("__t"))
+    return fields.select(*[F.try_variant_get(F.try_element_at("__t", F.lit(c)), "$", t).alias(c) for c, t in columns.items()])

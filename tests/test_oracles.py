@@ -59,6 +59,10 @@ JOBS = [
     (fetches.request_overlaps, False),
     (fetches.replayed_records, False),
     (fetches.resume_offsets, False),
+    (landed.raw_bar_history, False),
+    (bars.backfill_windows, False),
+    (fetches.delivered_not_stored, False),
+    (fetches.inferred_record_schema, False),
     (fetches.pages_ingest, False),
 ]
 
