@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from closingbell.operators import history, landing, profiling, transforms
+from closingbell.operators import history, landing, profiling, running_profile, transforms
 from closingbell.plans.ingest import ingest_records, quarantine_records
 from closingbell.session import prepare_session, run_dir
 from closingbell.sources.parquet import scan_parquet
 from closingbell.sources.tables import read_table
+from closingbell.sources.versions import TableStore, Version
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,3 +79,19 @@ def raw_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def raw_bar_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each bar landed in raw_eod, with the time during which it was the latest known."""
     return history.bar_versions(_raw(spark, base_dir))
+
+
+def add_to_profile(raw: DataFrame, store: TableStore) -> Version:
+    """Add a batch of landed records to the stored profile; earlier records aren't read."""
+    base = store.current()
+    added = store.write("sketches", running_profile.monthly_sketches(raw).coalesce(1))
+    return store.publish(base, {"sketches": [*base.tables.get("sketches", []), added]})
+
+
+def raw_running_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile of raw_eod month by month: all but the latest month first, then that one added."""
+    raw, store = _raw(spark, base_dir), TableStore(spark, run_dir(spark, "profile"))
+    latest = F.lit(raw.agg(F.trunc(F.max("landed_at"), "month")).first()[0]).cast("timestamp")
+    add_to_profile(raw.where(F.col("landed_at") < latest), store)
+    add_to_profile(raw.where(F.col("landed_at") >= latest), store)
+    return running_profile.profile_by_month(store.read("sketches", running_profile.SKETCH_DDL))

@@ -133,10 +133,11 @@ def records_of(pages: DataFrame, keep: tuple[str, ...] = ("page_id",), good_only
         ok = has_data_array(F.col("status"), F.col("body"), F.col("__env"))
     records = typed_records(F.col("body"), F.col("__env"))
     if text_keys:
-        texts = F.transform(data_array(F.col("__env")), key_is_text)
-        records = F.transform(records, lambda r, i: F.struct(
-            *[F.when(F.get(texts, i)[f], r[f]).alias(f) if f in ("date", "symbol") else r[f].alias(f) for f in RECORD_FIELDS]
-        ))
+        def checked(rec, value):
+            is_text = key_is_text(value)
+            return F.struct(*[(F.when(is_text[f], rec[f]) if f in ("date", "symbol") else rec[f]).alias(f) for f in RECORD_FIELDS])
+
+        records = F.zip_with(records, data_array(F.col("__env")), checked)
     arrays = parsed.select(*keep, F.when(ok, records).alias("__arr"))
     exploded = explode_elements(arrays, keep, F.col("__arr"), ("position", "__rec"))
     return exploded.select(*keep, F.col("position").cast("int").alias("position"), *[F.col(f"__rec.{f}").alias(f) for f in RECORD_FIELDS])
