@@ -75,7 +75,9 @@ def line_sets(documents: DataFrame, ranks: np.ndarray, least: float) -> DataFram
                 text, bounds, tokens = word_sets(words, ranks)
                 if not len(text):
                     continue
-                nth = np.arange(len(text)) - np.searchsorted(text, text)
+                start, _ = line_runs(words)
+                ends = np.concatenate(([0], np.cumsum(words.data == 0x0A)))
+                nth = ends[start] - ends[words.offsets[text]]
                 n = np.diff(bounds)
                 use = np.flatnonzero(n)
                 text, nth, n, start = text[use], nth[use], n[use], bounds[:-1][use]
@@ -178,13 +180,13 @@ def without_repeated_lines(documents: DataFrame, least: float = SIMILARITY) -> D
     """``documents`` with later lines that resemble an earlier one taken out of ``text``, and how many: ``lines_removed``.
 
     Two lines are alike if their sets of words have a Jaccard similarity of ``least`` or more.
-    Lines without words, null and empty texts, and rows without an id stay as they are.
+    Lines without words, null and empty texts, and rows without an id stay as they are.  Ids
+    should be unique: texts that share one are judged line by line as if they were the same.
     """
     given = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     gone = saved(repeated_lines(given, least).groupBy("doc_id").agg(F.collect_set("line").alias("_gone")), "gone")
     both = join_few(documents.drop("lines_removed").withColumn("doc_id", F.col("doc_id").cast("long")), gone, "doc_id")
-    lines = F.filter(F.split("text", "\n"), lambda line: line != "")
-    numbered = F.filter(F.transform(lines, lambda line, i: F.struct(i.alias("i"), line.alias("line"))), lambda x: ~F.array_contains("_gone", x["i"]))
+    numbered = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("i"), line.alias("line"))), lambda x: ~F.array_contains("_gone", x["i"]))
     kept = F.array_join(F.transform(numbered, lambda x: x["line"]), "\n")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
     return both.withColumn("text", text).withColumn("lines_removed", F.coalesce(F.size("_gone"), F.lit(0))).drop("_gone")

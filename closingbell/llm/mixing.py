@@ -68,7 +68,8 @@ def copies(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
 
     A null or empty text has size 0; rows that repeat an id are drawn alike.
     """
-    rates = source_rates(documents, weights, most).select(
+    # Written first: Spark then sees how few rows these are and broadcasts them, and no text is shuffled.
+    rates = saved(source_rates(documents, weights, most), "rates").select(
         F.col("_source"), *[F.col(c).alias(f"_{c}") for c in ("source_size", "target", "rate", "seed")]
     )
     extra = F.when(_chance(F.col("doc_id"), F.col("_seed")) < F.col("_rate") - F.floor("_rate"), 1).otherwise(0)

@@ -48,7 +48,8 @@ def window_hashes(texts: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             spans = batch["spans"].to_pylist()
             for words in word_slices(batch["text"]):
-                own = [(r, s["start"], s["windows"]) for r in range(words.rows) for s in spans[words.first + r]]
+                most = words.counts - window + 1  # a text that shares its id with a longer one may have fewer windows
+                own = [(r, s["start"], min(s["windows"], most[r] - s["start"])) for r in range(words.rows) for s in spans[words.first + r] if s["start"] < most[r]]
                 row, start, count = np.array(own, np.int64).reshape(-1, 3).T
                 at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
                 row = np.repeat(row, count)
@@ -86,7 +87,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Windows are judged on the input, not on what is left.  The words kept are joined by one
     space.  Null and empty texts have no words; texts shorter than a window, and rows without
-    an id, stay as they are.
+    an id, stay as they are.  Ids should be unique: texts that share one lose the same places.
     """
     spans = repeated_windows(documents, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
 
@@ -98,8 +99,8 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                     a, b = words.bounds[r], words.bounds[r + 1]
                     covered = np.zeros(b - a + 1, np.int64)
                     for s in spans[words.first + r].as_py() or ():
-                        covered[s["start"]] += 1
-                        covered[s["start"] + s["windows"] - 1 + window] -= 1
+                        covered[min(s["start"], b - a)] += 1
+                        covered[min(s["start"] + s["windows"] - 1 + window, b - a)] -= 1
                     keep = np.flatnonzero(np.cumsum(covered[:-1]) == 0) + a
                     counts.append(b - a)
                     removed.append(b - a - len(keep))

@@ -52,10 +52,11 @@ def rows_of(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows of ``df`` whose ``key`` (a long) is in ``ids``, written once; ``ids`` has the column ``key``.
 
     Most other rows are dropped before anything is shuffled; the exact join follows, so the
-    filter only ever saves work.
+    filter only ever saves work.  ``ids`` may repeat: an aggregate ahead of the join would keep
+    Spark from splitting a key of very many rows.
     """
     (likely,) = _sifted(df, ids, key, (True,))
-    return saved(likely.join(ids.distinct(), key, "left_semi"), "rows")
+    return saved(likely.join(ids, key, "left_semi"), "rows")
 
 
 def join_few(df: DataFrame, few: DataFrame, key: str) -> DataFrame:

@@ -108,7 +108,7 @@ def _matches(a: np.ndarray, b: np.ndarray, seeds: list[dict], least: int) -> lis
     """Longest common stretches of two hashed texts through the seeds: both starts and the length."""
     found, done = [], {}
     for i, j in sorted((s["at_a"], s["at_b"]) for s in seeds):
-        if i < done.get(i - j, 0):
+        if i < done.get(i - j, 0) or i >= len(a) or j >= len(b):  # beyond the end: the seed is of another text with the same id
             continue
         left = a[:i][::-1][: min(i, j)] != b[:j][::-1][: min(i, j)]
         right = a[i : i + len(b) - j] != b[j : j + len(a) - i]
@@ -126,6 +126,7 @@ def shared_passages(documents: DataFrame, least: int = LEAST, gram: int = GRAM)
     Each document is matched with its neighbours in suffix order and the first documents that have
     the same words, not with every other one, so the rows grow with the documents and not with their
     pairs.  Every ``least`` words that an earlier document has too lie in a passage found; null, empty and shorter texts have none; rows without an id take no part.
+    Ids should be unique: texts that share one are all compared at the places found in any of them.
     """
     given = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = saved(suffixes(given, least, gram), "suffixes")

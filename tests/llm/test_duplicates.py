@@ -41,12 +41,13 @@ def test_lines_match_all_earlier_lines(documents):
     earlier, want = [], {}
     for i in sorted(TEXTS):
         kept = []
-        for line in filter(None, (TEXTS[i] or "").split("\n")):
+        lines = (TEXTS[i] or "").split("\n")
+        for line in lines:
             own = set(words(line))
             if not any(own and 5 * len(own & e) >= 4 * len(own | e) for e in earlier):
                 kept.append(line)
             earlier.append(own)
-        gone = len(list(filter(None, (TEXTS[i] or "").split("\n")))) - len(kept)
+        gone = len(lines) - len(kept)
         want[i] = ("\n".join(kept) if gone else TEXTS[i], gone)
     result = without_repeated_lines(documents)
     assert result.columns == [*documents.columns, "lines_removed"]
@@ -55,6 +56,20 @@ def test_lines_match_all_earlier_lines(documents):
     assert [r.lines_removed for r in got if r.doc_id is None] == [0]
 
 
+def test_paragraphs_stay_apart(spark):
+    table = spark.createDataFrame([(1, "one two three four five six"), (2, "a b c\n\none two three four five six\n\n \nd e f\n")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in without_repeated_lines(table).collect()}[2] == "a b c\n\n\n \nd e f\n"
+
+
+def test_texts_that_share_an_id_stop_nothing(spark):
+    # Made-up words, in passages long enough to be removed.
+    passage = " ".join(f"w{i}" for i in range(80))
+    table = spark.createDataFrame([(1, passage), (2, f"x y z {passage}"), (2, "short"), (2, None), (2, passage + " end")], "doc_id long, text string")
+    for operator in (without_repeats, without_repeated_lines, shared_passages):
+        assert operator(table).count() > 0
+    assert [r.n_removed for r in without_repeats(table).where("doc_id = 1").collect()] == [0]
+
+
 def test_lines_of_different_words_stay(spark):
     # Made-up words: of so many, some have hashes with the same upper half.
     made = np.array([f"id{i}" for i in range(400_000)])

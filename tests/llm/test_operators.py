@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from closingbell.llm import neighbours, queries
+from closingbell.llm import neighbours, quality, queries
 from closingbell.llm.mixing import copies, mix
 from closingbell.llm.neighbours import nearest
 from closingbell.llm.quality import fit_quality, held_out, with_quality
@@ -49,6 +49,18 @@ def test_mix_meets_the_targets(spark, documents, no_documents):
     assert mix(documents).columns == documents.columns and mix(no_documents).count() == 0
 
 
+def test_score_is_the_sum_over_all_pairs_of_features():
+    table = np.random.default_rng(1).normal(0, 0.3, (quality.WORD_BUCKETS + quality.BINS * quality.STATISTICS, 1 + quality.RANK)).astype(np.float32)
+    model = quality.FactorisationMachine(table, (), 0.25)
+    given = pa.array(["some words and some more", "", "ONE!! two\nthree"])
+    for words_, bounds, bins in quality.features(given, []):
+        for i, got in enumerate(model.parts(words_, bounds, bins)[0]):
+            own = words_[bounds[i] : bounds[i + 1]]
+            held = [(table[w], len(own) ** -0.5) for w in own] + [(table[b], 1.0) for b in bins[i]]
+            pairs = sum(v * x * float(a[1:] @ b[1:]) for k, (a, v) in enumerate(held) for b, x in held[:k])
+            assert got == pytest.approx(0.25 + sum(v * a[0] for a, v in held) + pairs, abs=1e-4)
+
+
 def test_quality_is_learnt_from_structure(spark, documents, no_documents):
     draw, given = random.Random(2), []
     for i in range(400):
