@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.operators import history, landing, profiling, running_profile, transforms
+from closingbell.operators import adjusting, as_known, history, landing, profiling, running_profile, transforms
 from closingbell.plans.ingest import ingest_records, quarantine_records
 from closingbell.session import prepare_session, run_dir
 from closingbell.sources.parquet import scan_parquet
@@ -95,3 +95,13 @@ def raw_running_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     add_to_profile(raw.where(F.col("landed_at") < latest), store)
     add_to_profile(raw.where(F.col("landed_at") >= latest), store)
     return running_profile.profile_by_month(store.read("sketches", running_profile.SKETCH_DDL))
+
+
+def raw_adjusted_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adjusted closes recomputed from the splits and dividends of raw_eod, beside the delivered ones."""
+    return adjusting.adjusted_history(_raw(spark, base_dir))
+
+
+def raw_known_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each symbol's latest price and trend as known at the end of every day on which raw_eod brought news of it."""
+    return as_known.known_by_day(_raw(spark, base_dir))
