@@ -108,11 +108,11 @@ def line_sets(documents: DataFrame, ranks: np.ndarray, least: float) -> DataFram
     return documents.mapInArrow(find, "doc_id long, line int, words long, n int, low long, high long, quick array<long>, prefix array<int>")
 
 
-def _may_match(least: float) -> Column:
-    """Whether sizes, and the bits that only one of the sets has, allow rows ``x`` and ``y`` to be alike."""
-    n, m = F.col("x.n"), F.col("y.n")
-    differ = F.bit_count(F.col("x.low").bitwiseXOR(F.col("y.low"))) + F.bit_count(F.col("x.high").bitwiseXOR(F.col("y.high")))
-    return (F.col("x.words") != F.col("y.words")) & (F.least(n, m) >= least * F.greatest(n, m) - 1e-9) & ((n + m - differ) / 2 >= least / (1 + least) * (n + m) - 1e-9)
+def _may_match(least: float, x: str, y: str) -> Column:
+    """Whether the sizes of two different sets, and the bits that only one of them has, allow them to be alike."""
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    differ = F.bit_count(F.col(f"{x}.low").bitwiseXOR(F.col(f"{y}.low"))) + F.bit_count(F.col(f"{x}.high").bitwiseXOR(F.col(f"{y}.high")))
+    return (F.least(n, m) >= least * F.greatest(n, m) - 1e-9) & ((n + m - differ) / 2 >= least / (1 + least) * (n + m) - 1e-9)
 
 
 def alike(pairs: DataFrame, documents: DataFrame, ranks: np.ndarray, least: float) -> DataFrame:
@@ -146,6 +146,21 @@ def with_first(found: DataFrame) -> DataFrame:
     return found.join(saved(leaders, "leaders"), "key")
 
 
+def sharing_rare_words(sets: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a, b`` of sets that have a prefix word in common and may be alike, where not both are settled.
+
+    There are several rows for each set here, so they are kept narrow, and both sides of the join
+    are the same rows: Spark shuffles them once.
+    """
+    keyed = sets.select(F.explode(F.arrays_zip("prefix", F.sequence(F.lit(0), F.size("prefix") - 1).alias("at"))).alias("p"), "words", "n", "low", "high", "settled")
+    keyed = keyed.select(F.col("p.prefix").alias("token"), (2 * F.col("p.at") + F.col("settled").cast("int")).alias("at"), "words", "n", "low", "high")
+    n, m, at, to = F.col("x.n"), F.col("y.n"), F.col("x.at"), F.col("y.at")
+    rest = F.least(n - F.shiftright(at, 1), m - F.shiftright(to, 1)) >= least / (1 + least) * (n + m) - 1e-9
+    open_ = at.bitwiseAND(to).bitwiseAND(1) == 0
+    both = (F.col("x.token") == F.col("y.token")) & (F.col("x.words") < F.col("y.words")) & open_ & rest & _may_match(least, "x", "y")
+    return keyed.alias("x").join(keyed.alias("y"), both).select(F.col("x.words").alias("a"), F.col("y.words").alias("b")).distinct()
+
+
 def repeated_lines(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id, line`` of each line that an earlier one (by document, then place) equals or resembles."""
     ranks = class_ranks(documents)
@@ -154,24 +169,19 @@ def repeated_lines(documents: DataFrame, least: float = SIMILARITY) -> DataFrame
     # One row a set, at the place of its first line: a task may have met a later copy before that one.
     fresh = lines.where("size(prefix) > 0").drop("doc_id", "line").join(firsts, "words").dropDuplicates(["words"])
     fresh = saved(fresh.select("first.*", "words", "n", "low", "high", "quick", "prefix"), "fresh")
-
-    def later(pairs: DataFrame) -> DataFrame:
-        """The sets ``x`` of the pairs that are alike; ``y`` is always earlier."""
-        return alike(pairs.select(names), documents, ranks, least).select(F.col("a").alias("words")).distinct()
-
-    fields = ["doc_id", "line", "words", "n", "low", "high"]
-    names = [F.col("x.words").alias("a"), F.col("y.words").alias("b"), F.col("x.doc_id").alias("doc_a"), F.col("y.doc_id").alias("doc_b")]
     # Copies with few edits share a MinHash: each is compared with the first line that has it.
-    found = fresh.select(F.struct(*fields).alias("x"), F.explode("quick").alias("key"))
-    settled = saved(later(with_first(found).where(_may_match(least))), "settled")
-    # All others are compared with every earlier line that has one of the same rare words.
-    open_ = fresh.join(settled.withColumn("settled", F.lit(True)), "words", "left")
-    keyed = open_.select(F.struct(*fields).alias("x"), F.coalesce("settled", F.lit(False)).alias("settled"), F.posexplode("prefix").alias("at", "token"))
-    other = keyed.select(F.col("x").alias("y"), F.col("at").alias("at_y"), F.col("token").alias("token_y"))
-    rest = F.least(F.col("x.n") - F.col("at"), F.col("y.n") - F.col("at_y")) >= least / (1 + least) * (F.col("x.n") + F.col("y.n")) - 1e-9
-    earlier = (F.col("y.doc_id") < F.col("x.doc_id")) | (F.col("y.doc_id") == F.col("x.doc_id")) & (F.col("y.line") < F.col("x.line"))
-    pairs = keyed.join(other, (F.col("token") == F.col("token_y")) & ~F.col("settled") & earlier & rest & _may_match(least))
-    removed = settled.union(later(pairs)).distinct().withColumn("removed", F.lit(True))
+    found = with_first(fresh.select(F.struct("doc_id", "line", "words", "n", "low", "high").alias("x"), F.explode("quick").alias("key")))
+    close = found.where((F.col("x.words") != F.col("y.words")) & _may_match(least, "x", "y"))
+    pairs = close.select(F.col("x.words").alias("a"), F.col("y.words").alias("b"), F.col("x.doc_id").alias("doc_a"), F.col("y.doc_id").alias("doc_b"))
+    settled = saved(alike(pairs, documents, ranks, least).select(F.col("a").alias("words")).distinct(), "settled")
+    # All others are compared with every set that has one of the same rare words.
+    known = fresh.join(settled.withColumn("settled", F.lit(True)), "words", "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
+    pairs = saved(sharing_rare_words(known, least), "candidates")
+    place = lambda name: known.select(F.col("words").alias(name), F.struct("doc_id", "line", "settled", "words").alias(f"at_{name}"))
+    placed = pairs.join(place("a"), "a").join(place("b"), "b").select(F.greatest("at_a", "at_b").alias("x"), F.least("at_a", "at_b").alias("y")).where("not x.settled")
+    pairs = placed.select(F.col("x.words").alias("a"), F.col("y.words").alias("b"), F.col("x.doc_id").alias("doc_a"), F.col("y.doc_id").alias("doc_b"))
+    later = alike(pairs, documents, ranks, least).select(F.col("a").alias("words"))
+    removed = settled.union(later).distinct().withColumn("removed", F.lit(True))
     judged = lines.select("doc_id", "line", "words").join(firsts.join(removed, "words", "left"), "words")
     return judged.where(F.col("removed") | (F.struct("doc_id", "line") > F.col("first"))).select("doc_id", "line")
 
