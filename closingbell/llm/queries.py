@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closingbell.session import run_dir
 
-from . import bagminhash, likelihood, lines, mixing, neighbours, packing, quality, repeats, sketch, suffixes, wavelet
+from . import bagminhash, likelihood, lines, mixing, neighbours, packing, quality, repeats, suffixes, wavelet
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -46,11 +46,6 @@ def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return wavelet.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprints of each document and of its text with a replaced last quarter."""
-    return sketch.fingerprints(sketch.edited_neighbours(_table(spark, base_dir, "documents")))
-
-
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return bagminhash.near_duplicates(_table(spark, base_dir, "documents"))

@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import with_next
 from .texts import byte_shingles, slices, text_buffers
 
 SHINGLE_BYTES = 16
@@ -68,16 +67,8 @@ def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return union[: max(int(np.searchsorted(union, min(_bound(a), _bound(b)))), min(len(union), LEAST))]
 
 
-def edited_neighbours(documents: DataFrame) -> DataFrame:
-    """``doc_id, text, edited, next_text``: the last quarter of each text replaced by the start of the next one."""
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    quarter = F.floor(F.char_length("text") / 4).cast("int")
-    edited = F.concat(F.left("text", F.char_length("text") - quarter), F.left("next_text", quarter))
-    return with_next(texts, "doc_id", "text", "next_text").withColumn("edited", edited)
-
-
 def fingerprints(neighbours: DataFrame) -> DataFrame:
-    """Fingerprints (hexadecimal sketches) of each text and its edited text, and the likeness to it and to the next.
+    """Fingerprints (hexadecimal sketches) of each ``text`` and its ``edited`` one, and the likeness to it and to ``next_text``.
 
     Equal texts have equal fingerprints; an empty text's is the empty string.
     """

@@ -1,4 +1,4 @@
-"""Intermediate tables on shared storage, and rows in key order across partitions."""
+"""Intermediate tables on shared storage, and joins that shuffle little."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.session import checkpoint_root
@@ -83,39 +83,3 @@ def with_running_total(df: DataFrame, part: str, amount: str, total: str) -> Dat
     sums = df.groupBy(part).agg(F.sum(amount).alias("_sum"))
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     return df.join(F.broadcast(sums.select(part, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias(total))), part)
-
-
-def _bucket(key: Column, bounds: list[int]) -> Column:
-    """Number of ``bounds`` (ascending) that are at most ``key``, by binary search; 0 for a null key."""
-    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
-    if not bounds:
-        return F.lit(0)
-    table = F.lit(bounds)
-    return F.aggregate(
-        F.lit(steps), F.lit(0), lambda at, step: at + F.when(F.try_element_at(table, at + step) <= key, step).otherwise(0)
-    )
-
-
-def with_next(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Add the ``value`` of the row with the next larger ``key``; the last row gets the first row's.
-
-    Null keys come first; equal keys are ordered by the value's hash.  Rows are dealt
-    into key ranges of like size, and each range also gets a copy of the row that follows it.
-    """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = [i / parts for i in range(1, parts)]
-    bounds = df.agg(F.percentile_approx(key, shares, 10 * parts)).first()[0] if shares else None
-    ranged = df.withColumn("_range", _bucket(F.col(key), sorted(set(bounds or []))))
-    firsts = ranged.select("_range", key).groupBy("_range").agg(F.min(F.struct(F.col(key).isNotNull(), key)).alias("_first"))
-    order = Window.orderBy("_range")
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    guests = firsts.select(
-        F.col(f"_first.{key}").alias("_key"),
-        F.coalesce(F.lag("_range").over(order), F.max("_range").over(everything)).alias("_to"),
-    )
-    copies = df.join(F.broadcast(guests), F.col(key).eqNullSafe(F.col("_key")))  # one row for each range
-    both = ranged.withColumn("_guest", F.lit(False)).unionByName(
-        copies.withColumn("_range", F.col("_to")).drop("_to", "_key").withColumn("_guest", F.lit(True))
-    )
-    following = Window.partitionBy("_range").orderBy("_guest", F.col(key).asc_nulls_first(), F.xxhash64(value))
-    return both.withColumn(name, F.lead(value).over(following)).where("not _guest").drop("_guest", "_range")

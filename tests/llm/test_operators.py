@@ -13,9 +13,9 @@ from closingbell.llm import neighbours, quality, queries
 from closingbell.llm.mixing import copies, mix
 from closingbell.llm.neighbours import nearest
 from closingbell.llm.quality import fit_quality, held_out, with_quality
-from closingbell.llm.sketch import containment, edited_neighbours, fingerprints, likeness, merged, sketches
+from closingbell.llm.sketch import containment, fingerprints, likeness, merged, sketches
 
-from .corpus import rows, words
+from .corpus import words
 
 
 def filled(sizes: dict, weights: dict, most: int = 3) -> dict:
@@ -78,16 +78,17 @@ def test_quality_is_learnt_from_structure(spark, documents, no_documents):
     assert with_quality(no_documents, model).count() == 0
 
 
-def test_fingerprints_of_edited_texts(documents, no_documents):
-    ordered = sorted(rows(), key=lambda r: (r[0] is not None, r[0] or 0))
-    got = {r.doc_id: r for r in edited_neighbours(documents).collect()}
-    for row, after in zip(ordered, [*ordered[1:], ordered[0]]):
-        text, quarter = row[1] or "", len(row[1] or "") // 4
-        assert got[row[0]].edited == text[: len(text) - quarter] + (after[1] or "")[:quarter]
-    prints = fingerprints(edited_neighbours(documents)).toPandas()
-    long = prints[(prints.n_chars > 300) & prints.near_next.lt(0.5)]
-    assert (long.near_edited - long.near_next).median() > 0.4
-    assert fingerprints(edited_neighbours(no_documents)).count() == 0
+def test_fingerprints_tell_edited_texts_from_others(spark, documents):
+    # The first half of each text with its own start behind it; its neighbour is the text backwards.
+    half = F.floor(F.char_length("text") / 2).cast("int")
+    table = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    table = table.select("*", F.concat(F.left("text", half), F.left("text", half)).alias("edited"), F.reverse("text").alias("next_text"))
+    prints = fingerprints(table).toPandas()
+    long = prints[prints.n_chars > 300]
+    assert len(prints) == documents.count() and (long.near_edited - long.near_next).median() > 0.4
+    assert (prints[prints.n_chars == 0].fingerprint == "").all()
+    same = prints.merge(table.toPandas(), on="doc_id").groupby("text").fingerprint.nunique()
+    assert (same == 1).all()
 
 
 def test_sketches_estimate_containment_of_unequal_texts():
@@ -140,5 +141,5 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
 
 def test_queries_return_a_row_for_each_document(spark, odd):
     count = spark.read.parquet(os.path.join(odd, "documents.parquet")).count()
-    for query in (queries.scored_documents, queries.mixed_sources, queries.stored_tokens, queries.document_fingerprints):
+    for query in (queries.scored_documents, queries.mixed_sources, queries.stored_tokens, queries.documents_by_rules):
         assert query(spark, odd).count() == count
