@@ -1,9 +1,8 @@
 """Threshold-scaled sketches: all shingle hashes below a fixed fraction of the hash range.
 
-Texts of any two lengths keep the same hashes of what they share, so sketches can be merged
-and compared for containment.  A short text would keep few hashes; it keeps its 32 smallest
-instead.  Every sketch is thus complete up to a bound of its own, and two sketches are
-compared up to the smaller bound.
+The fraction is the same for every text, so texts of any two lengths keep the same hashes of
+what they share: sketches can be merged by a union and compared for containment.  Estimates
+are as exact as the number of hashes kept, about one for each ``SCALE`` bytes of text.
 """
 
 from __future__ import annotations
@@ -18,13 +17,13 @@ from pyspark.sql import functions as F
 from .texts import byte_shingles, slices, text_buffers
 
 SHINGLE_BYTES = 16
-SCALE = 64
-LEAST = 32
+#: One hash in so many is kept: a text of 250 bytes keeps about 30.
+SCALE = 8
 _LIMIT = (1 << 32) // SCALE
 
 
 def sketches(texts: pa.Array) -> list[np.ndarray]:
-    """Ascending 32-bit hashes kept of each text; a null or empty text keeps none."""
+    """Ascending 32-bit hashes kept of each text; a null or empty text keeps none, one of a few words perhaps none."""
     out = []
     data, offsets = text_buffers(texts)
     for a, b in slices(offsets):
@@ -32,39 +31,25 @@ def sketches(texts: pa.Array) -> list[np.ndarray]:
         hashes = (hashes >> np.uint64(32)).astype(np.uint32)
         low = np.flatnonzero(hashes < _LIMIT)
         cuts = np.searchsorted(low, bounds)
-        for i in range(b - a):
-            kept = np.unique(hashes[low[cuts[i] : cuts[i + 1]]])
-            out.append(kept if len(kept) >= LEAST else np.unique(hashes[bounds[i] : bounds[i + 1]])[:LEAST])
+        kept = hashes[low]
+        out += [np.unique(kept[i:j]) for i, j in zip(cuts[:-1], cuts[1:])]
     return out
 
 
-def _bound(sketch: np.ndarray) -> int:
-    return 1 << 32 if len(sketch) < LEAST else max(_LIMIT, int(sketch[-1]) + 1)
-
-
-def _compared(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """Hashes of both, of the first and of the second, up to the smaller bound."""
-    limit = min(_bound(a), _bound(b))
-    a, b = a[: np.searchsorted(a, limit)], b[: np.searchsorted(b, limit)]
-    return len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)
-
-
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated Jaccard similarity of the texts' shingles; 1 for two empty sketches."""
-    both, n, m = _compared(a, b)
-    return both / (n + m - both) if n + m else float(len(a) == len(b))
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both / (len(a) + len(b) - both) if len(a) + len(b) else 1.0
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of the first text's shingles that the second has too."""
-    both, n, _ = _compared(a, b)
-    return both / n if n else float(not len(a))
+    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else 1.0
 
 
 def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The sketch of both texts' shingles together."""
-    union = np.union1d(a, b)
-    return union[: max(int(np.searchsorted(union, min(_bound(a), _bound(b)))), min(len(union), LEAST))]
+    return np.union1d(a, b)
 
 
 def fingerprints(neighbours: DataFrame) -> DataFrame:

@@ -100,6 +100,18 @@ def test_sketches_estimate_containment_of_unequal_texts():
     assert likeness(empty, empty) == 1 and likeness(empty, part) == 0
 
 
+def test_likeness_is_near_the_exact_overlap_of_shingles():
+    draw = random.Random(6)
+    for length, error in ((400, 0.25), (4000, 0.1), (40_000, 0.04)):
+        for share in (0, 0.2, 0.5, 0.9, 1):
+            common = "".join(draw.choices("abcdefgh ", k=int(length * share)))
+            a, b = (common + "".join(draw.choices("abcdefgh ", k=length - len(common))) for _ in range(2))
+            x, y = ({t[i : i + 16] for i in range(length - 15)} for t in (a, b))
+            first, second = sketches(pa.array([a, b]))
+            assert likeness(first, second) == pytest.approx(len(x & y) / len(x | y), abs=error)
+            assert containment(first, second) == pytest.approx(len(x & y) / len(x), abs=error)
+
+
 def test_nearest_vectors(spark):
     random_ = np.random.default_rng(1)
     points = (random_.normal(size=(40, 8))[random_.integers(0, 40, 3000)] + random_.normal(size=(3000, 8)) * 0.2).astype(np.float32)
