@@ -15,17 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .storage import saved
+from .storage import join_few, saved
 from .texts import SLICE_BYTES, Words, byte_run_hashes, line_runs, mixed, text_buffers, word_slices
 
 GRAM = 4
 BUCKETS = 1 << 16
-#: Labelled documents used at most, those with the smallest hashed ids: the good ones are the trusted texts.
-SAMPLE = 20_000
 #: The threshold where no labelled document is bad.
 THRESHOLD = -0.5
 #: Ratios are whole multiples of this, so that a score is the same however rows are grouped.
 _UNIT = 1 / (1 << 20)
+#: Labelled scores are counted by multiples of this, so that their table stays small however many there are.
+STEP = 1 / (1 << 14)
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 
@@ -95,17 +95,16 @@ def rule_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def _labelled(labels: DataFrame, sample: int) -> DataFrame:
-    known = labels.where("quality is not null").groupBy(F.col("doc_id").alias("_labelled")).agg((F.min("quality") > 0).alias("_good"))
-    return F.broadcast(known.orderBy(F.xxhash64("_labelled"), "_labelled").limit(sample))
+def _labelled(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``_good`` of every labelled document; one with several labels is good if all of them are."""
+    return labels.where("quality is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg((F.min("quality") > 0).alias("_good"))
 
 
-def count_ratios(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarray:
+def count_ratios(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     """The logarithm, by bucket, of how much likelier it is in trusted documents than in all.
 
-    Every document is counted; those of at most ``sample`` labels that are good are the trusted
-    ones.  A task gives one count for each bucket, whatever it read.  Without trusted documents
-    all ratios are 0.
+    Every document is counted; all that are labelled good are the trusted ones.  A task gives
+    one count for each bucket, whatever it read.  Without trusted documents all ratios are 0.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +119,8 @@ def count_ratios(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
                     own += np.bincount(buckets[valid], minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS, dtype=np.int32)), *map(pa.array, counts)], ["bucket", "corpus", "trusted"])
 
-    given = documents.select("doc_id", F.col("text").cast("string")).join(_labelled(labels, sample), F.col("doc_id") == F.col("_labelled"), "left")
+    good = saved(_labelled(labels).where("_good"), "trusted")
+    given = join_few(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), good, "doc_id")
     counted = given.select("text", F.coalesce("_good", F.lit(False)).alias("good")).mapInArrow(count, "bucket int, corpus long, trusted long")
     table = counted.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")).toArrow().sort_by("bucket")
     if not table.num_rows or not np.any(table["trusted"].to_numpy()):
@@ -144,26 +144,33 @@ def with_ratio(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
     return given.mapInArrow(measure, f"doc_id long, {', '.join(f'{s} long' for s in STATISTICS)}, score double")
 
 
-def best_threshold(labelled: list[tuple[float, bool]]) -> float:
-    """The score that parts good from bad with the fewest errors; in the middle of the widest such gap."""
+def best_threshold(labelled: list[tuple[float, bool]], counts: list[int] | None = None) -> float:
+    """The score that parts good from bad with the fewest errors; in the middle of the widest such gap.
+
+    ``counts`` tells how many documents each row stands for (default: one).
+    """
     if all(good for _, good in labelled):
         return THRESHOLD
-    values = np.array([s for s, _ in sorted(labelled)])
-    good = np.array([g for _, g in sorted(labelled)])
-    errors = np.concatenate(([0], np.cumsum(good))) + np.concatenate((np.cumsum(~good[::-1])[::-1], [0]))
+    values, good = (np.array(x) for x in zip(*labelled))
+    order = np.argsort(values, kind="stable")
+    values, good, n = values[order], good[order], np.array(counts or [1] * len(labelled))[order]
+    errors = np.concatenate(([0], np.cumsum(n * good))) + np.concatenate((np.cumsum((n * ~good)[::-1])[::-1], [0]))
     edges = np.concatenate(([values[0] - 1], values, [values[-1] + 1]))
-    gaps = np.where(errors == errors.min(), np.diff(edges), -1)
+    gaps = np.diff(edges)  # equal scores can't be parted
+    gaps = np.where(errors == errors[gaps > 0].min(), gaps, -1)
     return float(edges[gaps.argmax()] + gaps.max() / 2)
 
 
-def judged(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, the ``STATISTICS``, ``score``, ``base_failed`` and ``kept`` of each document.
 
-    ``labels`` (doc_id, quality 0 or 1) names the trusted documents and sets the threshold.  A
-    document that fails a plain rule isn't kept, whatever its score.  Each row is judged by its
-    text alone; repeated rows give repeated results.
+    ``labels`` (doc_id, quality 0 or 1) names the trusted documents and sets the threshold, all
+    of them.  A document that fails a plain rule isn't kept, whatever its score.  Each row is
+    judged by its text alone; repeated rows give repeated results.
     """
-    measured = saved(with_ratio(documents, count_ratios(documents, labels, sample)), "rules").withColumn("base_failed", rule_failed())
-    known = measured.where("not base_failed").join(_labelled(labels, sample), F.col("doc_id") == F.col("_labelled"))
-    threshold = best_threshold([(r["score"], r["_good"]) for r in known.select("score", "_good").collect()])
+    measured = saved(with_ratio(documents, count_ratios(documents, labels)), "rules").withColumn("base_failed", rule_failed())
+    known = measured.where("not base_failed").join(_labelled(labels), "doc_id")
+    # Rounded half up: a threshold between two steps parts the scores themselves as it parts the steps.
+    counted = known.groupBy((F.floor(F.col("score") / STEP + 0.5) * STEP).alias("score"), "_good").count().collect()
+    threshold = best_threshold([(r["score"], r["_good"]) for r in counted], [r["count"] for r in counted])
     return measured.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))

@@ -67,6 +67,23 @@ def test_rules_keep_good_texts(spark, documents, no_documents):
     assert {r.kept for r in judged(table, labels.limit(0)).where("not base_failed").collect()} == {True}
 
 
+def test_every_label_counts(spark):
+    draw = random.Random(6)
+    text = lambda letters: " ".join("".join(draw.choices(letters, k=5)) for _ in range(60))
+    given = [(i, text("aeinorst" if i % 2 else "aeinorstuvwxyz"), i % 2) for i in range(200)]
+    table = spark.createDataFrame(given, "doc_id long, text string, quality int")
+    few = table.select("doc_id", "quality")
+    many = few.union(spark.range(1000, 101_000).selectExpr("id", "int(id % 2)"))  # labels of documents that aren't in the table
+    assert np.any(count_ratios(table, few)) and (count_ratios(table, few) == count_ratios(table, many)).all()
+    assert sorted(judged(table, few).collect()) == sorted(judged(table, many).collect())
+
+
+def test_threshold_counts_documents_and_parts_no_equal_scores():
+    assert best_threshold([(0.0, False), (1.0, True), (2.0, False), (4.0, True)], [1, 1, 3, 5]) == pytest.approx(3)
+    assert best_threshold([(0.0, False), (1.0, True), (2.0, False), (4.0, True)], [1, 5, 3, 5]) == pytest.approx(0.5)
+    assert best_threshold([(0.0, False), (1.0, False), (1.0, True), (3.0, True)], [9, 2, 1, 9]) == pytest.approx(2)
+
+
 def test_threshold_has_fewest_errors():
     assert best_threshold([(0.1, True), (-1.0, False), (0.3, True), (-0.5, False)]) == pytest.approx(-0.2)
     assert best_threshold([(0.1, True), (0.2, False), (0.5, True), (-2.0, False)]) == pytest.approx(-0.95)
