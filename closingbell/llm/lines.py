@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .storage import join_few, rows_of, saved
+from .storage import join_few, likely_rows, saved
 from .texts import Words, line_runs, mixed, word_slices
 
 SIMILARITY = 0.8
@@ -130,7 +130,7 @@ def alike(pairs: DataFrame, documents: DataFrame, ranks: np.ndarray, least: floa
                     lists = pa.ListArray.from_arrays(pa.array(np.append(bounds[:-1][use], bounds[-1]).astype(np.int32)), pa.array(held.view(np.int64)))
                     yield pa.RecordBatch.from_arrays([pa.array(whole), lists], ["words", "tokens"])
 
-    sets = rows_of(documents, wanted.select("doc_id"), "doc_id").mapInArrow(tokens, "words long, tokens array<long>")
+    sets = likely_rows(documents, wanted.select("doc_id"), "doc_id").mapInArrow(tokens, "words long, tokens array<long>")
     sets = saved(sets.join(wanted.select("words").distinct(), "words", "left_semi").dropDuplicates(["words"]), "sets")
     both = pairs.join(sets.toDF("a", "tokens_a"), "a").join(sets.toDF("b", "tokens_b"), "b")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))

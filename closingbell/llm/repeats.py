@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import join_few, rows_of, saved
+from .storage import join_few, likely_rows, rows_of, saved
 from .texts import anchor_runs, run_hashes, word_slices
 
 WINDOW, GRAM = 50, 25
@@ -75,7 +75,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, gram: int = GRA
     # The first document of each stretch, where others share its anchor but not all its words.
     open_ = judged.where("doc_id = first and varied").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     open_ = saved(open_, "open")
-    texts = rows_of(given, open_.select("doc_id"), "doc_id")
+    texts = likely_rows(given, open_.select("doc_id"), "doc_id")
     windows = saved(window_hashes(texts.join(open_, "doc_id"), window), "windows")
     earliest = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     single = windows.join(earliest, "hash").where("doc_id > first").select("doc_id", "start", F.lit(1).alias("windows"))

@@ -59,6 +59,14 @@ def rows_of(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return saved(likely.join(ids, key, "left_semi"), "rows")
 
 
+def likely_rows(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """All rows of ``df`` whose ``key`` is in ``ids`` and few others, written once without a shuffle.
+
+    For wide rows that are joined by ``key`` afterwards: that join drops the others.
+    """
+    return saved(*_sifted(df, ids, key, (True,)), "rows")
+
+
 def join_few(df: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """Left join of ``few``, one row a key, that shuffles only the rows of ``df`` that may have a match."""
     likely, rest = _sifted(df, few.select(key), key, (True, False))
@@ -70,7 +78,7 @@ def join_few(df: DataFrame, few: DataFrame, key: str) -> DataFrame:
 def with_texts(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Add ``text_a`` and ``text_b``, the texts of the documents ``a`` and ``b``, to ``pairs``."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = rows_of(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), ids, "doc_id")
+    texts = likely_rows(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), ids, "doc_id")
     return pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .repeats import window_hashes
-from .storage import rows_of, saved, with_texts
+from .storage import likely_rows, rows_of, saved, with_texts
 from .texts import anchor_runs, run_hashes, word_slices
 
 LEAST, GRAM = 50, 25
@@ -94,7 +94,7 @@ def same_windows(documents: DataFrame, firsts: DataFrame, least: int) -> DataFra
     """``a, at_a, b, at_b``: windows of the stretches ``firsts``, each with the first document that has the same window."""
     spans = firsts.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "first.windows")).alias("spans"))
     spans = saved(spans, "spans")
-    texts = rows_of(documents, spans.select("doc_id"), "doc_id")
+    texts = likely_rows(documents, spans.select("doc_id"), "doc_id")
     windows = saved(window_hashes(texts.join(spans, "doc_id"), least), "windows")
     earliest = windows.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
     pairs = windows.join(saved(earliest, "earliest"), "hash").where("doc_id > first.doc_id")
@@ -130,18 +130,18 @@ def shared_passages(documents: DataFrame, least: int = LEAST, gram: int = GRAM)
     """
     given = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = saved(suffixes(given, least, gram), "suffixes")
-    heads = found.groupBy("head").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.min("around") < F.max("around")).alias("varied"))
-    heads = saved(heads.where("low < high").select("head", "varied"), "heads")
-    repeated = rows_of(found, heads.select("head"), "head")
+    heads = found.groupBy("head").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    repeated = rows_of(found, saved(heads.where("low < high").select("head"), "heads"), "head")
     ordered = repeated.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
     pairs = saved(neighbours(ordered), "neighbours")
     seeds = pairs.where("b is not null").select("a", "at_a", "b", "at_b").union(across_partitions(pairs))
     # And the first document with the same words around the anchor; it stands for the others where those words vary.
     firsts = repeated.groupBy("head", "around").agg(F.min(F.struct("doc_id", "at", "start", "windows")).alias("first"))
-    firsts = saved(firsts.join(heads, "head"), "firsts")
+    firsts = saved(firsts, "firsts")
+    varied = firsts.groupBy("head").count().where("count > 1").select("head")
     alike = repeated.join(firsts, ["head", "around"]).where("doc_id > first.doc_id")
     seeds = seeds.union(alike.selectExpr("doc_id a", "at at_a", "first.doc_id b", "first.at at_b"))
-    seeds = seeds.union(same_windows(given, firsts.where("varied"), least))
+    seeds = seeds.union(same_windows(given, firsts.join(varied, "head", "left_semi"), least))
     later = F.col("a") > F.col("b")
     seeds = seeds.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"),

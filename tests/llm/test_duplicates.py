@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from closingbell.llm.bagminhash import near_duplicates, signatures
 from closingbell.llm.lines import with_first, without_repeated_lines
 from closingbell.llm.repeats import without_repeats
+from closingbell.llm.storage import likely_rows
 from closingbell.llm.suffixes import ORDER, across_partitions, neighbours, shared_passages
 from closingbell.llm.texts import shingle_counts, word_slices
 
@@ -153,3 +154,13 @@ def test_suffix_neighbours_are_paired_across_partitions(spark):
     got = pairs.where("b is not null").select("a", "at_a", "b", "at_b").union(across_partitions(pairs)).collect()
     rows = sorted(made)
     assert sorted(map(tuple, got)) == sorted((*y[2:], *x[2:]) for x, y in zip(rows, rows[1:]) if x[0] == y[0] and x[2] != y[2])
+
+
+def test_likely_rows_hold_all_wanted_ones_where_they_lie(spark):
+    table = spark.range(0, 20_000, 1, 4).selectExpr("id doc_id", "concat('text ', id) text", "spark_partition_id() part")
+    wanted = spark.range(0, 20_000, 50).union(spark.range(100)).toDF("doc_id")  # some ids are asked for twice
+    got = likely_rows(table, wanted, "doc_id")
+    ids = [r.doc_id for r in got.collect()]
+    assert len(set(ids)) == len(ids) < 600 and set(ids) >= {r.doc_id for r in wanted.collect()}
+    # No shuffle has mixed the rows: each file holds those of one partition.
+    assert got.groupBy(F.input_file_name()).agg(F.count_distinct("part").alias("n")).where("n > 1").count() == 0
