@@ -25,9 +25,9 @@ STATISTICS = 10
 RANK = 8
 #: Labelled documents the model is fitted on at most: those with the smallest hashed ids.
 SAMPLE = 8000
-_CLASSES = np.zeros((256, 5))
+_CLASSES = np.zeros((5, 256), bool)
 for _i, _chars in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'\"!?-()", b"#$%&*+/<=>@[\\]^_`{|}~", b"\n")):
-    _CLASSES[list(_chars), _i] = 1
+    _CLASSES[_i, list(_chars)] = True
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -48,11 +48,13 @@ def features(texts: pa.Array, metadata: list[np.ndarray]) -> Iterator[tuple[np.n
         again = np.zeros(len(words.hash), bool)
         again[1:] = words.hash[1:] == words.hash[:-1]
         count, size = words.counts, np.diff(words.offsets)
-        total = np.zeros((len(words.data) + 1, 5), np.int32)
-        np.cumsum(_CLASSES[words.data], axis=0, out=total[1:], dtype=np.int32)
-        classes = np.diff(total[words.offsets], axis=0)
+        total = np.zeros(len(words.data) + 1, np.int64)
+        classes = []
+        for kind in _CLASSES:  # one after the other, as all at once take 60 bytes of memory a byte of text
+            np.cumsum(kind[words.data], out=total[1:])
+            classes.append(np.diff(total[words.offsets]))
         measures = [
-            *(_share(c, size) for c in classes.T),
+            *(_share(c, size) for c in classes),
             _share(np.diff(bounds), count),
             _share(most, count),
             _share(np.bincount(words.row, again, rows), count),

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from closingbell.llm.mixing import copies, mix
 from closingbell.llm.neighbours import nearest
 from closingbell.llm.quality import fit_quality, held_out, with_quality
 from closingbell.llm.sketch import containment, fingerprints, likeness, merged, sketches
+from closingbell.llm.texts import SLICE_BYTES
 
 from .corpus import words
 
@@ -61,6 +63,18 @@ def test_score_is_the_sum_over_all_pairs_of_features():
             assert got == pytest.approx(0.25 + sum(v * a[0] for a, v in held) + pairs, abs=1e-4)
 
 
+def test_quality_features_take_bounded_memory():
+    texts = pa.array([" ".join(["many words of one long text."] * 30)] * 1200)
+    list(quality.features(texts, []))  # tables kept between calls
+    tracemalloc.start()
+    try:
+        for _ in quality.features(texts, []):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 50 * SLICE_BYTES
+    finally:
+        tracemalloc.stop()
+
+
 def test_quality_is_learnt_from_structure(spark, documents, no_documents):
     draw, given = random.Random(2), []
     for i in range(400):
