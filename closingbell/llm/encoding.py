@@ -37,13 +37,17 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.drops_space = np.array_equal(self._whole("a  b"), self._whole("a b"))
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.odd = re.compile("|".join([*map(re.escape, special), f"[{MARK}\x1c-\x1f]"])).search
+        self.kept_whole = [*special, MARK, *"\x1c\x1d\x1e\x1f"]
         (self.mark,) = self._whole(MARK)
         self.known: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
+    def odd(self, text: str) -> bool:
+        """Whether a text has to go through the tokenizer whole; plain searches are far faster than one pattern."""
+        return any(x in text for x in self.kept_whole)
+
     def _split(self, text: str) -> list[str]:
         """The words of a text.  Where space counts, a word has one before it unless it starts with a mark."""
         if self.drops_space:
