@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 
 from .encoding import word_encoder
 from .storage import with_running_total
+from .texts import slices, text_buffers
 
 BLOCK = 512
 SHARD_TOKENS = 1 << 20
+#: Text encoded at once: the more, the fewer words are encoded again.
+ENCODED_BYTES = 6 << 20
 SHARDS = "part int, shard int, tokens long, doc_ids array<long>, doc_tokens array<long>, planes array<binary>, blocks array<binary>"
 
 
@@ -46,7 +49,7 @@ class WaveletMatrix:
             counts = np.bitwise_count(padded.view(np.uint64)).reshape(-1, BLOCK // 64).sum(1)
             planes.append(packed.tobytes())
             blocks.append(np.concatenate(([0], np.cumsum(counts))).astype("<u4").tobytes())
-            ids = np.concatenate((ids[~ones], ids[ones]))
+            ids = np.concatenate((ids[np.flatnonzero(~ones)], ids[np.flatnonzero(ones)]))  # positions: five times as fast as masks
         return cls(len(ids), planes, blocks)
 
     def _ones(self, level: int, end: int) -> int:
@@ -110,8 +113,8 @@ class WaveletMatrix:
         for weight, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.length, bitorder="little").astype(bool)
             above = np.empty_like(ids)
-            above[~ones] = ids[:zeros]
-            above[ones] = ids[zeros:] | ids.dtype.type(1 << weight)
+            above[np.flatnonzero(~ones)] = ids[:zeros]
+            above[np.flatnonzero(ones)] = ids[zeros:] | ids.dtype.type(1 << weight)
             ids = above
         return ids.astype("<u4")
 
@@ -138,8 +141,8 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None,
         encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
         number, ids, held, size = 0, [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
+            for a, b in slices(text_buffers(batch["text"])[1], ENCODED_BYTES):
+                some = batch.slice(a, b - a)
                 for doc_id, x in zip(some["doc_id"].to_pylist(), encoder.encode(some["text"].to_pylist())):
                     ids.append(doc_id)
                     held.append(x + end)
